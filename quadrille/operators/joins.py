@@ -1,8 +1,9 @@
-"""Many-to-many joins whose work is spread even when one key dominates."""
+"""Ways to combine tables, among them many-to-many joins that spread a dominant key's work."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 ROWS_PER_SLOT = 512
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables, matched by column name; a column that one lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Append ``suffix`` to all column names but ``keep``, to tell the sides of a self-join apart."""
     return rows.toDF(*[name if name in keep else name + suffix for name in rows.columns])

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quadrille.operators.joins import union_all
+from quadrille.runtime import small_table
+
 
 def measure_profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per numeric column: value and null counts, range, mean and sample deviation."""
@@ -63,18 +65,13 @@ def column_profile(rows: DataFrame, max_categories: int) -> DataFrame:
         for data_type, names in by_type.items()
     ]
     # A zero count for every column keeps it in the profile when the table is empty.
-    placeholders = rows.sparkSession.range(1).select(
-        F.inline(
-            F.array(
-                *[
-                    F.expr(f"('{field.name}', '{column_kind(field.dataType)}', true, 0L)")
-                    for field in rows.schema
-                ]
-            )
-        )
+    placeholders = small_table(
+        rows.sparkSession,
+        [(field.name, column_kind(field.dataType), True, 0) for field in rows.schema],
+        "column_name string, kind string, missing boolean, count bigint",
     )
     return (
-        reduce(DataFrame.union, [*value_counts, placeholders])
+        union_all([*value_counts, placeholders])
         .groupBy("column_name", "kind")
         .agg(
             F.expr("sum(count) AS n_rows"),
@@ -107,8 +104,7 @@ def grouped_reports(
     parts = [
         finest.groupBy(*keys).agg(*figures).withColumn("report", F.lit(name)) for name, keys in reports.items()
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return stacked.select("report", *all_keys, *counts, *means)
+    return union_all(parts).select("report", *all_keys, *counts, *means)
 
 
 def histogram(rows: DataFrame, column: str, bins: int, cutoff: int) -> DataFrame:

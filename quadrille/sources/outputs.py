@@ -9,10 +9,12 @@ one afterwards. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,14 @@ class OutputTable:
         """The current rows."""
         return self.spark.read.parquet(*self.folders())
 
+    @contextmanager
+    def new_version(self, kind: str = FULL, tag: int = UNTAGGED) -> Iterator[str]:
+        """A folder to write to, which becomes part of the table if the block ends without error."""
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        yield folder
+        self._files.create(self._hadoop_path(f"{folder}/{MARKER}.{kind}.{tag}"), False).close()
+        log.info("Wrote %s", folder)
+
     def replace(
         self,
         rows: DataFrame,
@@ -72,20 +82,20 @@ class OutputTable:
 
         ``check`` sees the written rows first; if it raises, the older table stays in place.
         """
-        number = self._next_number()
-        rows.write.partitionBy(*partition_by).parquet(self._folder(number))
-        written = self.spark.read.schema(rows.schema).parquet(self._folder(number)).select(rows.columns)
-        if check:
-            check(written)
-        self._commit(Version(number, FULL, tag))
+        with self.new_version(tag=tag) as folder:
+            rows.write.partitionBy(*partition_by).parquet(folder)
+            written = self.spark.read.schema(rows.schema).parquet(folder)
+            if partition_by:
+                written = written.select(rows.columns)
+            if check:
+                check(written)
         return written
 
     def replace_with_text(self, lines: DataFrame) -> DataFrame:
         """Make a single string column the table, as text files, and return the lines read back."""
-        number = self._next_number()
-        lines.write.text(self._folder(number))
-        self._commit(Version(number, FULL, UNTAGGED))
-        return read_text(self.spark, self._folder(number))
+        with self.new_version() as folder:
+            lines.write.text(folder)
+        return read_text(self.spark, folder)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:08d}"
@@ -97,9 +107,6 @@ class OutputTable:
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._names(self.path, "v" + "[0-9]" * 8)]
 
-    def _next_number(self) -> int:
-        return max(self._numbers(), default=0) + 1
-
     def _live_versions(self) -> list[Version]:
         """Finished writes from the newest back to the last full one."""
         versions = []
@@ -111,11 +118,6 @@ class OutputTable:
                 break
         return versions
 
-    def _commit(self, version: Version) -> None:
-        folder = self._folder(version.number)
-        self._files.create(self._hadoop_path(f"{folder}/{MARKER}.{version.kind}.{version.tag}"), False).close()
-        log.info("Wrote %s", folder)
-
 
 class KeyedTable(OutputTable):
     """A table that takes upserts: a write holds only the changed rows, and the newest row wins.
@@ -152,11 +154,10 @@ class KeyedTable(OutputTable):
         if live and kind == FULL:
             changes = self._newest_rows([changes, self.read()])
             sources = self.sources() if sources is None else self.sources().unionByName(sources)
-        number = self._next_number()
-        changes.write.parquet(self._folder(number))
-        if sources is not None:
-            sources.write.parquet(f"{self._folder(number)}/{SOURCES}")
-        self._commit(Version(number, kind, tag))
+        with self.new_version(kind, tag) as folder:
+            changes.write.parquet(folder)
+            if sources is not None:
+                sources.write.parquet(f"{folder}/{SOURCES}")
 
     def _newest_rows(self, newest_first: Sequence[DataFrame]) -> DataFrame:
         if len(newest_first) == 1:
@@ -199,6 +200,15 @@ class Outputs:
         saved = in_parallel(self.spark, lambda name: self.save(name, tables[name]), tables)
         return dict(zip(tables, saved))
 
+    def save_model(self, name: str, model: PipelineModel) -> None:
+        """Replace the named model."""
+        with self.table(name).new_version() as folder:
+            model.save(folder)
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The named model as last saved."""
+        return PipelineModel.load(self.table(name).folders()[0])
+
     def step(self, name: str, build: Callable[[], DataFrame], after: str | None = None) -> DataFrame:
         """Build and save one step of a chain, or pick it up from an earlier run when resuming.
 
