@@ -9,7 +9,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.vectors import double_array
 from quadrille.models.training import SEED
 
 
@@ -27,10 +26,9 @@ def fit_centers(points: DataFrame, column: str, k: int, tolerance: float) -> np.
 
 def nearest_center(column: str, centers: np.ndarray) -> Column:
     """A struct of the ``squared_distance`` to the nearest center and its row number, ``cluster``."""
-
-    def candidate(center: Column, cluster: Column) -> Column:
-        squares = F.zip_with(column, center, lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("squared_distance"), cluster.alias("cluster"))
-
-    return F.array_min(F.transform(F.array(*map(double_array, centers)), candidate))
+    distances = [
+        " + ".join(f"pow({column}[{axis}] - {place!r}D, 2)" for axis, place in enumerate(center))
+        for center in centers.tolist()
+    ]
+    candidates = [f"({distance} AS squared_distance, {row} AS cluster)" for row, distance in enumerate(distances)]
+    return F.expr(f"array_min(array({', '.join(candidates)}))")

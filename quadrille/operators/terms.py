@@ -40,35 +40,44 @@ def term_counts(
     )
     return (counts if keep_empty else counts.where("run IS NOT NULL")).selectExpr(
         *keep,
-        "tokens[run_end] AS term",
+        "get(tokens, run_end) AS term",
         "CAST(run_end - coalesce(get(run_ends, run - 1), -1) AS BIGINT) AS occurrences",
     )
 
 
-def term_frequencies(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, term, occurrences, n_posts)`` from :func:`term_counts`."""
-    return counts.groupBy(*by, "term").agg(
-        F.sum("occurrences").alias("occurrences"), F.count("*").alias("n_posts")
+def token_frequencies(posts: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, term, occurrences, n_posts)`` for every distinct entry of the posts' ``tokens``.
+
+    A post lists its tokens and then its distinct tokens, so that one partial aggregation gives both
+    counts; a distinct count of post ids would shuffle every pair of post and term.
+    """
+    listed = posts.select(*by, tokens.alias("tokens")).selectExpr(
+        *by, "size(tokens) AS n_tokens", "concat(tokens, array_distinct(tokens)) AS listed"
+    )
+    return (
+        listed.select("*", F.posexplode_outer("listed").alias("position", "term"))
+        .where("position IS NOT NULL")
+        .groupBy(*by, "term")
+        .agg(F.expr("count_if(position < n_tokens) AS occurrences"), F.expr("count_if(position >= n_tokens) AS n_posts"))
     )
 
 
-def learn_vocabulary(counts: DataFrame, min_posts: int = 1) -> Vocabulary:
-    """The terms held by at least ``min_posts`` posts, indexed from 0 in code point order."""
-    frequencies = term_frequencies(counts.where("term IS NOT NULL")).where(F.col("n_posts") >= min_posts)
-    return Vocabulary(*with_position(frequencies, ["term"], "term_index"))
+def learn_vocabulary(posts: DataFrame, tokens: Column, min_posts: int = 1) -> Vocabulary:
+    """The tokens held by at least ``min_posts`` posts, indexed from 0 in code point order."""
+    frequent = token_frequencies(posts, tokens).where(F.col("n_posts") >= min_posts)
+    return Vocabulary(*with_position(frequent, ["term"], "term_index"))
 
 
-def with_tfidf(counts: DataFrame, vocabulary: Vocabulary, n_training_posts: int) -> DataFrame:
-    """The counts of vocabulary terms, with ``term_index``, ``idf`` and a unit-length ``weight``.
+def with_tfidf(counts: DataFrame, vocabulary: Vocabulary, n_training_posts: int, keys: Sequence[str]) -> DataFrame:
+    """Add ``idf`` and a ``weight`` that gives each post unit length; both are null for unknown terms.
 
-    The smoothed ``idf = ln((1 + n) / (1 + df)) + 1`` gives even a term that is in every post some
-    weight; MLlib's ``IDF`` lacks the final 1.
+    ``keys`` identify a post. The smoothed ``idf = ln((1 + n) / (1 + df)) + 1`` gives even a term that
+    is in every post some weight; MLlib's ``IDF`` lacks the final 1.
     """
     idf = F.log((1 + n_training_posts) / (1 + F.col("n_posts"))) + 1
     raw = F.col("occurrences") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("post_id")))
-    known = counts.join(vocabulary.lookup("term_index", idf.alias("idf")), "term")
-    return known.withColumn("weight", raw / length)
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
+    return counts.join(vocabulary.lookup(idf.alias("idf")), "term", "left").withColumn("weight", raw / length)
 
 
 def gather_entries(entries: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -14,18 +14,18 @@ from quadrille.operators.cooccurrence import build_stripes, phrase_contexts, wor
 from quadrille.plans.synonyms.inputs import BASIS_SIZE, VOCABULARY_SIZE, read_ngrams, saved_word_lists
 from quadrille.runtime import broadcast_if_small, checkpoint, spread
 from quadrille.sources.ngrams import usable_ngrams
-from quadrille.sources.outputs import KeyedTable, Outputs
+from quadrille.sources.outputs import GrowingTable, Outputs
 from quadrille.sources.tables import read_lines, read_table
 
 
 def merge_new_files(
-    table: KeyedTable, lines: DataFrame, changed_rows: Callable[[DataFrame, DataFrame], DataFrame]
+    table: GrowingTable, lines: DataFrame, changed_rows: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     """Upsert ``changed_rows(new_ngrams, stored_rows)`` for the unmerged files; return the table."""
     new_files = checkpoint(lines.select("file_name").distinct().join(table.sources(), "file_name", "left_anti"))
     if n_new_files := new_files.count():
         new_lines = spread(lines).join(broadcast_if_small(new_files, n_new_files), "file_name", "left_semi")
-        table.upsert(changed_rows(usable_ngrams(new_lines), table.read()), sources=new_files)
+        table.add(changed_rows(usable_ngrams(new_lines), table.read()), sources=new_files)
     return table.read()
 
 
@@ -36,7 +36,7 @@ def word_count_merge(
 
     ``old_total`` is a word's total in the original corpus, and ``added`` that in all merged files.
     """
-    table = Outputs(spark, output_dir).keyed_table("merged_word_totals", ["word"])
+    table = Outputs(spark, output_dir).growing_table("merged_word_totals", ["word"])
     if not table.latest():
         totals = word_totals(read_ngrams(spark, data_dir))
         table.replace(
@@ -74,7 +74,7 @@ def stripe_merge(
     corpus = read_ngrams(spark, data_dir)
     stop_words = read_table(spark, data_dir, "stop_words")
     lists = saved_word_lists(outputs, corpus, stop_words, vocabulary_size, basis_size)
-    table = outputs.keyed_table("merged_stripes", ["term"])
+    table = outputs.growing_table("merged_stripes", ["term"])
     if not table.latest():
         table.replace(build_stripes(phrase_contexts(corpus), lists).selectExpr("*", "0L AS added_words"))
 

@@ -16,7 +16,7 @@ from quadrille.operators.cooccurrence import (
     without_words,
 )
 from quadrille.operators.ranking import top_ranked
-from quadrille.operators.terms import term_counts, term_frequencies
+from quadrille.operators.terms import token_frequencies
 from quadrille.plans.synonyms.inputs import BASIS_SIZE, VOCABULARY_SIZE, word_lists
 from quadrille.plans.synonyms.similarity import score_stripes
 from quadrille.runtime import checkpoint, spread
@@ -32,7 +32,7 @@ def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_to_fivegrams(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
     """Turn the posts into a counted n-gram table of the kind that the synonym jobs read."""
     posts = _bodies(spark, data_dir).select(word_runs("body").alias("words"))
-    return term_frequencies(term_counts(posts, word_ngrams("words", n))).selectExpr(
+    return token_frequencies(posts, word_ngrams("words", n)).selectExpr(
         "term AS ngram", "occurrences AS ngram_count", "n_posts AS post_count"
     )
 

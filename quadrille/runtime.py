@@ -53,6 +53,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+    """A :func:`checkpoint` of the rows, and the values of some SQL aggregates over them."""
+    rows = checkpoint(rows)
+    return rows, rows.selectExpr(*aggregates).first()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for large rows whose readers prune and filter."""
     path = scratch_path(rows.sparkSession, "stage")

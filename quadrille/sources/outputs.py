@@ -9,35 +9,44 @@ one afterwards. A table has one writer at a time.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrille.operators.joins import union_all
 from quadrille.runtime import in_parallel, scratch_path
 from quadrille.sources.tables import read_text
 
 log = logging.getLogger(__name__)
 
-FULL, CHANGES = "full", "changes"
 UNTAGGED = -1
 # Parquet readers skip names that start with an underscore.
 MARKER = "_COMMITTED"
 SOURCES = "_sources"
+WRITES_PER_MERGE = 8
 
 
 class Version(NamedTuple):
-    """A finished write. Its ``tag`` names the input it was made from, such as a stream's batch."""
+    """A finished write, the ``writes``-th since the table was last replaced.
+
+    Its ``tag`` names the input it was made from, such as a stream's batch.
+    """
 
     number: int
-    kind: str
+    writes: int
     tag: int
 
 
+def _writes_covered(writes: int) -> int:
+    """Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on."""
+    return 1 if writes % WRITES_PER_MERGE else WRITES_PER_MERGE * _writes_covered(writes // WRITES_PER_MERGE)
+
+
 class OutputTable:
     """A table that is replaced as a whole."""
 
@@ -49,25 +58,25 @@ class OutputTable:
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
-        return next(iter(self._live_versions()), None)
+        return next(self._live_versions(), None)
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, newest first. All others may be deleted."""
-        versions = self._live_versions()
-        if not versions:
+        folders = [self._folder(version.number) for version in self._live_versions()]
+        if not folders:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        return [self._folder(version.number) for version in versions]
+        return folders
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.spark.read.parquet(*self.folders())
 
     @contextmanager
-    def new_version(self, kind: str = FULL, tag: int = UNTAGGED) -> Iterator[str]:
+    def new_version(self, writes: int = 1, tag: int = UNTAGGED) -> Iterator[str]:
         """A folder to write to, which becomes part of the table if the block ends without error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
-        self._files.create(self._hadoop_path(f"{folder}/{MARKER}.{kind}.{tag}"), False).close()
+        self._files.create(self._hadoop_path(f"{folder}/{MARKER}.{writes}.{tag}"), False).close()
         log.info("Wrote %s", folder)
 
     def replace(
@@ -107,68 +116,68 @@ class OutputTable:
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._names(self.path, "v" + "[0-9]" * 8)]
 
-    def _live_versions(self) -> list[Version]:
-        """Finished writes from the newest back to the last full one."""
-        versions = []
+    def _live_versions(self) -> Iterator[Version]:
+        """The finished writes that no later one has replaced or taken in, newest first."""
+        uncovered = math.inf
         for number in sorted(self._numbers(), reverse=True):
             for marker in self._names(self._folder(number), f"{MARKER}.*"):
-                _, kind, tag = marker.split(".")
-                versions.append(Version(number, kind, int(tag)))
-            if versions and versions[-1].kind == FULL:
-                break
-        return versions
+                version = Version(number, *map(int, marker.split(".")[1:]))
+                if version.writes <= uncovered:
+                    yield version
+                    uncovered = version.writes - _writes_covered(version.writes)
+            if uncovered == 0:
+                return
 
 
-class KeyedTable(OutputTable):
-    """A table that takes upserts: a write holds only the changed rows, and the newest row wins.
+class GrowingTable(OutputTable):
+    """A table that is added to. With ``keys``, a new row replaces the stored one of its key.
 
-    Every ``compact_after`` writes are folded into one, which keeps reading cheap.
+    A write holds only the new rows. Writes are merged in ever larger runs, so that the table stays
+    a few folders while no row is rewritten more than a few times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current rows."""
         folders = self.folders()
         reader = self.spark.read.schema(self.spark.read.parquet(folders[0]).schema)
-        return self._newest_rows([reader.parquet(folder) for folder in folders])
+        return self._merged([reader.parquet(folder) for folder in folders])
 
     def sources(self) -> DataFrame:
-        """The ``file_name`` of every input recorded by an upsert."""
-        folders = [
-            f"{folder}/{SOURCES}/part-*" for folder in self.folders() if self._names(folder, SOURCES)
-        ]
-        return self.spark.read.schema("file_name string").parquet(*folders)
+        """The ``file_name`` of every input recorded by :meth:`add`."""
+        return self._sources_in(self.folders())
 
-    def upsert(self, changes: DataFrame, *, sources: DataFrame | None = None, tag: int = UNTAGGED) -> None:
-        """Insert or replace ``changes``, one row per key.
+    def add(self, rows: DataFrame, *, sources: DataFrame | None = None, tag: int = UNTAGGED) -> None:
+        """Append ``rows``, or with keys upsert them, one row per key.
 
-        ``sources`` names the files the changes came from. Both become visible together, so a
+        ``sources`` names the files the rows came from. Both become visible together, so a
         restarted job can never find a file recorded but not merged, or the other way about.
         """
-        live = len(self._live_versions())
-        kind = CHANGES if 0 < live < self.compact_after else FULL
-        if live and kind == FULL:
-            changes = self._newest_rows([changes, self.read()])
-            sources = self.sources() if sources is None else self.sources().unionByName(sources)
-        with self.new_version(kind, tag) as folder:
-            changes.write.parquet(folder)
+        live = list(self._live_versions())
+        writes = live[0].writes + 1 if live else 1
+        taken_in = [self._folder(old.number) for old in live if old.writes > writes - _writes_covered(writes)]
+        if taken_in:
+            rows = self._merged([rows, *map(self.spark.read.schema(rows.schema).parquet, taken_in)])
+            if sources is not None:
+                sources = sources.unionByName(self._sources_in(taken_in))
+        with self.new_version(writes, tag) as folder:
+            rows.write.parquet(folder)
             if sources is not None:
                 sources.write.parquet(f"{folder}/{SOURCES}")
 
-    def _newest_rows(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        if len(newest_first) == 1:
-            return newest_first[0]
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first)]
-        return (
-            reduce(DataFrame.unionByName, aged)
-            .withColumn("_age", F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age")))
-            .where("_age = 1")
-            .drop("_age")
-        )
+    def _sources_in(self, folders: Sequence[str]) -> DataFrame:
+        files = [f"{folder}/{SOURCES}/part-*" for folder in folders if self._names(folder, SOURCES)]
+        return self.spark.read.schema("file_name string").parquet(*files)
+
+    def _merged(self, newest_first: Sequence[DataFrame]) -> DataFrame:
+        if not self.keys or len(newest_first) == 1:
+            return union_all(newest_first)
+        aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age")) == 1
+        return aged.withColumn("_newest", newest).where("_newest").drop("_age", "_newest")
 
 
 class Outputs:
@@ -187,9 +196,9 @@ class Outputs:
         """The named table."""
         return OutputTable(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """The named table, for upserts by ``keys``."""
-        return KeyedTable(self.spark, self.path(name), keys)
+    def growing_table(self, name: str, keys: Sequence[str] = ()) -> GrowingTable:
+        """The named table, for appends, or for upserts by ``keys``."""
+        return GrowingTable(self.spark, self.path(name), keys)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the named table and return it as read back."""

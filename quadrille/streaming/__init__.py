@@ -1 +1,8 @@
-"""Structured Streaming jobs that keep output tables up to date while files arrive."""
+"""Streaming jobs, which keep an output table up to date while files arrive.
+
+A job has the signature of a batch job. It works off the files that are there and returns its table
+as it then stands; run again with the same ``output_dir``, it goes on from its checkpoint. With
+``poll_seconds`` it keeps running instead, and looks for new files at that interval.
+
+No row is ever dropped for being late, so there are no watermarks and the state does not expire.
+"""
