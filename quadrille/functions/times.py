@@ -11,16 +11,17 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def instant(timestamp: str) -> Column:
     """Microseconds from the epoch to a ``timestamp_ntz`` column."""
-    return F.expr(f"CAST(CAST(`{timestamp}` - {EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
+    return F.expr(f"(`{timestamp}` - {EPOCH}) DIV {MICROSECOND}")
 
 
 def as_timestamp(micros: Column) -> Column:
     """The inverse of :func:`instant`."""
-    return F.expr(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(EPOCH) + F.expr(MICROSECOND) * micros
 
 
 def period_start(micros: Column, length: int) -> Column:

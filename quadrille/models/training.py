@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
 from quadrille.runtime import task_count
@@ -51,10 +51,12 @@ def encoding_stages(numbers: Sequence[str], categories: Sequence[str]) -> list:
 
     A category that the training rows did not have is encoded as all zeros.
     """
-    indexes = [f"{name}_index" for name in categories]
-    one_hots = [f"{name}_one_hot" for name in categories]
+    texts, indexes, one_hots = ([f"{name}_{form}" for name in categories] for form in ("text", "index", "one_hot"))
+    # The encoder names its outputs after the categories, and rejects an empty name.
+    never_empty = ", ".join(f"concat('=', {name}) AS {text}" for name, text in zip(categories, texts))
     return [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
+        SQLTransformer(statement=f"SELECT *, {never_empty} FROM __THIS__"),
+        StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=one_hots),
         VectorAssembler(inputCols=[*numbers, *one_hots], outputCol="features"),
     ]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.runtime import broadcast_if_small, checkpoint
+from quadrille.runtime import broadcast_if_small, checkpoint, checkpoint_with
 
 RANK_STEPS_PER_CHECKPOINT = 8
 PATH_STEPS_PER_CHECKPOINT = 4
+ROWS_OF_ONE_PARTITION = 100_000
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -28,8 +29,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     join and sum with no global total to pass around. The iteration ends when a step moves less
     than ``tolerance`` of the rank.
     """
-    nodes = checkpoint(degrees(edges))
-    n_nodes = nodes.count()
+    nodes, (n_nodes,) = checkpoint_with(degrees(edges), "count(*)")
     followed = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
         "source AS node", "target", f"{damping}D * weight / outgoing AS share", "0 AS stays"
     )
@@ -39,14 +39,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
                      string(NULL), node, 1D / {max(n_nodes, 1)}, 0,
                      node, node, 0D, 1)"""
     )
-    moves = checkpoint(followed.union(jumps)).withColumnRenamed("node", "source")
-    moves = broadcast_if_small(moves, moves.count())
+    moves, (n_moves,) = checkpoint_with(followed.union(jumps).withColumnRenamed("node", "source"), "count(*)")
+    moves = broadcast_if_small(moves, n_moves)
     # In the steady state the extra node holds 1 - damping of the others' total, so start it there.
     ranks = nodes.selectExpr("node", "1D AS rank").union(
         edges.sparkSession.sql(f"SELECT NULL, (1 - {damping}D) * {n_nodes}")
     )
     moved = float(n_nodes)
     while moved > tolerance * n_nodes:
+        ranks = _unshuffled_if_tiny(ranks, n_moves)
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
             ranks = (
                 ranks.join(moves, F.expr("node <=> source"))
@@ -67,12 +68,12 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     are those that the step before improved. Among equal costs the shorter path wins, so no path
     visits a node twice.
     """
-    onward = broadcast_if_small(
-        edges.selectExpr("source AS target", "target AS next", "cost AS next_cost"), edges.count()
-    )
+    n_edges, n_sources = edges.selectExpr("count(*)", "approx_count_distinct(source)").first()
+    onward = broadcast_if_small(edges.selectExpr("source AS target", "target AS next", "cost next_cost"), n_edges)
     best = edges.where("source <> target").selectExpr("source", "target", "cost", "array(source, target) AS path")
     steps = 0
     while True:
+        best = _unshuffled_if_tiny(best, n_sources * n_edges)
         for _ in range(PATH_STEPS_PER_CHECKPOINT):
             steps += 1
             best = _extend_paths(best, onward, steps)
@@ -81,6 +82,11 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
             return best
 
 
+def _unshuffled_if_tiny(rows: DataFrame, rows_per_step: int) -> DataFrame:
+    """Spare a tiny graph its shuffles, each of which would end up as one partition anyway."""
+    return rows.coalesce(1) if rows_per_step <= ROWS_OF_ONE_PARTITION else rows
+
+
 def _extend_paths(best: DataFrame, onward: DataFrame, n_edges: int) -> DataFrame:
     """Keep the cheapest of the known paths and of the extensions of those with ``n_edges`` edges."""
     extendable = f"known.target = onward.target AND size(path) = {n_edges + 1} AND NOT array_contains(path, next)"

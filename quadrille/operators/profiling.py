@@ -92,7 +92,7 @@ def grouped_reports(
     ``reports`` gives each report's keys; keys of other reports are null in its rows, and a report
     without keys always has one row. ``counts`` and ``means`` map output names to SQL expressions
     whose non-null values are counted or averaged. The table is aggregated once by all keys, and
-    the reports are rolled up from that, whereas grouping sets would copy every input row.
+    the reports are rolled up from that, so no input row is copied once per report.
     """
     all_keys = list(dict.fromkeys(key for keys in reports.values() for key in keys))
     finest = rows.groupBy(all_keys).agg(
@@ -101,9 +101,12 @@ def grouped_reports(
     )
     figures = [F.expr(f"coalesce(sum(`n {name}`), 0) AS `{name}`") for name in counts]
     figures += [F.expr(f"try_divide(sum(`sum {name}`), sum(`n {name}`)) AS `{name}`") for name in means]
-    parts = [
-        finest.groupBy(*keys).agg(*figures).withColumn("report", F.lit(name)) for name, keys in reports.items()
-    ]
+    parts = [finest.agg(*figures).withColumn("report", F.lit(name)) for name, keys in reports.items() if not keys]
+    if keyed := {name: keys for name, keys in reports.items() if keys}:
+        # A grouping's id has one bit per key, set where the key is rolled up.
+        ids = [int("".join("0" if key in keys else "1" for key in all_keys), 2) for keys in keyed.values()]
+        report = F.map_from_arrays(F.lit(ids), F.lit(list(keyed)))[F.grouping_id().cast("int")]
+        parts.append(finest.groupingSets(list(keyed.values()), *all_keys).agg(*figures, report.alias("report")))
     return union_all(parts).select("report", *all_keys, *counts, *means)
 
 

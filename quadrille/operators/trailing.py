@@ -1,4 +1,4 @@
-"""What was known about a key at a point in time: trailing sums, medians and latest values.
+"""What was known about a key at a point in time: trailing sums and medians.
 
 Every operator takes *probes*, ``(*keys, at)``, and *events*, which have values as well; ``at`` is
 an integer instant. It returns one row per distinct probe, to be joined back on ``(*keys, at)``.
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadrille.functions.times import period_start
-from quadrille.operators.ranking import top_per_group
 
 # Buckets are this many windows long, so that few rows need copying into the next one.
 WINDOWS_PER_BUCKET = 24
@@ -75,51 +74,6 @@ def trailing_medians(
     return rows.withColumns(results).where("asked").select(*keys, "at", *results)
 
 
-def latest_values(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], series: Sequence[str], n: int, bucket_length: int
-) -> DataFrame:
-    """For each named series, an array of its ``n`` latest values up to ``at``, however old.
-
-    Events are ``(*keys, at, series, sequence, value)``; at equal instants the larger ``sequence``
-    is the later. A probe takes what it can from its own bucket, and the rest from the closing
-    values of the earlier buckets, of which a key has only one row each.
-    """
-    instants = top_per_group(_timeline(probes, events, keys), [*keys, "at", "series"], [F.desc("sequence")], n)
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("at", "asked", "sequence")
-    local = (
-        instants.where("rank = 1 OR NOT asked")
-        .withColumn("bucket", period_start(F.col("at"), bucket_length))
-        .withColumns({name: F.expr(f"IF(series = '{name}', value, NULL)") for name in series})
-        .select(
-            *keys,
-            "bucket",
-            "at",
-            "asked",
-            F.lead("at").over(in_bucket).isNull().alias("closes_bucket"),
-            *[F.array_compact(F.array(name, *_earlier(name, n, in_bucket))).alias(name) for name in series],
-        )
-    )
-    across_buckets = Window.partitionBy(*keys).orderBy("bucket")
-    carried = (
-        local.where("closes_bucket")
-        .withColumns({name: F.expr(f"IF(size({name}) > 0, {name}, NULL)") for name in series})
-        .select(
-            *keys,
-            "bucket",
-            *[F.array(*_earlier(name, n, across_buckets)).alias(f"carried_{name}") for name in series],
-        )
-    )
-    completed = [
-        f"slice(concat({name}, flatten(array_compact(carried_{name}))), 1, {n}) AS {name}" for name in series
-    ]
-    return local.where("asked").join(carried, [*keys, "bucket"]).selectExpr(*keys, "at", *completed)
-
-
-def _earlier(column: str, n: int, window: WindowSpec) -> list[Column]:
-    """The ``n`` preceding non-null values of a column, nearest first."""
-    return [F.expr(f"lag({column}, {back}) IGNORE NULLS").over(window) for back in range(1, n + 1)]
-
-
 def _timeline(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     asked = probes.selectExpr(*keys, "at", "true AS asked")
     both = events.selectExpr("*", "false AS asked").unionByName(asked, allowMissingColumns=True)

@@ -5,8 +5,7 @@ feature here uses only what was known by then: a delay counts from the moment th
 left or arrived, not from when it should have.
 
 The ``with_`` functions add columns to ``flights``. Those that look back work the figures out for
-``history``, all flights once each, of which ``flights`` may be any part. They read ``flights`` only
-to join the figures on, so they can be chained.
+``history``, all flights once each, of which ``flights`` may be any part, so they can be chained.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.times import DAY, HOUR, MINUTE, instant, period_start
 from quadrille.operators.joins import union_all
-from quadrille.operators.trailing import latest_values, trailing_medians, trailing_sums
+from quadrille.operators.latest import with_latest_values
+from quadrille.operators.trailing import trailing_medians, trailing_sums
 from quadrille.plans.flights.inputs import COMPLETED, LABEL, read_flights
 from quadrille.plans.flights.network import rank_airports
 from quadrille.runtime import broadcast_if_small, checkpoint, stage
@@ -83,18 +83,18 @@ def with_previous_delays(
     flights: DataFrame, history: DataFrame, delays: Sequence[str] = ("dep_delay", "arr_delay")
 ) -> DataFrame:
     """Add the aircraft's last five known delays of each kind, latest first, and their means."""
-    events = [
-        _known_delays(history, delay, "tail_num", f"'{delay}' AS series", "flight_id AS sequence", f"{delay} value")
-        for delay in delays
-    ]
-    probes = _at_cutoff(history)
-    latest = latest_values(probes, union_all(events), ["tail_num"], delays, PREVIOUS_LEGS, AIRCRAFT_BUCKET)
-    legs = [f"get({delay}, {leg}) prev_{delay}_fair_{leg + 1}" for delay in delays for leg in range(PREVIOUS_LEGS)]
-    means = [
-        f"try_divide(aggregate({delay}, 0D, (sum, value) -> sum + value), size({delay})) AS mean_prev_{delay}"
-        for delay in delays
-    ]
-    return _attach(flights, latest.selectExpr("tail_num", "at", *legs, *means), ["tail_num"])
+    series = {delay: f"prev_{delay}_fair" for delay in delays}
+    events = union_all(
+        _known_delays(history, delay, "tail_num", "flight_id", f"{delay} AS {name}") for delay, name in series.items()
+    )
+    flights = with_latest_values(
+        _at_cutoff(flights), events, "tail_num", "flight_id", list(series.values()), PREVIOUS_LEGS
+    )
+    for delay, name in series.items():
+        legs = [f"{name}_{leg}" for leg in range(1, PREVIOUS_LEGS + 1)]
+        total, count = (" + ".join(map(term.format, legs)) for term in ("coalesce({}, 0)", "int({} IS NOT NULL)"))
+        flights = flights.withColumn(f"mean_prev_{delay}", F.expr(f"try_divide({total}, {count})"))
+    return flights.drop("at")
 
 
 def with_route_medians(flights: DataFrame, history: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -149,7 +149,8 @@ def with_hazards(flights: DataFrame, reports: DataFrame, horizons: Sequence[int]
 def previous_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight the last five departure and arrival delays of its aircraft known at the cutoff."""
     flights = checkpoint(read_flights(spark, data_dir, "tail_num", *TIMING))
-    return with_previous_delays(flights, flights).select("flight_id", *PREVIOUS_DELAYS, "mean_prev_dep_delay")
+    previous = with_previous_delays(flights.select("flight_id", "tail_num", "utc"), flights)
+    return previous.select("flight_id", *PREVIOUS_DELAYS, "mean_prev_dep_delay")
 
 
 def route_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,12 +186,12 @@ def flight_model_table(spark: SparkSession, data_dir: str, *, output_dir: str |
     completed = history.where("completed AND utc IS NOT NULL")
     ranks = checkpoint(rank_airports(history))
     ranks = broadcast_if_small(ranks, ranks.count())
-    table = with_hazards(completed, read_table(spark, data_dir, "weather_reports"), [LEAD_HOURS])
+    table = with_previous_delays(completed.drop("completed", *TIMING[1:]), history, ["dep_delay"])
+    table = with_hazards(table, read_table(spark, data_dir, "weather_reports"), [LEAD_HOURS])
     for side in SIDES:
         table = table.join(ranks.selectExpr(f"airport AS {side}", f"pagerank AS {side}_pagerank"), side, "left")
     table = with_route_medians(table, history, [LEAD_HOURS])
     table = with_airport_delays(table, history, [LEAD_HOURS])
-    table = with_previous_delays(table, history, ["dep_delay"])
     table = table.selectExpr(
         "flight_id", f"utc - INTERVAL {LEAD_HOURS} HOURS AS utc2h", *calendar, "label", *MODEL_TABLE_INPUTS
     )

@@ -117,8 +117,8 @@ def delay_probability_network(
     than guessed. The actual outcomes are returned beside them, and play no part in the answer.
     """
     history = checkpoint(read_flights(spark, data_dir, "year", "tail_num", *SIDES, *TIMING))
-    flights = with_hazards(history, read_table(spark, data_dir, "weather_reports"), [LEAD_HOURS])
-    flights = with_previous_delays(with_airport_delays(flights, history, [LEAD_HOURS]), history, ["dep_delay"])
+    flights = with_airport_delays(with_previous_delays(history, history, ["dep_delay"]), history, [LEAD_HOURS])
+    flights = with_hazards(flights, read_table(spark, data_dir, "weather_reports"), [LEAD_HOURS])
     delays = {
         "inbound_late": "inbound_delay_2h",
         "outbound_late": "outbound_delay_2h",

@@ -137,6 +137,11 @@ walk(step, airport, pagerank) AS (
 SELECT airport, departures, arrivals, pagerank FROM nodes JOIN walk USING (airport) WHERE step = 170
 """
 
+ROUTE_COSTS = """
+SELECT origin, dest, avg(greatest(arr_delay, 0)) AS cost FROM (SELECT DISTINCT * FROM flights)
+WHERE arr_delay IS NOT NULL AND origin <> dest GROUP BY origin, dest
+"""
+
 PREVIOUS_DELAY_FEATURES = f"""
 WITH {_TIMED},
 {_each(

@@ -105,6 +105,8 @@ ranked AS (
 SELECT *, (SELECT count(*) FROM totals) AS vocabulary_size FROM ranked WHERE rank <= 10
 """
 
+CONTENT_WORD_TOTALS = f"WITH {_CORPUS_WORDS} SELECT * FROM totals ANTI JOIN stop_words USING (word)"
+
 NEIGHBOR_COUNTS = f"WITH {_CORPUS_WORDS}, {_NEIGHBORS} SELECT * FROM neighbors"
 
 NGRAM_NEIGHBOR_SUMMARY = f"""

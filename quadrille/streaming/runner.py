@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.sources.outputs import GrowingTable
+from quadrille.sources.outputs import UNTAGGED, GrowingTable
 
 FILES_PER_BATCH = 1_000
+# The state never expires, so it is kept on disk unless the session has made a choice of its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-def run_stream(writer: DataStreamWriter, checkpoint_path: str, poll_seconds: int | None) -> None:
-    """Work off the input that is there, or keep polling for more until the job is stopped."""
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query that starts within the block takes its own copy of the :data:`STATE_SETTINGS`."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def add_once(table: GrowingTable, rows: DataFrame, batch_id: int) -> None:
@@ -41,8 +52,20 @@ def stream_into(
     transform: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
 ) -> DataFrame:
     """Add each batch's new or changed rows, after ``transform``, to the table, and return it."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: add_once(table, transform(batch, batch_id), batch_id)
-    )
-    run_stream(writer, f"{table.path}/_checkpoint", poll_seconds)
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    with _state_on_disk(table.spark):
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: add_once(table, transform(batch, batch_id), batch_id))
+            .option("checkpointLocation", f"{table.path}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not table.latest():
+        # No file has arrived yet, but readers should find the table and its columns.
+        add_once(table, transform(table.spark.createDataFrame([], stream.schema), UNTAGGED), UNTAGGED)
     return table.read()

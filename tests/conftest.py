@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from quadrille.session import build_session
 from quadrille.sources.schemas import SCHEMAS
+from tests.odd_rows import odd_tables
+from tests.support import Run, add_files
+
+# Short runs on small rows spend more time compiling code than running it.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "quadrille-tests",
-        "local[*]",
+        "local[8]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any use of the session's zone on UTC clock times.
             "spark.sql.session.timeZone": "America/Chicago",
@@ -42,6 +46,35 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return add_files(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def run_jobs(spark, tmp_path_factory):
+    """``run_jobs(data_dir, jobs)`` runs jobs side by side and returns a lookup of their :class:`Run`.
+
+    A job runs once per session and data folder. Its failure is raised in the tests that look it up.
+    """
+    started = {}
+
+    def run_all(data_dir, jobs):
+        with ThreadPoolExecutor(6) as pool:
+            for job in jobs:
+                if (data_dir, job) not in started:
+                    output_dir = str(tmp_path_factory.mktemp(job.__name__))
+                    started[data_dir, job] = pool.submit(Run, spark, job, data_dir, output_dir)
+        return lambda job: started[data_dir, job].result()
+
+    return run_all
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
@@ -49,18 +82,22 @@ def output_dir(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """``deliver(table=[row dicts], ...)`` adds a file to each table and returns the data folder.
-
-    Columns that a row leaves out are null.
-    """
+    """``deliver(table=[row dicts], ...)`` adds a file to each table and returns the data folder."""
+    return lambda **tables: add_files(tmp_path / "data", **tables)
 
-    def add_files(**tables):
-        for name, rows in tables.items():
-            folder = tmp_path / "data" / f"{name}.parquet"
-            folder.mkdir(parents=True, exist_ok=True)
-            schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-            file_number = len(list(folder.iterdir()))
-            pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{file_number:03d}.parquet")
-        return str(tmp_path / "data")
 
-    return add_files
+@pytest.fixture
+def scattered(spark):
+    """Treat small rows like large ones: several shuffle partitions, and several batches per task."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "6",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

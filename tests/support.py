@@ -1,4 +1,4 @@
-"""Helpers for comparing job results with DuckDB and with plain Python."""
+"""Helpers for running jobs and comparing their results with DuckDB and with plain Python."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quadrille.sources.outputs import OutputTable
+from quadrille.sources.schemas import SCHEMAS
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -24,12 +29,51 @@ DUCKDB_TYPES = {
 }
 
 
+class Run:
+    """A finished job: the rows it returned and the tables it saved."""
+
+    def __init__(self, spark, job, data_dir, output_dir):
+        options = {"output_dir": output_dir} if "output_dir" in (job.__kwdefaults__ or {}) else {}
+        self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
+        self.frame = job(spark, data_dir, **options)
+        self.table = self.frame.toArrow()
+
+    def pandas(self):
+        return self.table.to_pandas()
+
+    def saved(self, name):
+        return saved(self.spark, self.output_dir, name)
+
+    def assert_matches(self, sql, tolerance=1e-9):
+        _assert_matches(self.frame.dtypes, self.table, sql, self.data_dir, tolerance)
+
+
+def job_name(job):
+    return job.__name__
+
+
+def stated_by(sql_module, jobs):
+    """The jobs for which the module has SQL, each with its statement."""
+    return {job: sql for job in jobs if (sql := getattr(sql_module, job.__name__.upper(), None))}
+
+
+def add_files(data_dir, **tables):
+    """Add one Parquet file of row dicts to each named table. Columns that a row leaves out are null."""
+    for name, rows in tables.items():
+        folder = Path(data_dir) / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+        pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    return str(data_dir)
+
+
 def connect(data_dir):
     """An in-process DuckDB connection with a view for every table of a data folder."""
     connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+    for name in SCHEMAS:
+        if (path := Path(data_dir) / f"{name}.parquet").exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -37,28 +81,15 @@ def run_sql(sql, data_dir):
     return connect(data_dir).sql(sql).fetchall()
 
 
-def table_rows(data_dir, name):
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-
-
 def rows_of(frame):
     """A DataFrame's rows as tuples."""
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 
 
 def saved(spark, output_dir, name):
-    return OutputTable(spark, f"{output_dir}/{name}").read()
-
-
-def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
-
-
-def _same(left, right, tolerance):
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
-    return left == right
+    """A table that a job replaced, as a pandas frame in the order of its files."""
+    (folder,) = OutputTable(spark, f"{output_dir}/{name}").folders()
+    return pq.read_table(folder).to_pandas()
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
@@ -71,7 +102,36 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_sql(frame, sql, data_dir, tolerance=1e-9):
     """The DataFrame has the column names, types and rows that the SQL gives."""
+    _assert_matches(frame.dtypes, frame.toArrow(), sql, data_dir, tolerance)
+
+
+def pairwise_auc(labels, scores):
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def _assert_matches(dtypes, table, sql, data_dir, tolerance):
     connection = connect(data_dir)
-    described = [row[:2] for row in connection.sql(f"DESCRIBE {sql}").fetchall()]
-    assert [(name, DUCKDB_TYPES[kind]) for name, kind in frame.dtypes] == described
-    assert_same_rows(rows_of(frame), connection.sql(sql).fetchall(), tolerance)
+    expected = connection.sql(sql)
+    assert [(name, DUCKDB_TYPES[kind]) for name, kind in dtypes] == list(zip(expected.columns, expected.types))
+    order = ", ".join(f'"{name}"' for name, kind in sorted(dtypes, key=lambda column: column[1] == "double"))
+    got, wanted = (pa.table(rows.order(order)) for rows in (connection.from_arrow(table), expected))
+    assert len(got) == len(wanted)
+    for name, kind in dtypes:
+        if kind == "double":
+            assert got[name].null_count == wanted[name].null_count, name
+            np.testing.assert_allclose(got[name], wanted[name], tolerance, tolerance, err_msg=name)
+        elif not got[name].equals(wanted[name]):
+            assert got[name].to_pylist() == wanted[name].to_pylist(), name
+
+
+def _sort_key(row):
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [round(value, 6) for value in row if isinstance(value, float)]
+
+
+def _same(left, right, tolerance):
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+    return left == right
