@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Durations in microseconds, the unit of :func:`instant`.
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROSECOND = "INTERVAL '0.000001' SECOND"

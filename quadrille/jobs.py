@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quadrille.plans.flights import cleaning, network, predictors, propagation, reports, stacks, training_tables
+from quadrille.plans.flights import alerts, cleaning, network, predictors, propagation, reports, stacks, training_tables
 from quadrille.plans.flights import features as flight_features
 from quadrille.plans.specimens import clusters, records
 from quadrille.plans.synonyms import corpus as ngram_corpus
@@ -28,6 +28,7 @@ SUBJECTS = {
         stripes.cooccurrence_stripes,
         stripes.stripe_text_roundtrip,
         stripes.stripe_inverted_index,
+        stripes.cooccurrence_matrix,
         similarity.similarity_workload_size,
         similarity.synonym_detection,
         similarity.term_similarity_scores,
@@ -77,6 +78,7 @@ SUBJECTS = {
         stacks.delay_stack_baseline,
         stacks.delay_stack_network,
         stacks.delay_stack_boosted,
+        alerts.delay_alert_tradeoff,
         flight_streams.stream_hourly_delays,
         flight_streams.stream_weather_alerts,
         flight_streams.stream_delay_scoring,
@@ -93,6 +95,7 @@ SUBJECTS = {
         classifiers.nearest_training_posts,
         classifiers.knn_topic_sweep,
         classifiers.naive_bayes_topic_sweep,
+        classifiers.topic_confusion_matrix,
         classifiers.topic_model_selection,
         logistic.logistic_topic_sweep,
         logistic.bigram_top_features,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quadrille.models.passes import Partitioned, starting_points
 from quadrille.models.training import SEED
 from quadrille.operators.ranking import top_per_group
+from quadrille.operators.sparse_rows import as_lists
 from quadrille.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -112,8 +113,7 @@ def with_log_densities(points: DataFrame, mixtures: Sequence[Mixture]) -> DataFr
         for batch in batches:
             products = {size: _products(_coordinates(batch)[: size - 1]) for size in {len(f[0]) for f in forms}}
             densities = np.stack([_memberships(products[len(form[0])], form)[0] for form in forms], axis=1)
-            rows = pa.ListArray.from_arrays(np.arange(0, densities.size + 1, len(forms)), densities.ravel())
-            yield batch.drop_columns(["point"]).append_column("log_densities", rows)
+            yield batch.drop_columns(["point"]).append_column("log_densities", as_lists(densities))
 
     return points.mapInArrow(score, points.drop("point").selectExpr("*", "array(double(NULL)) log_densities").schema)
 

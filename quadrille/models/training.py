@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -46,17 +47,20 @@ def assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
 
 
-def encoding_stages(numbers: Sequence[str], categories: Sequence[str]) -> list:
-    """Pipeline stages that build ``features`` from non-null numbers and one-hot categories.
+def fit_encoding(train: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> PipelineModel:
+    """A pipeline that builds ``features`` from non-null numbers and one-hot categories.
 
-    A category that the training rows did not have is encoded as all zeros.
+    A category that the training rows do not have is encoded as all zeros.
     """
+    if train.isEmpty():
+        raise ValueError("There are no training rows.")
     texts, indexes, one_hots = ([f"{name}_{form}" for name in categories] for form in ("text", "index", "one_hot"))
     # The encoder names its outputs after the categories, and rejects an empty name.
-    never_empty = ", ".join(f"concat('=', {name}) AS {text}" for name, text in zip(categories, texts))
-    return [
+    never_empty = ", ".join(f"concat_ws('=', '{name}', {name}) AS {text}" for name, text in zip(categories, texts))
+    stages = [
         SQLTransformer(statement=f"SELECT *, {never_empty} FROM __THIS__"),
         StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=one_hots),
         VectorAssembler(inputCols=[*numbers, *one_hots], outputCol="features"),
     ]
+    return Pipeline(stages=stages).fit(train)

@@ -111,15 +111,20 @@ def gather_stripes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def build_stripes(contexts: DataFrame, lists: WordLists) -> DataFrame:
-    """The non-empty stripe of basis words of every vocabulary term.
+def basis_pairs(contexts: DataFrame, lists: WordLists) -> DataFrame:
+    """``(term, word)``, with repeats, for every vocabulary term in the context of a basis word.
 
     Contexts are first narrowed to those of basis words, a small share, and only then expanded.
     """
     basis = broadcast_if_small(lists.basis.select("word"), lists.size)
     vocabulary = broadcast_if_small(lists.vocabulary.selectExpr("word AS term"), lists.size)
     pairs = cooccurrences(contexts.join(basis, "word", "left_semi")).withColumnRenamed("neighbor", "term")
-    return gather_stripes(pairs.join(vocabulary, "term", "left_semi"))
+    return pairs.join(vocabulary, "term", "left_semi")
+
+
+def build_stripes(contexts: DataFrame, lists: WordLists) -> DataFrame:
+    """The non-empty stripe of basis words of every vocabulary term."""
+    return gather_stripes(basis_pairs(contexts, lists))
 
 
 def with_stripe_size(stripes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to combine tables, among them many-to-many joins that spread a dominant key's work."""
+"""Ways to combine tables, among them joins that spread a dominant key's work."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.runtime import MAX_BROADCAST_ROWS
+
 ROWS_PER_SLOT = 512
 
 
@@ -21,6 +23,35 @@ def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFram
     return rows.toDF(*[name if name in keep else name + suffix for name in rows.columns])
 
 
+def rebalanced(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, in which the other side may be skewed.
+
+    Adaptive execution can neither measure nor split such a join while the aggregation shares its
+    stage. Behind a shuffle of its own, the aggregate is broadcast if it turns out to be small, and
+    otherwise the other side's hot keys are split.
+    """
+    return aggregate.hint("rebalance")
+
+
+def long_tail_join(
+    rows: DataFrame, table: DataFrame, key: str, frequency: str, n_keys: int, row_width: int = 1
+) -> DataFrame:
+    """Left join with a table of ``n_keys`` unique keys, which also tells how frequent each one is.
+
+    A small table is broadcast; ``row_width`` says how many narrow rows one of its rows is worth. Of
+    a large one, only the keys with more than one ``limit``-th of the total frequency are, and there
+    cannot be more than ``limit`` of those. The rows left to shuffle are few and have no hot key.
+    """
+    limit = max(MAX_BROADCAST_ROWS // row_width, 1)
+    if n_keys <= limit:
+        return rows.join(F.broadcast(table.drop(frequency)), key, "left")
+    common = F.col(frequency) > table.agg(F.sum(frequency)).first()[0] / limit
+    looked_up = rows.join(F.broadcast(table.where(common)), key, "left")
+    settled = F.col(frequency).isNotNull() | F.col(key).isNull()
+    rest = looked_up.where(~settled).select(rows.columns).join(table.where(~common), key, "left")
+    return looked_up.where(settled).unionByName(rest).drop(frequency)
+
+
 def slotted_join(
     copied: DataFrame,
     divided: DataFrame,
@@ -56,7 +87,7 @@ def salted_join(
     Adaptive execution cannot do this: it judges skew by input size, and a key with a modest
     number of rows on both sides can still produce most of the output.
     """
-    crowded = (
+    crowded = rebalanced(
         divided.groupBy(key)
         .agg(F.ceil(F.count(divide_by) / rows_per_slot).alias("_slots"))
         .where("_slots > 1")

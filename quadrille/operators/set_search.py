@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.functions.similarity import set_scores
-from quadrille.operators.joins import salted_join, suffixed
+from quadrille.operators.joins import rebalanced, salted_join, suffixed
 from quadrille.operators.ranking import top_per_group, top_ranked
 from quadrille.runtime import checkpoint
 
@@ -28,6 +28,8 @@ from quadrille.runtime import checkpoint
 SLACK = 1e-9
 # A top list is searched at these Jaccard thresholds in turn, until one of them fills it.
 FALLING_THRESHOLDS = (0.8, 0.5, 0.3, 0.15, 0.05, 0.0)
+# Independent 64-bit bitmaps; a dissimilar pair of short documents rarely gets past all of them.
+BITMAPS = ("bitmap1", "bitmap2", "bitmap3")
 
 
 @dataclass(frozen=True)
@@ -101,14 +103,14 @@ def most_similar_pairs(doc_words: DataFrame, n: int) -> DataFrame:
 
 
 def _describe(doc_words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(doc, word, holders)`` and ``(doc, family, size, shareable, bitmap)``.
+    """``(doc, word, holders)`` and ``(doc, family, size, shareable, *BITMAPS)``.
 
     A word is shareable if another document holds it too. A family is named by a 128-bit
     fingerprint of its size and its shareable words.
     """
     distinct = doc_words.select("doc", "word").distinct()
     holders = distinct.groupBy("word").agg(F.count("doc").alias("holders")).where("holders > 1")
-    words = checkpoint(distinct.join(holders, "word", "left"))
+    words = checkpoint(distinct.join(rebalanced(holders), "word", "left"))
     halves = [
         f"hex(xxhash64({seed}, count(*), bit_xor(xxhash64({seed}, word)) FILTER (WHERE holders > 1)))"
         for seed in (1, 2)
@@ -117,14 +119,17 @@ def _describe(doc_words: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.expr(f"concat_ws('-', {', '.join(halves)}) AS family"),
         F.expr("count(*) AS size"),
         F.expr("count(holders) AS shareable"),
-        F.expr("bit_xor(shiftleft(1L, pmod(hash(word), 64))) FILTER (WHERE holders > 1) AS bitmap"),
+        *[
+            F.expr(f"bit_xor(shiftleft(1L, pmod(hash({seed}, word), 64))) FILTER (WHERE holders > 1) AS {name}")
+            for seed, name in enumerate(BITMAPS)
+        ],
     )
     return words, checkpoint(docs.where("shareable > 0"))
 
 
 def _families(docs: DataFrame) -> DataFrame:
     """One row per family, with its number of ``members`` and one ``doc`` to stand for them."""
-    return docs.groupBy("family", "size", "shareable", "bitmap").agg(
+    return docs.groupBy("family", "size", "shareable", *BITMAPS).agg(
         F.min("doc").alias("doc"), F.count("*").alias("members")
     )
 
@@ -136,7 +141,7 @@ def _postings(words: DataFrame, families: DataFrame) -> DataFrame:
         words.where("holders > 1")
         .join(families, "doc")
         .withColumn("remaining", F.row_number().over(from_commonest))
-        .select("word", "family", "size", "shareable", "bitmap", "remaining")
+        .select("word", "family", "size", "shareable", *BITMAPS, "remaining")
     )
 
 
@@ -159,9 +164,10 @@ def _related_families(postings: DataFrame, requirement: Requirement) -> DataFram
     smaller = postings.where(remaining >= requirement.needed(size, size))
     needed = requirement.needed(F.col("size_a"), F.col("size_b"))
     pair = ["family_a", "family_b", "size_a", "size_b"]
+    differing = F.greatest(*[F.expr(f"bit_count({name}_a ^ {name}_b)") for name in BITMAPS])
     candidates = (
         salted_join(suffixed(larger, "_a", ["word"]), suffixed(smaller, "_b", ["word"]), "word", "family_b")
-        .where(F.expr("(shareable_a + shareable_b - bit_count(bitmap_a ^ bitmap_b)) / 2") >= needed)
+        .where((F.col("shareable_a") + F.col("shareable_b") - differing) / 2 >= needed)
         .where(F.least("remaining_a", "remaining_b") >= needed)
         .where("size_a > size_b OR (size_a = size_b AND family_a > family_b)")
         .select(pair)

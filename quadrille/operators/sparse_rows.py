@@ -1,4 +1,4 @@
-"""A task's view of sparse rows: the ``indices`` and ``values`` arrays as flat numpy arrays."""
+"""A task's numpy view of array columns."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ ship_with_tasks(__name__)
 
 
 class SparseRows(NamedTuple):
-    """Row ``r`` owns the ``lengths[r]`` entries from ``starts[r]`` on."""
+    """The ``indices`` and ``values`` columns, flat. Row ``r`` owns the ``lengths[r]`` entries from ``starts[r]`` on."""
 
     starts: np.ndarray
     lengths: np.ndarray
@@ -43,3 +43,8 @@ class SparseRows(NamedTuple):
         wanted = np.isin(self.indices, columns)
         matrix[self.row_numbers()[wanted], np.searchsorted(columns, self.indices[wanted])] = self.values[wanted]
         return matrix
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A dense matrix as an array column, one list per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

@@ -8,19 +8,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrille.operators.joins import long_tail_join
 from quadrille.operators.ranking import with_position
-from quadrille.runtime import broadcast_if_small
 
 
 class Vocabulary(NamedTuple):
-    """``(term, n_posts, occurrences, term_index)`` rows, and their number."""
+    """One row per ``term``, with ``n_posts`` and whatever else is known about it, and their number."""
 
     terms: DataFrame
     size: int
 
-    def lookup(self, *columns: Column | str) -> DataFrame:
-        """``term`` and the given columns, ready to be joined to a large table."""
-        return broadcast_if_small(self.terms.select("term", *columns), self.size)
+    def look_up(self, rows: DataFrame, *columns: Column | str, row_width: int = 1) -> DataFrame:
+        """Add the given columns of each row's ``term``; they are null for an unknown term."""
+        facts = self.terms.select("term", "n_posts", *columns)
+        return long_tail_join(rows, facts, "term", "n_posts", self.size, row_width)
 
 
 def term_counts(
@@ -58,12 +59,15 @@ def token_frequencies(posts: DataFrame, tokens: Column, by: Sequence[str] = ())
         listed.select("*", F.posexplode_outer("listed").alias("position", "term"))
         .where("position IS NOT NULL")
         .groupBy(*by, "term")
-        .agg(F.expr("count_if(position < n_tokens) AS occurrences"), F.expr("count_if(position >= n_tokens) AS n_posts"))
+        .agg(
+            F.expr("count_if(position < n_tokens) AS occurrences"),
+            F.expr("count_if(position >= n_tokens) AS n_posts"),
+        )
     )
 
 
 def learn_vocabulary(posts: DataFrame, tokens: Column, min_posts: int = 1) -> Vocabulary:
-    """The tokens held by at least ``min_posts`` posts, indexed from 0 in code point order."""
+    """The tokens held by at least ``min_posts`` posts, with a ``term_index`` from 0 in code point order."""
     frequent = token_frequencies(posts, tokens).where(F.col("n_posts") >= min_posts)
     return Vocabulary(*with_position(frequent, ["term"], "term_index"))
 
@@ -77,7 +81,7 @@ def with_tfidf(counts: DataFrame, vocabulary: Vocabulary, n_training_posts: int,
     idf = F.log((1 + n_training_posts) / (1 + F.col("n_posts"))) + 1
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
-    return counts.join(vocabulary.lookup(idf.alias("idf")), "term", "left").withColumn("weight", raw / length)
+    return vocabulary.look_up(counts, idf.alias("idf")).withColumn("weight", raw / length)
 
 
 def gather_entries(entries: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""What was known about a key at a point in time: trailing sums and medians.
+"""Figures over the recent past of a key, as known at a point in time.
 
-Every operator takes *probes*, ``(*keys, at)``, and *events*, which have values as well; ``at`` is
+A trailing operator takes *probes*, ``(*keys, at)``, and *events*, which have values as well; ``at`` is
 an integer instant. It returns one row per distinct probe, to be joined back on ``(*keys, at)``.
 Rows with a null key or instant take no part.
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.functions.times import period_start
@@ -32,7 +32,7 @@ def trailing_sums(
     sliding frame would be added up anew for every row.
     """
     instants = (
-        _timeline(probes, events, keys)
+        timeline_of(probes, events, keys)
         .groupBy(*keys, "at")
         .agg(
             F.max("asked").alias("asked"),
@@ -40,7 +40,7 @@ def trailing_sums(
             *[F.count(value).alias(f"n_{value}") for value in values],
         )
     )
-    rows, in_time = _bucketed(instants, keys, max(spans.values()))
+    rows, in_time = in_buckets(instants, max(spans.values())), Window.partitionBy(*keys, "bucket").orderBy("at")
 
     def total_until(column: str, offset: int) -> Column:
         return F.zeroifnull(F.sum(column).over(in_time.rangeBetween(Window.unboundedPreceding, offset)))
@@ -55,34 +55,16 @@ def trailing_sums(
     return rows.withColumns(results).where("asked").select(*keys, "at", *results)
 
 
-def trailing_medians(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], value: str, spans: Mapping[str, int]
-) -> DataFrame:
-    """``n_SPAN`` and the exact ``median_SPAN`` of the values in ``(at - length, at]``.
-
-    Equal values of one instant enter the window once, with their frequency.
-    """
-    frequencies = (
-        _timeline(probes, events, keys).groupBy(*keys, "at", "asked", value).agg(F.count(value).alias("times"))
-    )
-    rows, in_time = _bucketed(frequencies, keys, max(spans.values()))
-    results = {}
-    for span, length in spans.items():
-        frame = in_time.rangeBetween(1 - length, 0)
-        results[f"n_{span}"] = F.sum("times").over(frame)
-        results[f"median_{span}"] = F.percentile(value, 0.5, F.col("times")).over(frame)
-    return rows.withColumns(results).where("asked").select(*keys, "at", *results)
-
-
-def _timeline(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def timeline_of(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The usable events and probes in one table, the probes marked as ``asked``."""
     asked = probes.selectExpr(*keys, "at", "true AS asked")
     both = events.selectExpr("*", "false AS asked").unionByName(asked, allowMissingColumns=True)
     return both.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, "at")))
 
 
-def _bucketed(timeline: DataFrame, keys: Sequence[str], reach: int) -> tuple[DataFrame, WindowSpec]:
-    """Assign buckets, copying the rows within ``reach`` of a bucket's end into the next one."""
-    own, reached = (period_start(F.col("at") + ahead, WINDOWS_PER_BUCKET * reach) for ahead in (0, reach))
-    copied = timeline.withColumn("bucket", F.explode(F.sequence(own, reached, F.lit(WINDOWS_PER_BUCKET * reach))))
-    rows = copied.withColumn("asked", F.col("asked") & (F.col("bucket") == own))
-    return rows, Window.partitionBy(*keys, "bucket").orderBy("at")
+def in_buckets(timeline: DataFrame, reach: int) -> DataFrame:
+    """Add ``bucket``. Rows within ``reach`` of a bucket's end are copied into the next, unasked."""
+    length = WINDOWS_PER_BUCKET * reach
+    own, reached = (period_start(F.col("at") + ahead, length) for ahead in (0, reach))
+    copied = timeline.withColumn("bucket", F.explode(F.sequence(own, reached, F.lit(length))))
+    return copied.withColumn("asked", F.col("asked") & (F.col("bucket") == own))

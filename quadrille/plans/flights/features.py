@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.times import DAY, HOUR, MINUTE, instant, period_start
-from quadrille.operators.joins import union_all
+from quadrille.functions.times import HOUR, MINUTE, instant, period_start
+from quadrille.operators.joins import rebalanced, union_all
 from quadrille.operators.latest import with_latest_values
-from quadrille.operators.trailing import trailing_medians, trailing_sums
+from quadrille.operators.medians import trailing_medians
+from quadrille.operators.trailing import trailing_sums
 from quadrille.plans.flights.inputs import COMPLETED, LABEL, read_flights
 from quadrille.plans.flights.network import rank_airports
 from quadrille.runtime import broadcast_if_small, checkpoint, stage
@@ -39,7 +40,6 @@ LEAD_HOURS = 2
 # Minutes from the scheduled departure until each delay is known.
 MINUTES_UNTIL_KNOWN = {"dep_delay": "dep_delay", "arr_delay": "crs_elapsed_time + arr_delay"}
 TIMING = ["utc", "dep_delay", "arr_delay", "crs_elapsed_time"]
-AIRCRAFT_BUCKET = 30 * DAY
 MODEL_TABLE_INPUTS = [
     *HAZARD_FLAGS_2H,
     "od_median_delay_2h",
@@ -134,7 +134,7 @@ def with_hazards(flights: DataFrame, reports: DataFrame, horizons: Sequence[int]
         for hazard, column in HAZARDS.items()
     }
     served_hour = period_start(instant("observed_utc"), HOUR) + (F.col("hours_ahead") + 1) * HOUR
-    hourly = (
+    hourly = rebalanced(
         reports.withColumn("hours_ahead", F.explode(F.lit(list(horizons))))
         .groupBy("airport", served_hour.alias("hour"))
         .agg(*[F.expr(f"{worst} AS {flag}") for flag, worst in flags.items()])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import chain
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.vectors import positive_probability
-from quadrille.models.training import SEED, assembler, cached_for_training, encoding_stages, with_binary_label
-from quadrille.models.trees import decision_tree, tree_rules, weighted_forest
+from quadrille.models.training import SEED, assembler, cached_for_training, fit_encoding, with_binary_label
+from quadrille.models.trees import count_by_leaf, cut_tree, decision_tree, tree_rules, weighted_forest
 from quadrille.operators.joins import union_all
 from quadrille.operators.metrics import binary_confusion, roc_auc
 from quadrille.operators.preparation import class_counts, class_weight, fill_missing, in_years, split_by_year
@@ -69,7 +69,8 @@ def delay_tree_sweep(
 ) -> DataFrame:
     """Count the hits and misses of decision trees of several depths, with and without weather.
 
-    Saves ``tree_rules``, each tree as if-else text, and ``input_null_counts``.
+    Only the deepest tree is grown; the others are its top levels. Saves ``tree_rules``, each tree as
+    if-else text, and ``input_null_counts``.
     """
     records = read_binned_records(spark, data_dir, [*SCHEDULE_INPUTS, LABEL])
     records = with_binary_label(checkpoint(split_by_year(records, "year", last_training_year)))
@@ -77,13 +78,19 @@ def delay_tree_sweep(
     n_train = train.count()
     with cached_for_training(train, "record_id", n_train) as cached:
 
-        def fit_and_test(setting: tuple[str, int]) -> tuple:
-            inputs = TREE_INPUTS[setting[0]]
-            model = Pipeline(stages=[assembler(inputs), decision_tree(setting[1])]).fit(cached)
-            counts = binary_confusion(model.transform(test)).first()
-            return *setting, tree_rules(model.stages[-1], inputs), n_train, *counts
-
-        rows = in_parallel(spark, fit_and_test, product(TREE_INPUTS, depths))
+        def fit_and_test(feature_set: str) -> list[tuple]:
+            vectors = assembler(TREE_INPUTS[feature_set]).transform
+            deepest = decision_tree(max(depths)).fit(vectors(cached))
+            rules = tree_rules(deepest, TREE_INPUTS[feature_set])
+            trained, tested = (count_by_leaf(deepest, vectors(part)) for part in (cached, test))
+            results = []
+            for depth in depths:
+                tree = cut_tree(rules, trained, depth)
+                (tn, fn), (fp, tp) = (tested[tree.predictions == label].sum(axis=0) for label in (0, 1))
+                results.append((feature_set, depth, tree.rules, n_train, tp + fn, fp + tn, tp, fn, fp, tn))
+            return results
+
+        rows = chain.from_iterable(in_parallel(spark, fit_and_test, TREE_INPUTS))
     trees = small_table(spark, rows, f"feature_set string, max_depth int, rules string, {TEST_COUNTS}")
     Outputs(spark, output_dir).save_all(
         {"tree_rules": trees.select("feature_set", "max_depth", "rules"), "input_null_counts": null_counts(records)}
@@ -128,7 +135,7 @@ def delay_model_comparison(
     records = fill_missing(read_records(spark, data_dir, LABEL, *numbers, *strings, where=FULLY_TIMED))
     records = with_binary_label(checkpoint(split_by_year(records, "year", last_training_year)))
     train = records.where("subset = 'train'")
-    encoding = Pipeline(stages=encoding_stages(numbers, strings)).fit(train)
+    encoding = fit_encoding(train, numbers, strings)
     encoded = encoding.transform(records).select("record_id", "subset", "label", "features")
     learners = {
         "random_forest": RandomForestClassifier(numTrees=20, seed=SEED),
@@ -150,6 +157,14 @@ def delay_model_comparison(
     return scores.join(broadcast_if_small(areas, len(learners)), "model")
 
 
+def fit_balanced_forest(train: DataFrame, key: str, inputs: Sequence[str]) -> PipelineModel:
+    """A forest that gives both classes equal weight, fitted on rows that are cheap to read again."""
+    counts = class_counts(train)
+    weighted = with_binary_label(train.withColumn("weight", class_weight(counts)))
+    with cached_for_training(weighted, key, sum(counts.values())) as cached:
+        return Pipeline(stages=[assembler(inputs), weighted_forest()]).fit(cached)
+
+
 def load_or_train_forest(
     spark: SparkSession, data_dir: str, outputs: Outputs, last_training_year: int
 ) -> PipelineModel:
@@ -160,11 +175,7 @@ def load_or_train_forest(
     if not (outputs.resume and outputs.table(FOREST_MODEL).latest()):
         records = read_records(spark, data_dir, "utc2h", LABEL, *NETWORK_INPUTS, where=COMPLETED)
         train = checkpoint(records.where(in_years(records, "utc2h", last=last_training_year)).fillna(0))
-        counts = class_counts(train)
-        weighted = with_binary_label(train.withColumn("weight", class_weight(counts)))
-        with cached_for_training(weighted, "record_id", sum(counts.values())) as cached:
-            model = Pipeline(stages=[assembler(NETWORK_INPUTS), weighted_forest()]).fit(cached)
-        outputs.save_model(FOREST_MODEL, model)
+        outputs.save_model(FOREST_MODEL, fit_balanced_forest(train, "record_id", NETWORK_INPUTS))
     return outputs.load_model(FOREST_MODEL)
 
 
@@ -212,7 +223,8 @@ def flight_duration_regression(
     flights = checkpoint(split_by_year(flights, "year", last_training_year))
     train = flights.where("subset = 'train'").withColumn("label", F.expr("actual_elapsed_time - crs_elapsed_time"))
     regression = LinearRegression(regParam=0.1, predictionCol="expected_overrun")
-    model = Pipeline(stages=[*encoding_stages(["distance", "crs_elapsed_time"], categories), regression]).fit(train)
+    encoding = fit_encoding(train, ["distance", "crs_elapsed_time"], categories)
+    model = Pipeline(stages=[encoding, regression]).fit(train)
     return model.transform(flights.where("subset = 'test'")).selectExpr(
         "flight_id",
         "crs_elapsed_time",

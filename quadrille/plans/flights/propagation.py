@@ -23,7 +23,7 @@ from quadrille.plans.flights.features import (
     with_previous_delays,
 )
 from quadrille.plans.flights.inputs import LAST_TRAINING_YEAR, read_flights
-from quadrille.runtime import broadcast_if_small, checkpoint, in_parallel
+from quadrille.runtime import broadcast_if_small, checkpoint, in_parallel, stage
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import HAZARDS, HORIZONS, SIDES, STATE_YEARS
 from quadrille.sources.tables import read_table
@@ -116,7 +116,7 @@ def delay_probability_network(
     and arriving late given what was known at its cutoff. Missing evidence is summed over rather
     than guessed. The actual outcomes are returned beside them, and play no part in the answer.
     """
-    history = checkpoint(read_flights(spark, data_dir, "year", "tail_num", *SIDES, *TIMING))
+    history = stage(read_flights(spark, data_dir, "year", "tail_num", *SIDES, *TIMING))
     flights = with_airport_delays(with_previous_delays(history, history, ["dep_delay"]), history, [LEAD_HOURS])
     flights = with_hazards(flights, read_table(spark, data_dir, "weather_reports"), [LEAD_HOURS])
     delays = {

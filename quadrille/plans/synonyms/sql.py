@@ -156,6 +156,14 @@ SELECT *, word IN (SELECT word FROM basis) AS in_basis FROM vocabulary
 
 COOCCURRENCE_STRIPES = f"WITH {_CORPUS_WORDS}, {_STRIPES} SELECT * FROM stripes"
 
+COOCCURRENCE_MATRIX = f"""
+WITH {_CORPUS_WORDS}, {_STRIPES},
+places AS (SELECT word, (row_number() OVER (ORDER BY rank) - 1)::INT AS place FROM vocabulary JOIN basis USING (word)),
+filled AS (SELECT term, list(place ORDER BY place) AS places FROM ones JOIN places USING (word) GROUP BY term)
+SELECT rank - 1 AS "row", word AS term, coalesce(places, []) AS "columns"
+FROM vocabulary LEFT JOIN filled ON filled.term = word
+"""
+
 STRIPE_TEXT_ROUNDTRIP = rf"""
 WITH {_CORPUS_WORDS}, {_STRIPES},
 marked AS (

@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quadrille.operators.cooccurrence import inverted_index, with_stripe_size
+from quadrille.operators.cooccurrence import (
+    WordLists,
+    basis_pairs,
+    inverted_index,
+    phrase_contexts,
+    with_stripe_size,
+    word_totals,
+)
 from quadrille.plans.synonyms.inputs import (
     BASIS_SIZE,
     VOCABULARY_SIZE,
@@ -12,10 +20,12 @@ from quadrille.plans.synonyms.inputs import (
     read_ngrams,
     saved_stripes,
     saved_word_lists,
+    word_lists,
 )
+from quadrille.runtime import broadcast_if_small
 from quadrille.sources.outputs import Outputs
-from quadrille.sources.stripe_text import format_stripe_lines, parse_stripe_lines
-from quadrille.sources.tables import read_table
+from quadrille.sources.stripe_text import format_stripe_lines, parse_stripe_lines, parse_word_list
+from quadrille.sources.tables import read_table, read_text
 
 
 def vocabulary_and_basis(
@@ -80,3 +90,35 @@ def stripe_inverted_index(
     """List, for each basis word, the terms that co-occur with it and the sizes of their stripes."""
     stripes, _ = corpus_stripes(spark, data_dir, vocabulary_size, basis_size)
     return inverted_index(stripes)
+
+
+def cooccurrence_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    basis_file: str | None = None,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    basis_size: int = BASIS_SIZE,
+) -> DataFrame:
+    """Give every vocabulary term its row of the one-hot co-occurrence matrix, all-zero rows included.
+
+    Rows are numbered from 0 by frequency, and ``columns`` lists the basis words, numbered likewise,
+    at which the row holds a 1. ``basis_file``, a text file with one list of quoted words, supplies
+    the columns instead, so that the matrices of different corpora can be compared.
+    """
+    ngrams = read_ngrams(spark, data_dir)
+    lists = word_lists(word_totals(ngrams), read_table(spark, data_dir, "stop_words"), vocabulary_size, basis_size)
+    if basis_file:
+        given = parse_word_list(read_text(spark, basis_file))
+        lists = WordLists(lists.vocabulary, given, max(lists.size, given.count()))
+    numbered = lists.basis.select("word", (F.col("rank") - lists.basis.agg(F.min("rank")).scalar()).alias("column"))
+    filled = (
+        basis_pairs(phrase_contexts(ngrams), lists)
+        .join(broadcast_if_small(numbered, lists.size), "word")
+        .where("term <> word")
+        .distinct()
+        .groupBy("term")
+        .agg(F.sort_array(F.collect_list("column")).alias("columns"))
+    )
+    rows = lists.vocabulary.selectExpr("rank - 1 AS row", "word AS term")
+    return rows.join(filled, "term", "left").selectExpr("row", "term", "coalesce(columns, array()) AS columns")

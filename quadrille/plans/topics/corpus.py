@@ -26,11 +26,8 @@ def labelled_corpus(
     The first half of the test messages, by id, becomes the subset ``dev``.
     """
     wanted = messages.where(F.col("newsgroup").isin(*topics) & F.col("subset").isin("train", "test"))
-    posts = checkpoint(
-        spread(wanted)
-        .select("message_id", "subset", F.col("newsgroup").alias("topic"), message_body("message", remove).alias("body"))
-        .distinct()
-    )
+    stripped = spread(wanted).withColumn("body", message_body("message", remove))
+    posts = checkpoint(stripped.selectExpr("message_id", "subset", "newsgroup AS topic", "body").distinct())
     held_out = F.col("subset") == "test"
     in_dev = held_out & among_first(posts.where(held_out), "message_id", Fraction(1, 2))
     return posts.select(

@@ -72,7 +72,7 @@ def bag_of_words(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """
     posts = read_posts(spark, data_dir)
     vocabulary = learn_vocabulary(posts.where(TRAIN), terms("body"))
-    indexed = counted_terms(posts).join(vocabulary.lookup("term_index"), "term", "left")
+    indexed = vocabulary.look_up(counted_terms(posts), "term_index")
     vector = sparse_vector(vocabulary.size, F.col("indices"), F.col("values")).alias("counts")
     Outputs(spark, output_dir).save("count_vectors", gather_entries(indexed, POST, "occurrences").select(*POST, vector))
     return indexed.where("term_index IS NOT NULL").select("post_id", "term", "term_index", "occurrences")

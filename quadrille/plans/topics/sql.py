@@ -172,3 +172,11 @@ NAIVE_BAYES_TOPIC_SWEEP = f"""
 WITH {NAIVE_BAYES_PREDICTIONS}, judged AS (FROM predictions WHERE subset = 'dev'), {_SWEEP_SCORES}
 SELECT * RENAME (parameter AS alpha) FROM sweep
 """
+
+TOPIC_CONFUSION_MATRIX = f"""
+WITH {NAIVE_BAYES_PREDICTIONS}
+SELECT topic, predicted_topic, count(*) AS n_posts,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share_of_topic,
+       count(*) / sum(count(*)) OVER (PARTITION BY predicted_topic) AS share_of_predicted
+FROM predictions WHERE subset = 'dev' AND parameter = 0.1 GROUP BY topic, predicted_topic
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.times import HOUR, as_timestamp, instant, period_start
-from quadrille.operators.joins import union_all
+from quadrille.operators.joins import rebalanced, union_all
 from quadrille.operators.preparation import in_years
 from quadrille.operators.trailing import trailing_sums
 from quadrille.plans.flights.features import LEAD_HOURS
@@ -97,7 +97,7 @@ def _alerts_around(news: DataFrame, timeline: DataFrame, lookback: int) -> DataF
         periods = F.sequence(period - periods_back * lookback, period + lookback, F.lit(lookback))
         touched = news.select("origin", F.explode(periods).alias("period")).distinct()
         rows = timeline.where(f"{kind} IS NOT NULL").withColumn("period", period)
-        return rows.join(touched, ["origin", "period"], "left_semi")
+        return rows.join(rebalanced(touched), ["origin", "period"], "left_semi")
 
     flights = rows_near("flight_id", 0)
     reports = rows_near("report_id", 1).selectExpr("origin", "at", "1 AS report")

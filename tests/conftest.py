@@ -87,17 +87,28 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def scattered(spark):
-    """Treat small rows like large ones: several shuffle partitions, and several batches per task."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "6",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
+def configure(spark):
+    """``configure({name: value})`` changes session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def scattered(configure):
+    """Treat small rows like large ones: several shuffle partitions, and several batches per task."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "6",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )

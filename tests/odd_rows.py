@@ -15,7 +15,7 @@ WORDS = [
     *["the", "The", "of", "kite", "KITE", "lamp", "moss", "reed", "tide", "space", "graphics", "x", "42", "a_b"],
     *["it's", '"said"', "both'\"", "back\\", "\\'", "{a},", "Éclair", "МОСТ", "٤٢", "Ａz", "𐐀𐐀", "🙂", "w" * 300],
 ]
-GAPS = [" ", " ", " ", " ", "  ", " ", " ", "\u0085"]
+GAPS = [" ", " ", " ", " ", "  ", "\u00a0", "\u2003", "\u0085"]
 AIRPORTS = ["HUB", "HUB", "HUB", "AAA", "BBB", "aaa", "AAA ", ""]
 DELAYS = [None, -121.0, -120.0, -5.0, -0.0, 0.0, 0.5, 14.9, 15.0, 15.5, 30.0, 44.0, 44.5, 45.0, 60.0, 1440.0, 1441.0]
 # The night when clocks in the tests' session zone skip an hour, and two turns of the year.
@@ -95,14 +95,15 @@ def _posts(random):
 
 def _message(random, number):
     lines = ["kite lamp", "moss  ", "", " ", "--", "-- ", "- -", "\t---\r", "> quoted", " > kept", "| piped"]
-    lines += ["Someone writes:", "Someone Writes:", "In article 1", "see In article", "Quoted from x", " "]
+    lines += ["Someone writes:", "Someone Writes:", "In article 1", "see In article", "Quoted from x", "\u00a0"]
     text = "\n".join(random.choices(lines, k=random.randrange(8)))
     header = "From: nobody@example.invalid"
+    malformed = [None, header, f"{header}\r\n\r\n{text}", f"\n\n{text}"]
     return {
         "message_id": (number - 20) * 10**15,
         "subset": random.choice(["train", "test", "test", "other"]),
         "newsgroup": random.choice([*TOPICS, *TOPICS, "rec.kites", "SCI.SPACE"]),
-        "message": random.choice([None, header, f"{header}\r\n\r\n{text}", f"\n\n{text}", *[f"{header}\n\n{text}"] * 8]),
+        "message": random.choice(malformed + [f"{header}\n\n{text}"] * 8),
     }
 
 
@@ -111,7 +112,7 @@ def _specimen_lines(random):
         " ".join([str(label), *[f"{random.randrange(6 * label, 6 * label + 9)}:1" for _ in range(5)]])
         for label in random.choices([0, 1], k=50)
     ]
-    lines += ["1", " 0\t125:0  3:1.0 3:1 ", "1 0007:", "0 5:a:b", "1 4:1", *[lines[0]] * 25]
+    lines += ["1", " 0\t125:0  3:1.0 3:1 ", "1 0007:", "0 5:a:b", "1\u00a04:1", *[lines[0]] * 25]
     lines += ["", " ", "? 1:1", "01 1:1", "2 1:1", "1 126:1", "1 x:1", "1 -1:1", "1 3", "1 :1", "1 ٤:1"]
     lines += [f"1 {'9' * 30}:1"]
     ids = random.sample(range(-(10**17), 10**17), len(lines))
@@ -120,7 +121,8 @@ def _specimen_lines(random):
 
 def _name_lines():
     lines = [f"{index}\ttrait={index}\tq" for index in range(10)]
-    lines += ["3 a=first q", "11\ttoo few", "12\ttwo", "13\tfar too many", "x\tname\tq", "0125\tlast\tq", "200\tz\tq", ""]
+    lines += ["3 a=first q", "11\ttoo few", "12\ttwo", "13\tfar too many"]
+    lines += ["x\tname\tq", "0125\tlast\tq", "200\tz\tq", ""]
     return [{"line": line} for line in lines]
 
 

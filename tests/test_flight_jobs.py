@@ -1,7 +1,7 @@
 """The flight reports, features and training tables: against SQL or a brute-force version."""
 
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise, product
 
 import pytest
@@ -83,7 +83,8 @@ def test_least_delay_paths_agree_with_floyd_warshall(request, runs):
 @pytest.mark.parametrize("runs", ["on_sample", "on_odd_rows"])
 def test_estimated_quantiles_are_observed_values_of_the_right_rank(request, runs):
     run = request.getfixturevalue(runs)(reports.approx_delay_quantiles)
-    delays = dict(run_sql("SELECT origin, list(dep_delay) FROM flights WHERE dep_delay NOTNULL GROUP BY 1", run.data_dir))
+    by_origin = "SELECT origin, list(dep_delay) FROM flights WHERE dep_delay NOTNULL GROUP BY 1"
+    delays = dict(run_sql(by_origin, run.data_dir))
     assert len(run.table) == len(delays)
     for origin, n, *estimates in run.pandas().values:
         assert n == len(delays[origin])
@@ -95,9 +96,8 @@ def test_estimated_quantiles_are_observed_values_of_the_right_rank(request, runs
 
 def test_delay_states_tell_a_disrupted_hour_from_a_calm_one(spark, deliver):
     # Departures are 40 minutes late from 10:00 to 13:59, and punctual in the other hours.
-    midnight = datetime(2016, 5, 1)
     flights = [
-        {"flight_id": hour, "origin": "HUB", "utc": midnight + timedelta(hours=hour), "dep_delay": 40 * (10 <= hour < 14)}
+        {"flight_id": hour, "origin": "HUB", "utc": datetime(2016, 5, 1, hour), "dep_delay": 40 * (10 <= hour < 14)}
         for hour in range(24)
     ]
     data_dir = deliver(flights=[*flights, flights[12], {"flight_id": 99, "origin": "HUB"}])

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quadrille.plans.flights import predictors, stacks
+from quadrille.plans.flights import alerts, predictors, stacks
 from quadrille.sources.outputs import Outputs
 from tests.support import pairwise_auc, rows_of, run_sql
 
@@ -14,6 +14,7 @@ STACKS = {
     stacks.delay_stack_network: ("utc2h", 0.67, 0.65),
 }
 SINGLE_MODELS = [
+    alerts.delay_alert_tradeoff,
     predictors.delay_tree_sweep,
     predictors.delay_model_comparison,
     predictors.delay_forest_scores,
@@ -46,7 +47,8 @@ def test_stack_predicts_the_test_year(on_sample, sample_dir, job):
     (time, least_recall, least_auc), run = STACKS[job], on_sample(job)
     rows = run.pandas().sort_values("record_id")
     votes = [name for name in rows if name.endswith("_pred")]
-    assert rows[["record_id", "label"]].values.tolist() == labels_where(f"{COMPLETED} AND year({time}) = 2018", sample_dir)
+    expected = labels_where(f"{COMPLETED} AND year({time}) = 2018", sample_dir)
+    assert rows[["record_id", "label"]].values.tolist() == expected
     assert (rows.prediction == (rows.probability > 0.5)).all()
     assert (rows.groupby(votes).probability.nunique() == 1).all()
     assert pairwise_auc(rows.label, rows.probability) >= least_auc
@@ -102,6 +104,16 @@ def test_saved_forest_scores_later_flights_whatever_their_outcome(spark, on_samp
     assert len(scored) == 3 and len({probability for _, _, probability, _ in scored}) == 1
 
 
+def test_higher_alert_thresholds_trade_recall_for_precision(on_sample, sample_dir):
+    run = on_sample(alerts.delay_alert_tradeoff)
+    rows = run.pandas().set_index("threshold").sort_index()
+    tested = f"SELECT count(DISTINCT flight_id) FROM flights WHERE {COMPLETED} AND year(utc - INTERVAL 2 HOUR) = 2018"
+    [(n_tested,)] = run_sql(tested, sample_dir)
+    assert set(rows.tp + rows.fn + rows.fp + rows.tn) == {n_tested} and rows.recall.is_monotonic_decreasing
+    assert rows.precision[0.5] > 1.5 * rows.positives[0.5] / n_tested
+    assert run.saved("input_importance").importance.sum() == pytest.approx(1)
+
+
 def test_duration_model_beats_the_schedule(on_sample, sample_dir):
     rows = on_sample(predictors.flight_duration_regression).pandas()
     usable = f"{COMPLETED} AND actual_elapsed_time > 0 AND crs_elapsed_time > 0 AND year = 2018"

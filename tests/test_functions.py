@@ -24,7 +24,7 @@ def evaluate(spark):
 
 
 def test_words_split_on_any_white_space_and_keep_punctuation(evaluate):
-    assert evaluate(text.split_words("x"), [" It's A  МОСТ,", "", None]) == [["it's", "a", "мост,"], [], []]
+    assert evaluate(text.split_words("x"), [" It's\u00a0A\u2003 МОСТ,", "", None]) == [["it's", "a", "мост,"], [], []]
 
 
 def test_terms_are_runs_of_two_or_more_word_characters(evaluate):

@@ -9,7 +9,7 @@ from quadrille.models.belief_network import fit_belief_network
 from quadrille.models.descent import run_together, search
 from quadrille.models.stacking import fit_stack
 from quadrille.models.training import assembler, with_binary_label
-from quadrille.models.trees import decision_tree
+from quadrille.models.trees import count_by_leaf, cut_tree, decision_tree, tree_rules
 from quadrille.operators.terms import learn_vocabulary
 from quadrille.plans.topics.inputs import counted_terms, topic_sizes
 from quadrille.runtime import small_table
@@ -31,7 +31,7 @@ def matrix_of_posts(spark):
 
 def weights_and_slopes(classifiers, strength):
     """A single classifier's term weights, and the gradient of ``C`` times its loss; one column per topic."""
-    weights = np.array([row for _, row in sorted(rows_of(classifiers.terms))])
+    weights = np.array([row for _, row in sorted(rows_of(classifiers.vocabulary.terms.select("term", "weights")))])
     errors = 1 / (1 + np.exp(-COUNTS @ weights - classifiers.intercepts)) - (TOPICS[:, None] == classifiers.topics)
     assert np.allclose(errors.sum(axis=0), 0, atol=0.02)
     return weights, strength * COUNTS.T @ errors
@@ -46,10 +46,11 @@ def test_partial_sums_add_up_through_a_tree(spark, monkeypatch):
 
 def test_searches_find_the_known_minima_of_penalized_squares():
     target, penalty = np.array([3.0, -0.5, -2.0, 0.5]), np.array([1.0, 1.0, 1.0, 0.0])
-    ridge, lasso = run_together(
-        [search(np.ones(4), penalty, l1, 1e-14) for l1 in (False, True)],
-        lambda points: [((point - target) @ (point - target) / 2, point - target, np.ones(4)) for point in points.values()],
-    )
+
+    def measure(points):
+        return [(((point - target) ** 2).sum() / 2, point - target, np.ones(4)) for point in points.values()]
+
+    ridge, lasso = run_together([search(np.ones(4), penalty, l1, 1e-14) for l1 in (False, True)], measure)
     assert list(ridge) == pytest.approx([1.5, -0.25, -1, 0.5])
     assert list(lasso) == pytest.approx([2, 0, -1, 0.5]) and lasso[1] == 0
 
@@ -109,6 +110,17 @@ def test_belief_network_sums_over_missing_evidence(spark):
     assert_same_rows(rows_of(beliefs), [(1, 3 / 4), (0, 2 / 8), (None, 0.3 * 3 / 4 + 0.7 * 2 / 8)])
 
 
+def test_cutting_a_deep_tree_gives_the_shallow_tree(spark):
+    rows = spark.range(400, numPartitions=1).selectExpr("id % 20 AS x", "id DIV 20 AS y", "pmod(hash(id), 30) AS noise")
+    train = with_binary_label(assembler(["x", "y"]).transform(rows.selectExpr("*", "int(x + y + noise > 33) AS label")))
+    deep, shallow = decision_tree(5).fit(train), decision_tree(3).fit(train)
+    cut = cut_tree(tree_rules(deep, ["x", "y"]), count_by_leaf(deep, train), 3)
+    leaves = deep.transform(train, {deep.leafCol: "leaf"}).select("features", "leaf")
+    expected = rows_of(shallow.transform(leaves).select("leaf", "prediction").distinct())
+    assert sorted(expected) == list(enumerate(cut.predictions)) and len(cut.predictions) > 8
+    assert cut.rules.count("Predict") <= 8
+
+
 def test_out_of_fold_stacking_distrusts_a_model_that_memorizes(spark):
     noise = spark.range(60, numPartitions=1).selectExpr("id", "pmod(hash(id), 2) AS label")
     train = with_binary_label(assembler(["id"]).transform(noise))

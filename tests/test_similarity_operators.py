@@ -84,7 +84,7 @@ def test_nearest_neighbors_are_exact_across_blocks(spark, monkeypatch, n_train,
         monkeypatch.setattr(neighbors, name, size)
     random = Random(6)
     shapes = [Counter(random.choices(range(12), k=random.choice([0, 2, 5, 9, 30, 200]))) for _ in range(100)]
-    train, queries = ([random.choice([shapes[0], *random.choices(shapes, k=2)]) for _ in range(n)] for n in (n_train, 40))
+    train, queries = (random.choices(shapes + shapes[:1] * 50, k=n) for n in (n_train, 40))
 
     def table(posts):
         rows = [(number, list(post), list(post.values())) for number, post in enumerate(posts)]

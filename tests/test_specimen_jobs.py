@@ -32,16 +32,17 @@ def dense(data_dir):
     train = np.array(subsets) == "train"
     centered = matrix - matrix[train].mean(axis=0)
     _, singular_values, axes = np.linalg.svd(centered[train], full_matrices=False)
-    signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]]
+    points = centered @ np.transpose([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]])
     variances = singular_values**2 / (train.sum() - 1)
-    return SimpleNamespace(train=train, labels=np.array(labels), points=centered @ np.transpose(signed), variances=variances)
+    return SimpleNamespace(train=train, labels=np.array(labels), points=points, variances=variances)
 
 
 def log_densities(points, components):
     """The log density of a mixture that is given as rows of ``mixture_density_fits``."""
     parts = []
     for part in components.itertuples():
-        spread, offsets = np.array([[part.var_x, part.cov_xy], [part.cov_xy, part.var_y]]), points - [part.mean_x, part.mean_y]
+        spread = np.array([[part.var_x, part.cov_xy], [part.cov_xy, part.var_y]])
+        offsets = points - [part.mean_x, part.mean_y]
         distances = (offsets @ np.linalg.inv(spread) * offsets).sum(axis=1)
         parts.append(np.log(part.weight / (2 * np.pi * np.linalg.det(spread) ** 0.5)) - distances / 2)
     return np.logaddexp.reduce(parts)

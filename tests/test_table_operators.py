@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrille import runtime
-from quadrille.operators import graph
-from quadrille.operators.joins import salted_join
+from quadrille.operators import graph, joins
+from quadrille.operators.joins import long_tail_join, rebalanced, salted_join
 from quadrille.operators.latest import with_latest_values
+from quadrille.operators.medians import trailing_medians
 from quadrille.operators.metrics import roc_auc, weighted_f1
 from quadrille.operators.profiling import histogram
 from quadrille.operators.ranking import among_first, with_position
 from quadrille.operators.sketches import heavy_words
-from quadrille.operators.trailing import trailing_medians, trailing_sums
+from quadrille.operators.trailing import trailing_sums
 from quadrille.runtime import small_table
 from tests.support import assert_same_rows, pairwise_auc, rows_of
 
@@ -33,7 +34,7 @@ def timeline():
         scattered = random.choice(["hot", "hot", "cold", "icy", None]), random.choice([None, *range(-90, 90)])
         return *(scattered if number % 3 else ("hot", 5)), number
 
-    events = [(*place(n), random.choice([None, n % 7, 0.5]), random.choice([None] * 9 + [n])) for n in range(300)]
+    events = [(*place(n), random.choice([None, n % 7.0, 0.5]), random.choice([None] * 9 + [n])) for n in range(300)]
     return [place(number) for number in range(200)], events
 
 
@@ -52,10 +53,28 @@ def test_first_share_is_exact_however_the_keys_are_spaced(spark, keys):
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     left, right = (spark.range(60).selectExpr("IF(id < 40, 0, id) AS key", f"id AS {name}") for name in "ab")
     joined = rows_of(salted_join(left, right, "key", "b", rows_per_slot=4).select("a", "b", F.spark_partition_id()))
-    assert sorted(row[:2] for row in joined) == [(a, b) for a in range(60) for b in range(60) if a == b or max(a, b) < 40]
+    expected = [(a, b) for a in range(60) for b in range(60) if a == b or max(a, b) < 40]
+    assert sorted(row[:2] for row in joined) == expected
     assert max(Counter(row[2] for row in joined).values()) < 0.6 * len(joined)
 
 
+def test_long_tail_join_treats_common_rare_unknown_and_null_keys_alike(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    facts = [("hot", 90, 1), ("rare", 1, 2), ("unasked", 1, 3)]
+    table = small_table(spark, facts, "key string, frequency int, fact int")
+    expected = [("hot", 1)] * 5 + [("rare", 2), ("unknown", None), (None, None)]
+    rows = small_table(spark, [row[:1] for row in expected], "key string")
+    assert_same_rows(rows_of(long_tail_join(rows, table, "key", "frequency", len(facts))), expected)
+
+
+def test_hot_key_is_split_when_joined_to_a_rebalanced_aggregate(spark, configure):
+    tiny_partitions = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    configure({f"spark.sql.adaptive.{name}": "1kb" for name in tiny_partitions})
+    rows = spark.range(9_000, numPartitions=6).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id")
+    joined = rows.join(rebalanced(rows.groupBy("key").count()), "key", "left").select("*", F.spark_partition_id())
+    assert max(Counter(row[-1] for row in rows_of(joined)).values()) < 3_000
+
+
 def test_latest_values_carry_across_slices_and_batches(spark, timeline):
     probes, events = timeline
 
@@ -72,11 +91,7 @@ def test_latest_values_carry_across_slices_and_batches(spark, timeline):
         ["a", "b"],
         3,
     )
-    assert_same_rows(rows_of(found), [(*probe, *map(_real, latest(*probe[:2], 2)), *latest(*probe[:2], 3)) for probe in probes])
-
-
-def _real(value):
-    return value if value is None else float(value)
+    assert_same_rows(rows_of(found), [(*probe, *latest(*probe[:2], 2), *latest(*probe[:2], 3)) for probe in probes])
 
 
 def test_trailing_figures_cross_bucket_borders(spark, timeline):
@@ -100,7 +115,8 @@ def large_graph_plans(monkeypatch):
 
 
 def test_pagerank_with_dead_ends_and_loops_solves_its_equation(spark, large_graph_plans):
-    edges = small_table(spark, [("a", "a", 1), ("a", "b", 3), ("b", "c", 1)], "source string, target string, weight int")
+    links = [("a", "a", 1), ("a", "b", 3), ("b", "c", 1)]
+    edges = small_table(spark, links, "source string, target string, weight int")
     moves = np.array([[1 / 4, 3 / 4, 0], [0, 0, 1], [1 / 3, 1 / 3, 1 / 3]])
     expected = np.linalg.solve(np.eye(3) - 0.3 * moves.T, np.full(3, 0.7 / 3))
     assert dict(rows_of(graph.pagerank(edges, damping=0.3))) == pytest.approx(dict(zip("abc", expected)))
