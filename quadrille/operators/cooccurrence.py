@@ -46,12 +46,12 @@ def choose_vocabulary(totals: DataFrame, stop_words: DataFrame, size: int) -> Da
     return top_ranked(without_words(totals, stop_words), [F.desc("total"), "word"], size)
 
 
-def in_basis(vocabulary: DataFrame, basis_size: int) -> Column:
-    """Whether a vocabulary row is among the last ``basis_size``.
+def choose_basis(vocabulary: DataFrame, size: int) -> DataFrame:
+    """The last ``size`` rows of the vocabulary, in rank order.
 
     These words are frequent enough to be seen often, yet rare enough to say something.
     """
-    return F.col("rank") > vocabulary.agg(F.max("rank")).scalar() - basis_size
+    return vocabulary.orderBy(F.desc("rank")).limit(size).orderBy("rank")
 
 
 def _each(rows: DataFrame, array: Column | str, name: str) -> DataFrame:

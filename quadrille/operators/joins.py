@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.runtime import MAX_BROADCAST_ROWS
@@ -52,28 +52,6 @@ def long_tail_join(
     return looked_up.where(settled).unionByName(rest).drop(frequency)
 
 
-def slotted_join(
-    copied: DataFrame,
-    divided: DataFrame,
-    keys: Sequence[str],
-    divide_by: str,
-    slots: Column,
-    tasks: int | None = None,
-) -> DataFrame:
-    """Inner join in which every key is split into ``slots`` parts that can run in different tasks.
-
-    A row of ``divided`` goes to the slot its ``divide_by`` column hashes to, and a row of
-    ``copied`` to all slots of its key. ``tasks`` fixes the parallelism, for joins whose output is
-    far larger than the inputs by which Spark would size them.
-    """
-    on = [*keys, "_slot"]
-    copied = copied.withColumn("_slot", F.explode(F.sequence(F.lit(0), slots.cast("long") - 1)))
-    divided = divided.withColumn("_slot", F.pmod(F.xxhash64(divide_by), slots))
-    if tasks:
-        copied, divided = copied.repartition(tasks, *on), divided.repartition(tasks, *on)
-    return copied.join(divided, on).drop("_slot")
-
-
 def salted_join(
     copied: DataFrame,
     divided: DataFrame,
@@ -82,10 +60,12 @@ def salted_join(
     tasks: int | None = None,
     rows_per_slot: int = ROWS_PER_SLOT,
 ) -> DataFrame:
-    """A :func:`slotted_join` that gives each key as many slots as its rows in ``divided`` need.
+    """Inner join that splits each key into as many slots as its rows in ``divided`` need.
 
-    Adaptive execution cannot do this: it judges skew by input size, and a key with a modest
-    number of rows on both sides can still produce most of the output.
+    A row of ``divided`` goes to the slot its ``divide_by`` column hashes to, and a row of ``copied``
+    to all slots of its key. Adaptive execution cannot do this: it judges skew by input size, and a
+    key with a modest number of rows on both sides can still produce most of the output. For the
+    same reason, ``tasks`` can fix the parallelism.
     """
     crowded = rebalanced(
         divided.groupBy(key)
@@ -93,4 +73,8 @@ def salted_join(
         .where("_slots > 1")
     )
     copied, divided = (side.join(crowded, key, "left").fillna({"_slots": 1}) for side in (copied, divided))
-    return slotted_join(copied, divided, [key, "_slots"], divide_by, F.col("_slots"), tasks).drop("_slots")
+    copied = copied.withColumn("_slot", F.expr("explode(sequence(0, _slots - 1))"))
+    divided = divided.withColumn("_slot", F.pmod(F.xxhash64(divide_by), "_slots"))
+    if tasks:
+        copied, divided = copied.repartition(tasks, key, "_slot"), divided.repartition(tasks, key, "_slot")
+    return copied.drop("_slots").join(divided.drop("_slots"), [key, "_slot"]).drop("_slot")

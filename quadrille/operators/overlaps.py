@@ -3,48 +3,47 @@
 On a small corpus stripes are sparse, and joining them on their words touches only the pairs that
 are wanted. As the corpus grows the stripes fill up, and that join would produce every pair once
 per common word: up to 50 billion rows for 10,000 terms and 1,000 basis words. So the workload is
-measured first, and full stripes are compared as bitmaps, once per pair and without shuffling pairs.
+measured first, and full stripes are multiplied in tiles, which shuffles no pair that is not wanted.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.operators.joins import ROWS_PER_SLOT, salted_join, slotted_join, suffixed
-from quadrille.operators.ranking import with_position
-from quadrille.runtime import broadcast_if_small, checkpoint, task_count
+from quadrille.functions.similarity import COMPARED_DIGITS, comparable, set_scores
+from quadrille.operators.joins import ROWS_PER_SLOT, salted_join, suffixed
+from quadrille.operators.ranking import top_per_group
+from quadrille.operators.tiles import ROWS_PER_BLOCK, Chooser, Tiling, smallest_per_row
+from quadrille.runtime import checkpoint, ship_with_tasks, task_count
 
-BITS = 64
-# Beyond this many 64-bit words the comparison no longer fits one compiled method.
-MAX_BITMAP_WORDS = 256
-# About this many bitmap words can be compared in the time it takes to shuffle and count one pair.
-WORDS_PER_SHUFFLED_PAIR = 64
+ship_with_tasks(__name__)
+
+# About this many products fit in the time it takes to shuffle and count one pair, and this many
+# shuffled pairs in the time it takes to set tiles up.
+PRODUCTS_PER_SHUFFLED_PAIR = 64
+SHUFFLED_PAIRS_PER_TILING = 1_000_000
 
 
 class Workload(NamedTuple):
     """The size of a comparison. A word's list is the stripes that hold it."""
 
     n_stripes: int
-    n_lists: int
     n_postings: int
     longest_list: int
     emitted_pairs: int
 
-    @property
-    def bitmap_words(self) -> int:
-        """The length of a stripe as a bitmap."""
-        return math.ceil(self.n_lists / BITS)
-
     @property
     def is_dense(self) -> bool:
-        """Whether comparing bitmaps is cheaper than joining on words."""
-        compared_words = math.comb(self.n_stripes, 2) * self.bitmap_words
-        cheaper = compared_words < self.emitted_pairs * WORDS_PER_SHUFFLED_PAIR
-        return cheaper and self.bitmap_words <= MAX_BITMAP_WORDS
+        """Whether multiplying in tiles is cheaper than joining on words."""
+        return self.emitted_pairs > self.n_stripes**2 / PRODUCTS_PER_SHUFFLED_PAIR + SHUFFLED_PAIRS_PER_TILING
 
 
 def measure_workload(stripes: DataFrame) -> Workload:
@@ -54,9 +53,7 @@ def measure_workload(stripes: DataFrame) -> Workload:
         .groupBy("word")
         .agg(F.count("*").alias("length"), F.expr("count_if(position = 0) AS stripes_begun"))
     )
-    totals = lists.selectExpr(
-        "sum(stripes_begun)", "count(*)", "sum(length)", "max(length)", "sum(length * (length - 1) DIV 2)"
-    )
+    totals = lists.selectExpr("sum(stripes_begun)", "sum(length)", "max(length)", "sum(length * (length - 1) DIV 2)")
     return Workload(*(total or 0 for total in totals.first()))
 
 
@@ -67,49 +64,59 @@ def stripe_overlaps(stripes: DataFrame) -> DataFrame:
     than ``stripe`` come out twice, with the suffixes ``_a`` and ``_b``.
     """
     workload = measure_workload(stripes)
-    compare = overlaps_by_bitmap if workload.is_dense else overlaps_by_index
-    return compare(stripes, workload)
+    if workload.is_dense:
+        return _by_tiles(stripes, workload, _later_partners)
+    return _by_index(stripes, workload, "term_a < term_b")
+
 
+def closest_stripes(stripes: DataFrame, n: int) -> DataFrame:
+    """Like :func:`stripe_overlaps`, but each ``term_a`` with its ``n`` best partners by cosine.
 
-def overlaps_by_index(stripes: DataFrame, workload: Workload) -> DataFrame:
-    """:func:`stripe_overlaps` by a self-join of the inverted index, with long lists salted."""
+    The rows have ``rank`` and the four scores as well. Ties go to the earlier partner.
+    """
+    sized, workload = stripes.withColumn("size", F.size("stripe").cast("long")), measure_workload(stripes)
+    if workload.is_dense:
+        pairs = _by_tiles(sized, workload, partial(_best_partners, n))
+    else:
+        pairs = _by_index(sized, workload, "term_a <> term_b")
+    return top_per_group(pairs.withColumns(set_scores()), ["term_a"], [comparable("cosine").desc(), "term_b"], n)
+
+
+def _by_index(stripes: DataFrame, workload: Workload, wanted: str) -> DataFrame:
+    """Count common words by a self-join of the inverted index, with long lists salted."""
     postings = stripes.withColumn("word", F.explode("stripe")).drop("stripe")
     left, right = (suffixed(postings, side, keep=["word"]) for side in ("_a", "_b"))
     tasks = task_count(stripes.sparkSession, workload.emitted_pairs, 1e5, 5e6)
     if workload.longest_list > ROWS_PER_SLOT:
         matches = salted_join(left, right, "word", "term_b", tasks)
     else:
-        matches = slotted_join(left, right, ["word"], "term_b", F.lit(1), tasks)
-    pairs = matches.where("term_a < term_b").drop("word")
+        matches = left.repartition(tasks, "word").join(right.repartition(tasks, "word"), "word")
+    pairs = matches.where(wanted).drop("word")
     return pairs.groupBy(pairs.columns).agg(F.count("*").alias("shared"))
 
 
-def overlaps_by_bitmap(stripes: DataFrame, workload: Workload) -> DataFrame:
-    """:func:`stripe_overlaps` by counting the common bits of bitmaps, one block of terms per task."""
-    postings = stripes.withColumn("word", F.explode("stripe")).drop("stripe")
-    numbered, n_words = with_position(postings.select("word").distinct(), ["word"], "bit")
-    carried = [name for name in stripes.columns if name != "stripe"]
-    bitmaps = checkpoint(
-        postings.join(broadcast_if_small(numbered, n_words), "word")
-        .groupBy(*carried, F.expr(f"bit DIV {BITS} AS part"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, CAST(bit % {BITS} AS INT))) AS bits"))
-        .groupBy(*carried)
-        .agg(F.expr("map_from_entries(collect_list((part, bits))) AS parts"))
-        .selectExpr(
-            *carried,
-            f"transform(sequence(0L, {workload.bitmap_words - 1}), p -> coalesce(parts[p], 0L)) AS bitmap",
-        )
-    )
-    tasks = task_count(stripes.sparkSession, workload.n_stripes**2 * workload.bitmap_words, 2e7, 2e8)
-    blocks = F.lit(4 * tasks)
-    pairs = slotted_join(suffixed(bitmaps, "_a"), suffixed(bitmaps, "_b"), [], "term_b", blocks, tasks)
-    common_bits = [f"bit_count(bitmap_a[{part}] & bitmap_b[{part}])" for part in range(workload.bitmap_words)]
-    return (
-        pairs.where("term_a < term_b")
-        .withColumn("shared", F.expr(" + ".join(common_bits)).cast("long"))
-        .where("shared > 0")
-        .drop("bitmap_a", "bitmap_b")
-    )
+def _by_tiles(stripes: DataFrame, workload: Workload, choose: Chooser) -> DataFrame:
+    """Count common words as the products of 0/1 rows, indexed by the words' 64-bit hashes."""
+    rows = stripes.withColumn("indices", F.expr("transform(stripe, word -> xxhash64(word))")).drop("stripe")
+    n_blocks = math.ceil(workload.n_stripes / ROWS_PER_BLOCK)
+    visits = suffixed(rows, "_a", ["indices"]).withColumn("block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+    blocks = suffixed(rows, "_b", ["indices"]).withColumn("block", F.expr(f"pmod(xxhash64(term_b), {n_blocks})"))
+    return Tiling(workload.n_stripes, n_blocks, "term_a", "term_b").match(visits, blocks, choose, "shared")
+
+
+def _later_partners(shared: np.ndarray, asking: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
+    first_later = np.searchsorted(np.asarray(block["term_b"]), np.asarray(asking["term_a"]), "right")
+    wanted = (shared > 0) & (np.arange(len(block)) >= first_later[:, None])
+    return *wanted.nonzero(), shared[wanted]
+
+
+def _best_partners(n: int, shared: np.ndarray, asking: pa.Table, block: pa.Table) -> tuple[np.ndarray, ...]:
+    own = np.asarray(pc.index_in(asking["term_a"], block["term_b"]).fill_null(-1))
+    shared[own >= 0, own[own >= 0]] = 0
+    cosines = shared / np.sqrt(np.outer(asking["size_a"], block["size_b"]))
+    _, partners = smallest_per_row(-np.rint(cosines * 10**COMPARED_DIGITS).astype(np.int64), n)
+    counts = np.take_along_axis(shared, partners, axis=1)
+    return counts.nonzero()[0], partners[counts > 0], counts[counts > 0]
 
 
 def estimated_cosines(stripes: DataFrame, threshold: float, sketch_size: int, seed: int = 0) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.operators.cooccurrence import (
     WordLists,
     build_stripes,
+    choose_basis,
     choose_vocabulary,
-    in_basis,
     phrase_contexts,
     word_totals,
 )
@@ -29,7 +29,7 @@ def read_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_lists(totals: DataFrame, stop_words: DataFrame, vocabulary_size: int, basis_size: int) -> WordLists:
     """Vocabulary and basis, for use within one job."""
     vocabulary = checkpoint(choose_vocabulary(totals, stop_words, vocabulary_size))
-    return WordLists(vocabulary, vocabulary.where(in_basis(vocabulary, basis_size)), vocabulary_size)
+    return WordLists(vocabulary, choose_basis(vocabulary, basis_size), vocabulary_size)
 
 
 def saved_word_lists(
@@ -39,7 +39,7 @@ def saved_word_lists(
     vocabulary = outputs.step(
         "vocabulary", lambda: choose_vocabulary(word_totals(ngrams), stop_words, vocabulary_size)
     )
-    basis = outputs.step("basis", lambda: vocabulary.where(in_basis(vocabulary, basis_size)), after="vocabulary")
+    basis = outputs.step("basis", lambda: choose_basis(vocabulary, basis_size), after="vocabulary")
     # Lists picked up from an earlier run may have been made with another size.
     return WordLists(vocabulary, basis, vocabulary.count() if outputs.resume else vocabulary_size)
 

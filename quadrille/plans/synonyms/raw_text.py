@@ -15,10 +15,10 @@ from quadrille.operators.cooccurrence import (
     with_stripe_size,
     without_words,
 )
+from quadrille.operators.overlaps import closest_stripes
 from quadrille.operators.ranking import top_ranked
 from quadrille.operators.terms import token_frequencies
 from quadrille.plans.synonyms.inputs import BASIS_SIZE, VOCABULARY_SIZE, word_lists
-from quadrille.plans.synonyms.similarity import score_stripes
 from quadrille.runtime import checkpoint, spread
 from quadrille.sources.tables import read_table
 
@@ -63,5 +63,6 @@ def synonyms_from_raw_text(
     totals = bodies.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("total"))
     lists = word_lists(totals, read_table(spark, data_dir, "stop_words"), vocabulary_size, basis_size)
     stripes = checkpoint(build_stripes(window_contexts(bodies, words, reach), lists))
-    scores = score_stripes(stripes).select("term_a", "term_b", *SCORES)
+    # A pair among the best n overall is among the best n of its first term.
+    scores = closest_stripes(stripes, n_pairs).where("term_a < term_b").select("term_a", "term_b", *SCORES)
     return top_ranked(scores, [comparable("cosine").desc(), "term_a", "term_b"], n_pairs)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.similarity import SCORES, comparable, set_scores
 from quadrille.operators.cooccurrence import build_stripes, inverted_index, phrase_contexts, word_totals
-from quadrille.operators.overlaps import estimated_cosines, measure_workload, stripe_overlaps
-from quadrille.operators.ranking import both_ends, top_per_group
+from quadrille.operators.overlaps import closest_stripes, estimated_cosines, measure_workload, stripe_overlaps
+from quadrille.operators.ranking import both_ends
 from quadrille.plans.synonyms.inputs import (
     BASIS_SIZE,
     VOCABULARY_SIZE,
@@ -92,12 +92,10 @@ def nearest_terms(
     basis_size: int = BASIS_SIZE,
 ) -> DataFrame:
     """Give every vocabulary term its best synonym candidates by cosine."""
-    scores = score_stripes(load_stripes(spark, data_dir, stripes_path, vocabulary_size, basis_size))
-    directed = scores.selectExpr(
-        "stack(2, term_a, term_b, term_b, term_a) AS (term, candidate)", "shared_words", "cosine"
+    stripes = load_stripes(spark, data_dir, stripes_path, vocabulary_size, basis_size)
+    return closest_stripes(stripes, n_candidates).selectExpr(
+        "term_a AS term", "rank", "term_b AS candidate", "shared AS shared_words", "cosine"
     )
-    best = top_per_group(directed, ["term"], [comparable("cosine").desc(), "candidate"], n_candidates)
-    return best.select("term", "rank", "candidate", "shared_words", "cosine")
 
 
 def approx_term_similarity(

@@ -13,6 +13,7 @@ from quadrille.operators.cooccurrence import (
     with_stripe_size,
     word_totals,
 )
+from quadrille.operators.ranking import top_ranked
 from quadrille.plans.synonyms.inputs import (
     BASIS_SIZE,
     VOCABULARY_SIZE,
@@ -111,7 +112,8 @@ def cooccurrence_matrix(
     if basis_file:
         given = parse_word_list(read_text(spark, basis_file))
         lists = WordLists(lists.vocabulary, given, max(lists.size, given.count()))
-    numbered = lists.basis.select("word", (F.col("rank") - lists.basis.agg(F.min("rank")).scalar()).alias("column"))
+    in_order = top_ranked(lists.basis.selectExpr("word", "rank AS place"), ["place"], lists.size)
+    numbered = in_order.selectExpr("word", "rank - 1 AS column")
     filled = (
         basis_pairs(phrase_contexts(ngrams), lists)
         .join(broadcast_if_small(numbered, lists.size), "word")

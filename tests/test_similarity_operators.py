@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from quadrille.operators import neighbors, overlaps
+from quadrille.operators import neighbors, overlaps, tiles
 from quadrille.operators.set_search import MinCosine, MinJaccard, most_similar_pairs, similar_pairs
 from quadrille.runtime import small_table
 from tests.support import rows_of
@@ -14,6 +14,12 @@ from tests.support import rows_of
 pytestmark = pytest.mark.usefixtures("scattered")
 
 
+@pytest.fixture
+def small_tiles(monkeypatch):
+    for name, size in {"MOST_ROWS_PER_GROUP": 25, "DENSE_INDICES": 3, "ROWS_PER_PRODUCT": 4}.items():
+        monkeypatch.setattr(tiles, name, size)
+
+
 def random_sets(seed, n_sets, n_words, largest):
     """Sets of words whose frequencies have a long tail."""
     random, words = Random(seed), [f"w{number}" for number in range(n_words)]
@@ -59,13 +65,21 @@ def test_most_similar_pairs_rank_like_a_full_sort(spark, n_copies):
     assert sorted(rows_of(found)) == [(rank, *pair[:2]) for rank, pair in enumerate(ranked[:5], start=1)]
 
 
-@pytest.mark.parametrize("compare", [overlaps.overlaps_by_index, overlaps.overlaps_by_bitmap])
-def test_both_ways_of_comparing_stripes_agree_with_sets(spark, monkeypatch, compare):
+@pytest.mark.parametrize("dense", [False, True], ids=["salted_index", "tiles"])
+def test_both_ways_of_comparing_stripes_agree_with_sets(spark, monkeypatch, small_tiles, dense):
     monkeypatch.setattr(overlaps, "ROWS_PER_SLOT", 4)
-    sets = random_sets(4, 60, 300, 40)
-    stripes = as_stripes(spark, sets)
-    found = compare(stripes, overlaps.measure_workload(stripes)).select("term_a", "term_b", "shared")
-    assert sorted(rows_of(found)) == [pair[:3] for pair in overlapping(sets)]
+    monkeypatch.setattr(overlaps, "ROWS_PER_BLOCK", 25)
+    monkeypatch.setattr(overlaps.Workload, "is_dense", dense)
+    sets = random_sets(4, 60, 300, 40) | dict.fromkeys(["Ａ", "𐐀", "é", "z", "Z"], {"w0"}) | {"alone": {"own"}}
+    stripes, pairs = as_stripes(spark, sets), overlapping(sets)
+    assert sorted(rows_of(overlaps.stripe_overlaps(stripes))) == [pair[:3] for pair in pairs]
+
+    def best_partners(term):
+        own = [(-round(c / (m * n) ** 0.5, 9), b if a == term else a) for a, b, c, m, n in pairs if term in (a, b)]
+        return [(term, rank, partner) for rank, (_, partner) in enumerate(sorted(own)[:3], start=1)]
+
+    closest = overlaps.closest_stripes(stripes, 3).select("term_a", "rank", "term_b")
+    assert sorted(rows_of(closest)) == [row for term in sorted(sets) for row in best_partners(term)]
 
 
 def test_sketches_of_long_stripes_estimate_their_cosine(spark):
@@ -78,10 +92,8 @@ def test_sketches_of_long_stripes_estimate_their_cosine(spark):
 
 
 @pytest.mark.parametrize("n_train, rows_per_block", [(150, 12), (9, 2), (3, 100), (0, 100)])
-def test_nearest_neighbors_are_exact_across_blocks(spark, monkeypatch, n_train, rows_per_block):
-    sizes = {"ROWS_PER_BLOCK": rows_per_block, "MOST_QUERIES_PER_TASK": 25, "DENSE_TERMS": 3, "QUERIES_PER_PRODUCT": 4}
-    for name, size in sizes.items():
-        monkeypatch.setattr(neighbors, name, size)
+def test_nearest_neighbors_are_exact_across_blocks(spark, monkeypatch, small_tiles, n_train, rows_per_block):
+    monkeypatch.setattr(neighbors, "ROWS_PER_BLOCK", rows_per_block)
     random = Random(6)
     shapes = [Counter(random.choices(range(12), k=random.choice([0, 2, 5, 9, 30, 200]))) for _ in range(100)]
     train, queries = (random.choices(shapes + shapes[:1] * 50, k=n) for n in (n_train, 40))

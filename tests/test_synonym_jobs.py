@@ -70,6 +70,12 @@ def test_worked_example_counts_and_stripes(run_jobs, sentence_dir):
     }
 
 
+def test_matrix_columns_can_come_from_a_word_list(spark, sentence_dir, tmp_path):
+    (tmp_path / "basis.txt").write_text("['times', 'unseen', 'age']")
+    matrix = stripes.cooccurrence_matrix(spark, sentence_dir, basis_file=f"{tmp_path}/basis.txt", vocabulary_size=3)
+    assert sorted(rows_of(matrix)) == [(0, "times", [2]), (1, "age", [0]), (2, "wisdom", [2])]
+
+
 def test_detection_from_text_files_resumes_after_a_stop(spark, sentence_dir, output_dir, monkeypatch):
     options = {"ngram_files": f"{sentence_dir}/phrases.txt", "n_pairs": 2, "output_dir": output_dir}
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
