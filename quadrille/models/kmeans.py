@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -26,9 +27,12 @@ def fit_centers(points: DataFrame, column: str, k: int, tolerance: float) -> np.
 
 def nearest_center(column: str, centers: np.ndarray) -> Column:
     """A struct of the ``squared_distance`` to the nearest center and its row number, ``cluster``."""
-    distances = [
-        " + ".join(f"pow({column}[{axis}] - {place!r}D, 2)" for axis, place in enumerate(center))
-        for center in centers.tolist()
-    ]
-    candidates = [f"({distance} AS squared_distance, {row} AS cluster)" for row, distance in enumerate(distances)]
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
+
+    @F.arrow_udf("struct<squared_distance: double, cluster: int>")
+    def nearest(points: pa.Array) -> pa.Array:
+        coordinates = np.asarray(points.flatten()).reshape(-1, 1, centers.shape[1])
+        distances = ((coordinates - centers) ** 2).sum(axis=2)
+        found = [distances.min(axis=1), distances.argmin(axis=1).astype(np.int32)]
+        return pa.StructArray.from_arrays(found, ["squared_distance", "cluster"])
+
+    return nearest(column)

@@ -22,7 +22,7 @@ from quadrille.operators.medians import trailing_medians
 from quadrille.operators.trailing import trailing_sums
 from quadrille.plans.flights.inputs import COMPLETED, LABEL, read_flights
 from quadrille.plans.flights.network import rank_airports
-from quadrille.runtime import broadcast_if_small, checkpoint, stage
+from quadrille.runtime import broadcast_if_small, checkpoint, in_parallel, stage
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import (
     HAZARD_FLAGS,
@@ -184,9 +184,14 @@ def flight_model_table(spark: SparkSession, data_dir: str, *, output_dir: str |
         read_flights(spark, data_dir, *SIDES, *TIMING, *calendar, "tail_num", LABEL, f"{COMPLETED} AS completed")
     )
     completed = history.where("completed AND utc IS NOT NULL")
-    ranks = checkpoint(rank_airports(history))
+    scheduled = completed.select("flight_id", *SIDES, "utc", *calendar, "tail_num", "label")
+    # The ranks take many tiny steps, which would leave the cluster idle if run on their own.
+    steps = [
+        lambda: checkpoint(rank_airports(history)),
+        lambda: with_previous_delays(scheduled, history, ["dep_delay"]),
+    ]
+    ranks, table = in_parallel(spark, lambda step: step(), steps)
     ranks = broadcast_if_small(ranks, ranks.count())
-    table = with_previous_delays(completed.drop("completed", *TIMING[1:]), history, ["dep_delay"])
     table = with_hazards(table, read_table(spark, data_dir, "weather_reports"), [LEAD_HOURS])
     for side in SIDES:
         table = table.join(ranks.selectExpr(f"airport AS {side}", f"pagerank AS {side}_pagerank"), side, "left")

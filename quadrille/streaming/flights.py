@@ -16,6 +16,7 @@ from quadrille.runtime import checkpoint_with
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import HAZARDS
 from quadrille.sources.tables import stream_table
+from quadrille.streaming.copies import first_arrivals
 from quadrille.streaming.runner import FILES_PER_BATCH, add_once, stream_into
 
 
@@ -31,12 +32,14 @@ def stream_hourly_delays(
 
     A flight counts once, however far apart its copies arrive, and a late one revises its hour.
     """
-    hourly = (
+    flights = (
         stream_table(spark, data_dir, "flights", files_per_batch)
         .where("utc IS NOT NULL")
         .withColumn("hour_start", as_timestamp(period_start(instant("utc"), HOUR)))
         .select("flight_id", "origin", "hour_start", "cancelled", "dep_del15", "dep_delay")
-        .dropDuplicates(["flight_id"])
+    )
+    hourly = (
+        first_arrivals(flights, "flight_id")
         .groupBy("origin", "hour_start")
         .agg(
             F.expr("count(*) AS n_flights"),
@@ -73,11 +76,11 @@ def stream_weather_alerts(
         .where(f"1 IN ({', '.join(HAZARDS.values())})")
         .select(F.col("airport").alias("origin"), instant("observed_utc").alias("at"), "report_id")
     )
-    arriving = union_all([flights, hazards]).dropna(subset=["origin", "at"]).dropDuplicates(["flight_id", "report_id"])
+    arriving = union_all([flights, hazards]).dropna(subset=["origin", "at"])
     timeline = outputs.growing_table("alert_timeline")
 
     def revised_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch, (earliest, latest) = checkpoint_with(batch, "coalesce(min(at), 0)", "coalesce(max(at), 0)")
+        batch, (earliest, latest) = checkpoint_with(batch.distinct(), "coalesce(min(at), 0)", "coalesce(max(at), 0)")
         add_once(timeline, batch.sortWithinPartitions("at"), batch_id)
         nearby = timeline.read().where(F.col("at").between(earliest - 2 * lookback, latest + 2 * lookback))
         return _alerts_around(batch, nearby, lookback)
@@ -89,7 +92,7 @@ def _alerts_around(news: DataFrame, timeline: DataFrame, lookback: int) -> DataF
     """The current alerts of all flights that ``news`` may concern.
 
     With time cut into periods of one lookback, those are the flights of the same and the next
-    period, and their reports may lie one period earlier.
+    period, and their reports may lie one period earlier. Copies from different batches count once.
     """
     period = period_start(F.col("at"), lookback)
 
@@ -97,7 +100,7 @@ def _alerts_around(news: DataFrame, timeline: DataFrame, lookback: int) -> DataF
         periods = F.sequence(period - periods_back * lookback, period + lookback, F.lit(lookback))
         touched = news.select("origin", F.explode(periods).alias("period")).distinct()
         rows = timeline.where(f"{kind} IS NOT NULL").withColumn("period", period)
-        return rows.join(rebalanced(touched), ["origin", "period"], "left_semi")
+        return rows.join(rebalanced(touched), ["origin", "period"], "left_semi").distinct()
 
     flights = rows_near("flight_id", 0)
     reports = rows_near("report_id", 1).selectExpr("origin", "at", "1 AS report")
@@ -129,12 +132,9 @@ def stream_delay_scoring(
     outputs = Outputs(spark, output_dir, resume=True)
     forest = load_or_train_forest(spark, data_dir, outputs, last_training_year)
     records = stream_table(spark, data_dir, "flight_features", files_per_batch)
-    later = (
-        records.where(in_years(records, "utc2h", first=last_training_year + 1))
-        .select("record_id", "utc2h", *forest.stages[0].getInputCols())
-        .dropDuplicates(["record_id"])
-    )
-    scores = with_delay_probability(later, forest).selectExpr(
+    later = records.where(in_years(records, "utc2h", first=last_training_year + 1))
+    inputs = later.select("record_id", "utc2h", *forest.stages[0].getInputCols())
+    scores = with_delay_probability(first_arrivals(inputs, "record_id"), forest).selectExpr(
         "record_id", "utc2h", "probability", "probability > 0.5 AS alert"
     )
     return stream_into(outputs.growing_table("delay_scores"), scores, poll_seconds)

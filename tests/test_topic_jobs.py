@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from quadrille.jobs import SUBJECTS
+from quadrille.operators import joins
 from quadrille.plans.topics import classifiers, corpus, features, logistic, sql
 from quadrille.sources.outputs import OutputTable
-from tests.support import job_name, run_sql, stated_by
+from tests.support import assert_matches_sql, job_name, run_sql, stated_by
 
 STATED = stated_by(sql, SUBJECTS["topic classification"])
 FITTED = [
@@ -41,6 +42,20 @@ def test_matches_sql_on_odd_rows(run_jobs, odd_dir, job):
     run_jobs(odd_dir, STATED)(job).assert_matches(STATED[job])
 
 
+@pytest.mark.parametrize("subset, scores", [("dev", (1, 0, 0.0)), ("train", (0, 0, None))])
+def test_sweeps_list_every_parameter_when_a_subset_is_missing(run_jobs, deliver, subset, scores):
+    sweeps = [classifiers.knn_topic_sweep, classifiers.naive_bayes_topic_sweep]
+    ran = run_jobs(deliver(posts=[{"post_id": 1, "subset": subset, "topic": "sci.space"}]), sweeps)
+    for job in sweeps:
+        assert [tuple(row.values())[1:] for row in ran(job).table.to_pylist()] == [scores] * 7
+
+
+def test_vocabulary_too_large_to_broadcast_gives_the_same_results(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 17)
+    for job in (features.tfidf_weights, classifiers.topic_confusion_matrix):
+        assert_matches_sql(job(spark, odd_dir), STATED[job], odd_dir)
+
+
 def test_corpus_comes_with_its_sizes_and_first_posts(on_sample):
     run = on_sample(corpus.post_corpus_load)
     posts = run.pandas()
