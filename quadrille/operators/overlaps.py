@@ -126,7 +126,7 @@ def estimated_cosines(stripes: DataFrame, threshold: float, sketch_size: int, se
     sketches, the one that ends at the smaller hash is a uniform sample of its stripe in which
     membership of the other stripe is known, so the common words scale up from it. The work per
     term is then bounded whatever its stripe's length; short stripes are their own sketch. Pairs
-    whose sizes alone rule the threshold out are not compared.
+    whose sizes alone rule the threshold out are dropped.
     """
     hashed = F.transform("stripe", lambda word: F.xxhash64(word, F.lit(seed)))
     sketches = checkpoint(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.joins import union_all
 from quadrille.runtime import in_parallel, scratch_path
+from quadrille.sources.files import FileSystem
 from quadrille.sources.tables import read_text
 
 log = logging.getLogger(__name__)
@@ -53,8 +54,7 @@ class OutputTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, self.path)
 
     def latest(self) -> Version | None:
         """The last finished write, if there is one."""
@@ -76,7 +76,7 @@ class OutputTable:
         """A folder to write to, which becomes part of the table if the block ends without error."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
-        self._files.create(self._hadoop_path(f"{folder}/{MARKER}.{writes}.{tag}"), False).close()
+        self._files.create_empty(f"{folder}/{MARKER}.{writes}.{tag}")
         log.info("Wrote %s", folder)
 
     def replace(
@@ -109,18 +109,14 @@ class OutputTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:08d}"
 
-    def _names(self, folder: str, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._hadoop_path(f"{folder}/{pattern}"))
-        return [match.getPath().getName() for match in matches or ()]
-
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._names(self.path, "v" + "[0-9]" * 8)]
+        return [int(name[1:]) for name in self._files.names(f"{self.path}/v" + "[0-9]" * 8)]
 
     def _live_versions(self) -> Iterator[Version]:
         """The finished writes that no later one has replaced or taken in, newest first."""
         uncovered = math.inf
         for number in sorted(self._numbers(), reverse=True):
-            for marker in self._names(self._folder(number), f"{MARKER}.*"):
+            for marker in self._files.names(f"{self._folder(number)}/{MARKER}.*"):
                 version = Version(number, *map(int, marker.split(".")[1:]))
                 if version.writes <= uncovered:
                     yield version
@@ -169,7 +165,7 @@ class GrowingTable(OutputTable):
                 sources.write.parquet(f"{folder}/{SOURCES}")
 
     def _sources_in(self, folders: Sequence[str]) -> DataFrame:
-        files = [f"{folder}/{SOURCES}/part-*" for folder in folders if self._names(folder, SOURCES)]
+        files = [f"{folder}/{SOURCES}/part-*" for folder in folders if self._files.names(f"{folder}/{SOURCES}")]
         return self.spark.read.schema("file_name string").parquet(*files)
 
     def _merged(self, newest_first: Sequence[DataFrame]) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.text import NOT_SPACE, SPACE, fields
 
-RECORD_PATTERN = rf"\A{SPACE}*+([01])(?:{SPACE}++[0-9]++:{NOT_SPACE}*+)*+{SPACE}*+\z"
-INDEX_PATTERN = rf"{SPACE}([0-9]++):"
+# Apart from leading zeros an index has at most nine digits, so it always fits an integer.
+INDEX = "(?=[0-9])0*+[0-9]{0,9}+"
+RECORD_PATTERN = rf"\A{SPACE}*+([01])(?:{SPACE}++{INDEX}:{NOT_SPACE}*+)*+{SPACE}*+\z"
+INDEX_PATTERN = f"{SPACE}({INDEX}):"
 UNNAMED = "unknown"
 
 
@@ -33,13 +35,12 @@ def parse_specimen_lines(lines: DataFrame, width: int) -> DataFrame:
     parsed = lines.withColumns(
         {
             "label": F.regexp_extract("line", RECORD_PATTERN, 1).try_cast("int"),
-            # Doubles hold an index of any length, so the range check below sees them all.
-            "features": F.regexp_extract_all("line", F.lit(INDEX_PATTERN), 1).cast("array<double>"),
+            "features": F.regexp_extract_all("line", F.lit(INDEX_PATTERN), 1).cast("array<int>"),
         }
     )
     in_range = F.coalesce(F.array_max("features") < width, F.lit(True))
     well_formed = F.col("label").isNotNull() & in_range
-    features = F.sort_array(F.array_distinct(F.col("features").try_cast("array<int>")))
+    features = F.sort_array(F.array_distinct("features"))
     return parsed.withColumns(
         {"label": F.when(well_formed, F.col("label")), "features": F.when(well_formed, features)}
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrille.sources.files import FileSystem
 from quadrille.sources.schemas import SCHEMAS
 
 LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line")
@@ -26,12 +27,11 @@ def read_lines(spark: SparkSession, data_dir: str, name: str, text_path: str | N
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The same table as :func:`read_table`, as a stream of the files that arrive in it."""
-    # The braces make the path a glob, which a file stream accepts for a single file as well.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    path = f"{data_dir}/{name}.parquet"
+    if FileSystem(spark, path).is_file(path):
+        # A file stream takes a single file only as a glob. For a folder, that would lose partition columns.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_text(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:

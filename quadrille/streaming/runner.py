@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -53,7 +55,7 @@ def stream_into(
 ) -> DataFrame:
     """Add each batch's new or changed rows, after ``transform``, to the table, and return it."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    with _state_on_disk(table.spark):
+    with _STARTING, _state_on_disk(table.spark):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: add_once(table, transform(batch, batch_id), batch_id))

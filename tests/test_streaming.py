@@ -4,10 +4,11 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from quadrille.plans.flights.predictors import FOREST_MODEL, delay_forest_scores
 from quadrille.sources.outputs import GrowingTable
+from quadrille.sources.tables import read_table
 from quadrille.streaming import flights, sql, topics, words
 from tests.odd_rows import odd_tables
 from tests.support import add_files, assert_matches_sql, assert_same_rows, job_name, rows_of, stated_by
@@ -75,6 +76,16 @@ def test_word_counts_from_a_folder_of_text_files_that_starts_empty(spark, tmp_pa
     assert sorted(rows_of(words.stream_word_counts(spark, "unused", **options))) == [("kite", 1, 3), ("red", 2, 6)]
 
 
+def test_feed_may_be_partitioned_into_folders(spark, tiny_dir, tmp_path):
+    read_table(spark, tiny_dir, "flights").write.partitionBy("origin").parquet(f"{tmp_path}/flights.parquet")
+    assert_matches_sql(flights.stream_hourly_delays(spark, str(tmp_path)), sql.STREAM_HOURLY_DELAYS, tiny_dir)
+
+
+def test_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        words.stream_word_counts(spark, str(tmp_path))
+
+
 def test_streamed_delay_scores_equal_the_batch_scores(spark, deliver, output_dir, run_jobs, sample_dir):
     trained = run_jobs(sample_dir, [delay_forest_scores])(delay_forest_scores)
     shutil.copytree(f"{trained.output_dir}/{FOREST_MODEL}", f"{output_dir}/{FOREST_MODEL}")
