@@ -30,6 +30,8 @@ SLACK = 1e-9
 FALLING_THRESHOLDS = (0.8, 0.5, 0.3, 0.15, 0.05, 0.0)
 # Independent 64-bit bitmaps; a dissimilar pair of short documents rarely gets past all of them.
 BITMAPS = ("bitmap1", "bitmap2", "bitmap3")
+# A larger document is not sorted in one task. All its words count as its rarest, which loses no pair.
+MOST_ORDERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -136,11 +138,12 @@ def _families(docs: DataFrame) -> DataFrame:
 
 def _postings(words: DataFrame, families: DataFrame) -> DataFrame:
     """The shareable words of each family; ``remaining`` counts the word and all commoner ones."""
-    from_commonest = Window.partitionBy("doc").orderBy(F.desc("holders"), "word")
+    huge = F.col("shareable") > MOST_ORDERED_WORDS
+    from_commonest = Window.partitionBy("doc", F.when(huge, F.col("word"))).orderBy(F.desc("holders"), "word")
     return checkpoint(
         words.where("holders > 1")
         .join(families, "doc")
-        .withColumn("remaining", F.row_number().over(from_commonest))
+        .withColumn("remaining", F.when(huge, F.col("shareable")).otherwise(F.row_number().over(from_commonest)))
         .select("word", "family", "size", "shareable", *BITMAPS, "remaining")
     )
 

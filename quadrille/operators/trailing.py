@@ -20,6 +20,8 @@ from quadrille.functions.times import period_start
 
 # Buckets are this many windows long, so that few rows need copying into the next one.
 WINDOWS_PER_BUCKET = 24
+# Larger values get a running total of their own, as they would swallow the digits of all later ones.
+LARGEST_ORDINARY_VALUE = 100_000
 
 
 def trailing_sums(
@@ -31,26 +33,26 @@ def trailing_sums(
     of the latest value. They are differences of running totals, which take linear time, whereas a
     sliding frame would be added up anew for every row.
     """
-    instants = (
-        timeline_of(probes, events, keys)
-        .groupBy(*keys, "at")
-        .agg(
-            F.max("asked").alias("asked"),
-            *[F.sum(value).alias(f"sum_{value}") for value in values],
-            *[F.count(value).alias(f"n_{value}") for value in values],
-        )
-    )
+    totals = {
+        "sum": f"sum({{0}}) FILTER (WHERE abs({{0}}) <= {LARGEST_ORDINARY_VALUE})",
+        "outliers": f"sum({{0}}) FILTER (WHERE abs({{0}}) > {LARGEST_ORDINARY_VALUE})",
+        "n": "count({0})",
+    }
+    per_instant = [F.expr(f"{sql.format(value)} AS {name}_{value}") for value in values for name, sql in totals.items()]
+    instants = timeline_of(probes, events, keys).groupBy(*keys, "at").agg(F.max("asked").alias("asked"), *per_instant)
     rows, in_time = in_buckets(instants, max(spans.values())), Window.partitionBy(*keys, "bucket").orderBy("at")
 
-    def total_until(column: str, offset: int) -> Column:
-        return F.zeroifnull(F.sum(column).over(in_time.rangeBetween(Window.unboundedPreceding, offset)))
+    def recent(column: str, length: int) -> Column:
+        frames = (in_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -length))
+        until_now, until_start = (F.zeroifnull(F.sum(column).over(frame)) for frame in frames)
+        return until_now - until_start
 
     results = {}
     for value in values:
         last = F.expr(f"max(IF(n_{value} > 0, at, NULL))").over(in_time)
         for span, length in spans.items():
-            for total in (f"sum_{value}", f"n_{value}"):
-                results[f"{total}_{span}"] = total_until(total, 0) - total_until(total, -length)
+            results[f"sum_{value}_{span}"] = recent(f"sum_{value}", length) + recent(f"outliers_{value}", length)
+            results[f"n_{value}_{span}"] = recent(f"n_{value}", length)
             results[f"last_{value}_{span}"] = F.when(last > F.col("at") - length, last)
     return rows.withColumns(results).where("asked").select(*keys, "at", *results)
 

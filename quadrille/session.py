@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from quadrille.runtime import on_one_machine
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,7 +33,19 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    # A stream keeps a state store per shuffle partition, and Spark's default would swamp one machine.
-    if on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    set_if_unset(spark, machine_settings(spark))
     return spark
+
+
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core in local mode, where Spark's default of 200 is mostly overhead."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if on_one_machine(spark) else {}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings on which the session has made no choice, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

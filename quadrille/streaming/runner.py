@@ -8,6 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrille.session import machine_settings, set_if_unset
 from quadrille.sources.outputs import UNTAGGED, GrowingTable
 
 FILES_PER_BATCH = 1_000
@@ -25,9 +26,7 @@ _STARTING = Lock()
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query that starts within the block takes its own copy of the :data:`STATE_SETTINGS`."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    unset = set_if_unset(spark, STATE_SETTINGS | machine_settings(spark))
     try:
         yield
     finally:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from quadrille.operators import neighbors, overlaps, tiles
+from quadrille.operators import neighbors, overlaps, set_search, tiles
 from quadrille.operators.set_search import MinCosine, MinJaccard, most_similar_pairs, similar_pairs
 from quadrille.runtime import small_table
 from tests.support import rows_of
@@ -49,9 +49,11 @@ def as_stripes(spark, sets):
     ],
     ids=["cosine", "jaccard"],
 )
-def test_similar_pairs_are_all_found(spark, requirement, holds):
+def test_similar_pairs_are_all_found(spark, monkeypatch, requirement, holds):
+    monkeypatch.setattr(set_search, "MOST_ORDERED_WORDS", 70)
     sets = random_sets(1, 120, 150, 14) | {f"long{name}": words for name, words in random_sets(2, 12, 150, 250).items()}
     sets |= {f"copy{n}": sets["d003"] for n in range(30)} | {f"kin{n}": sets["d004"] | {f"own{n}"} for n in range(9)}
+    assert any(len(words) > 70 for words in sets.values())
     found = similar_pairs(as_words(spark, sets), requirement).select("doc_a", "doc_b", "shared")
     assert sorted(rows_of(found)) == [pair[:3] for pair in overlapping(sets) if holds(*pair[2:])]
 

@@ -108,6 +108,12 @@ def test_trailing_figures_cross_bucket_borders(spark, timeline):
     assert_same_rows(rows_of(trailing_medians(asked, known, ["key"], "a", {"short": 3})), medians)
 
 
+def test_absurd_value_does_not_spoil_later_trailing_sums(spark):
+    events = small_table(spark, [("hub", 1, -1e20), ("hub", 10, 0.25)], "key string, at bigint, delay double")
+    sums = trailing_sums(events, events, ["key"], ["delay"], {"short": 3})
+    assert dict(rows_of(sums.select("at", "sum_delay_short"))) == {1: -1e20, 10: 0.25}
+
+
 @pytest.fixture
 def large_graph_plans(monkeypatch):
     monkeypatch.setattr(graph, "ROWS_OF_ONE_PARTITION", 0)
