@@ -1,0 +1,97 @@
+"""The search of :mod:`quadrille.models.descent`, for more weights than one process should hold.
+
+Every weight is a row, which also carries its own share of the remembered steps. A Newton step is a
+combination of those columns whose factors follow from their dot products (Chen et al. 2014), so a
+few hundred numbers per step are all that is collected.
+"""
+
+from __future__ import annotations
+
+import warnings
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quadrille.models.descent import CURVATURE_SHARE, LEAST_SCALE, MAX_STEPS, REMEMBERED_STEPS, STEP_LENGTHS
+from quadrille.models.passes import Partitioned
+from quadrille.runtime import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Given rows with a ``trial`` weight: the loss there, and each key's ``loss_gradient`` and ``curvature``.
+TableMeasure = Callable[[DataFrame], tuple[float, DataFrame]]
+
+
+def search_table(slots: DataFrame, key: str, l1: bool, tolerance: float, measure: TableMeasure) -> DataFrame:
+    """``(key, weight)`` at the minimum of a convex loss plus each slot's L2 or L1 ``penalty``."""
+    ridge, lasso = ("0", "penalty") if l1 else ("penalty", "0")
+
+    def attempt(trials: DataFrame) -> tuple[float, float, DataFrame]:
+        cost, foreseen = trials.selectExpr(
+            f"sum({ridge} * trial * trial / 2 + {lasso} * abs(trial))", "sum(slope * (trial - weight))"
+        ).first()
+        loss, derivatives = measure(trials)
+        return loss + cost, foreseen, trials.join(derivatives, key)
+
+    def accept(measured: DataFrame, remembered: int) -> DataFrame:
+        moved = measured.withColumn("new_gradient", F.expr(f"loss_gradient + {ridge} * trial")).selectExpr(
+            *slots.columns,
+            f"slice(array_prepend(moves, trial - weight), 1, {remembered}) AS moves",
+            f"slice(array_prepend(changes, new_gradient - gradient), 1, {remembered}) AS changes",
+            "trial AS weight",
+            "new_gradient AS gradient",
+            f"{CURVATURE_SHARE}D * curvature + greatest(penalty, {LEAST_SCALE}D) AS scale",
+        )
+        pull = f"IF(weight = 0, -greatest(least(gradient, {lasso}), -{lasso}), {lasso} * sign(weight))"
+        return checkpoint(moved.withColumn("slope", F.expr(f"gradient + {pull}")))
+
+    zeros = [f"0D AS {name}" for name in ("trial", "weight", "gradient", "slope")]
+    objective, _, measured = attempt(slots.selectExpr("*", *zeros, "array(0D) AS moves", "array(0D) AS changes"))
+    for steps in range(MAX_STEPS):
+        remembered = min(steps, REMEMBERED_STEPS)
+        state = accept(measured, remembered)
+        promised, step = _newton_step(state, remembered)
+        if promised <= tolerance * (1 + objective):
+            return state.select(key, "weight")
+        for length in STEP_LENGTHS / (1 if steps else max(promised / (1 + objective), 1)):
+            trials = state.withColumn("trial", F.expr(f"weight - {float(length)!r}D * {step}"))
+            stopped_at_zero = F.expr(f"IF({lasso} > 0 AND trial * IF(weight = 0, -slope, weight) < 0, 0, trial)")
+            reached, foreseen, measured = attempt(trials.withColumn("trial", stopped_at_zero))
+            if reached < objective + 1e-4 * min(foreseen, 0):
+                break
+        else:
+            break
+        objective = reached
+    warnings.warn("A model's search ended short of its tolerance.", RuntimeWarning, stacklevel=2)
+    return state.select(key, "weight")
+
+
+def _newton_step(state: DataFrame, remembered: int) -> tuple[float, str]:
+    """What a step promises, and a SQL expression for each weight's share of that step."""
+    free = "weight <> 0 OR slope <> 0"
+    columns = Partitioned.of(state.where(free).selectExpr("concat(moves, changes, array(slope)) AS columns", "scale"))
+    products = columns.sum(_dot_products, remembered, (2 * remembered + 1, remembered + 1))
+    usable = np.flatnonzero(products.diagonal()[:remembered] > 1e-30)
+    by_move, by_change = products[usable], products[remembered + usable]
+    bends = np.tril(by_move[:, usable])
+    stretch = bends[0, 0] / by_change[0, usable[0]] if len(usable) else 1.0
+    change_shares = np.linalg.solve(bends, by_move[:, -1])
+    left_over = stretch * (by_change[:, -1] - by_change[:, usable] @ change_shares)
+    move_shares = np.linalg.solve(bends.T, bends.diagonal() * change_shares - left_over)
+
+    def combined(column: str, shares: np.ndarray) -> str:
+        return " + ".join(["0", *[f"{column}[{n}] * {float(share)!r}D" for n, share in zip(usable, shares)]])
+
+    scaled = f"{float(stretch)!r}D * (slope - ({combined('changes', change_shares)})) / scale"
+    return products[-1, -1], f"IF({free}, {scaled} + {combined('moves', move_shares)}, 0)"
+
+
+def _dot_products(partition: pa.Table, remembered: int) -> np.ndarray:
+    """Moves, scaled changes and the scaled slope, each times the changes and the slope."""
+    columns = np.asarray(pc.list_flatten(partition["columns"])).reshape(len(partition), -1)
+    moves, others = columns[:, :remembered], columns[:, remembered:]
+    return np.hstack([moves, others / np.asarray(partition["scale"])[:, None]]).T @ others

@@ -55,7 +55,9 @@ def test_searches_find_the_known_minima_of_penalized_squares():
     assert list(lasso) == pytest.approx([2, 0, -1, 0.5]) and lasso[1] == 0
 
 
-def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypatch):
+@pytest.mark.parametrize("most_weights", [20, 8], ids=["broadcast_in_turns", "weights_in_a_table"])
+def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypatch, most_weights):
+    monkeypatch.setattr(logistic, "MOST_WEIGHTS", most_weights)
     monkeypatch.setattr(logistic, "SAMPLE_ENTRIES", 40)
     monkeypatch.setattr(logistic, "LEAST_ENTRIES_PER_TASK", 100)
     with matrix_of_posts() as matrix:
@@ -73,13 +75,6 @@ def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypa
         assert np.allclose((weights + slopes)[kept], 0, atol=0.01)
 
 
-def test_terms_beyond_the_limit_share_weights_and_models_take_turns(matrix_of_posts, monkeypatch):
-    monkeypatch.setattr(logistic, "MOST_WEIGHTS", 7)
-    with matrix_of_posts() as matrix:
-        weights, _ = weights_and_slopes(logistic.fit_logistic(matrix, [1.0]), 1.0)
-    assert weights.shape == (8, 3) and weights.all() and len(np.unique(weights, axis=0)) == 6
-
-
 def test_mixtures_recover_planted_components_from_all_points(spark, monkeypatch):
     monkeypatch.setattr(mixture, "SAMPLE_POINTS", 40)
     random = np.random.default_rng(3)
