@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quadrille.llm.arrays import list_array, ranges, small_batches
 from quadrille.llm.documents import KEY_TYPE, join_findings, keyed_texts, merge_spans
 from quadrille.llm.words import ALPHANUMERIC, Words
+from quadrille.operators.joins import rebalanced
 from quadrille.runtime import broadcast_if_small, ship_with_tasks, stage
 
 GRAM_SHARE = 0.6
@@ -95,7 +96,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, min_perce
             F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
         )
     )
-    return scanned.join(per_document, "document", "left").select(
+    return scanned.join(rebalanced(per_document), "document", "left").select(
         "document",
         "n_words",
         F.expr("coalesce(n_hit, 0) AS n_hit"),

@@ -34,11 +34,11 @@ IMPLIED_ENDS = {
 }
 # Words by which sites name furniture in class, id and role attributes.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus "
-    "foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
+    byline comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply respond search share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # First words of names that describe a state or a topic, like "has-sidebar" and "tag-social", and not a part.
 MODIFIERS = frozenset("category has is no tag with without".split())

@@ -31,6 +31,7 @@ from quadrille.llm.compact_windows import signature_runs
 from quadrille.llm.documents import KEY_TYPE, join_findings, keyed_texts, merge_spans, spare_name, text_bytes
 from quadrille.llm.postings import new_postings, shared_postings
 from quadrille.llm.words import SPACE_SEPARATED, Words
+from quadrille.operators.joins import rebalanced
 from quadrille.runtime import ship_with_tasks, stage
 
 BYTES_PER_WORD = 6
@@ -91,7 +92,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     findings = stage(pairs.mapInArrow(partial(_verify, rule=rule), f"{PLACE}, passage bigint"))
     doubtful = findings.where("passage IS NOT NULL").withColumn("rank", F.expr(RANK.format("document")))
     firsts = doubtful.groupBy("passage").agg(F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"))
-    exact = doubtful.join(firsts.where("first_rank < last_rank"), "passage").where("rank > first_rank")
+    exact = doubtful.join(rebalanced(firsts.where("first_rank < last_rank")), "passage").where("rank > first_rank")
     spans = findings.where("passage IS NULL").union(exact.select(findings.columns))
     return merge_spans(spans, F.min("start_byte").alias("start_byte"), F.max("stop_byte").alias("stop_byte"))
 
@@ -187,7 +188,7 @@ def _with_texts(docs: DataFrame, nominations: DataFrame) -> DataFrame:
     pairs = nominations.where("unit <> first_unit").join(holders, "first_unit")
     pairs = stage(pairs.select("stretch", "source", "certain").distinct())
     stretches = pairs.selectExpr("inline(array(stretch, source))").distinct()
-    texts = (
+    texts = stage(
         join_findings(docs.select("doc_id", "text"), stretches, 2 * pairs.count(), "inner")
         .selectExpr(
             "struct(document, start, stop, start_byte, stop_byte) AS stretch",
