@@ -60,6 +60,7 @@ def fit_quality_model(
 
     def dictionaries(without_fold: int) -> Dictionaries:
         samples = [rows.filter(pc.field("fold") != without_fold)["chunk"].to_pylist() for rows in chunks]
+        samples = _without_common_lines(samples)
         return tuple(_build_dictionary(sample, dictionary_bytes) if all(samples) else b"" for sample in samples)
 
     unseen = [dictionaries(fold) for fold in range(N_FOLDS)]
@@ -147,6 +148,15 @@ def _chunks(examples: DataFrame, max_chunks: int) -> pa.Table:
     )
 
 
+def _without_common_lines(samples: list[list[bytes]]) -> list[list[bytes]]:
+    """Boilerplate occurs under both labels. Left in, it would count for whichever dictionary happens to pick it."""
+    common = set.intersection(*({line for chunk in chunks for line in chunk.splitlines()} for chunks in samples))
+    return [
+        [kept for chunk in chunks if (kept := b"\n".join(line for line in chunk.splitlines() if line not in common))]
+        for chunks in samples
+    ]
+
+
 def _build_dictionary(chunks: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, chunks, k=200, d=8, split_point=1.0, level=LEVEL).as_bytes()
