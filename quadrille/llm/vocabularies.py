@@ -21,7 +21,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from quadrille.llm.arrays import utf8_bytes
+from quadrille.llm.arrays import bounds_of, utf8_bytes
 from quadrille.runtime import ship_with_tasks
 
 # The larger a batch, the smaller the share of its pre-tokens that are distinct.
@@ -57,7 +57,9 @@ class Vocabulary(ABC):
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
         """Cut texts before every space that follows a word. Null and empty texts have no pre-tokens."""
-        data, text_bounds = utf8_bytes(pc.if_else(pc.equal(texts, ""), None, texts), self.prefix)
+        has_text = pc.binary_length(texts).fill_null(0).to_numpy() > 0
+        data, bounds = utf8_bytes(texts.filter(has_text), self.prefix)
+        text_bounds = bounds[bounds_of(has_text)]
         is_cut = np.zeros(len(data) + 1, bool)
         if self.can_cut:
             before_space = np.flatnonzero(data[1:] == ord(" "))

@@ -34,13 +34,19 @@ def test_pre_tokens_encode_like_whole_texts(name):
     texts += [f"a{letter}1{letter}. {letter} \n{letter}{letter}'s" for letter in map(chr, range(0x600))]
     vocabulary, encode = load_vocabulary(tokenizer_path(name)), library_encoder(name)
     assert vocabulary.can_cut == (name != "word_bpe_49k.json")
-    distinct, indices, bounds = vocabulary.pre_tokens(pa.array(texts))
+    distinct, indices, bounds = vocabulary.pre_tokens(pa.array(["an earlier slice", *texts])[1:])
     ids, lengths = vocabulary.encode(distinct)
     ids = [part.tolist() for part in np.split(ids, np.cumsum(lengths))]
     for text, own in zip(texts, np.split(indices, bounds[1:-1]), strict=True):
         assert [token for index in own for token in ids[index]] == encode(text), text
 
 
+def test_a_later_slice_of_a_batch_keeps_its_own_bytes():
+    texts = pa.array(["an earlier slice", "héllo wörld", "b c"])[1:]
+    distinct, indices, _ = load_vocabulary(tokenizer_path(FILES[1])).pre_tokens(texts)
+    assert distinct.take(indices).to_pylist() == ["héllo", " wörld", "b", " c"]
+
+
 def test_whole_tokens_are_proven_and_not_just_listed():
     vocabulary, encode = load_vocabulary(tokenizer_path(FILES[0])), library_encoder(FILES[0])
     whole = set(whole_tokens(vocabulary).to_pylist())
