@@ -172,12 +172,15 @@ def _nominate(units: pa.Table, postings: np.ndarray, rule: PassageRule) -> pa.Ta
     certain = np.zeros((new_pair.sum(), STRETCH_STARTS + rule.n_shingles), bool)
     cells = np.repeat(np.cumsum(new_pair) - 1, marks), ranges(detail[runs] >> 16, marks)
     certain[cells] = n_bands[ranges(starts[runs], marks)] == rule.n_bands
-    paired = units.take(rows[runs[new_pair]])
+    # A holder of fewer runs shares a phrase by chance, and matters only to the passages that are certain.
+    n_runs, pairs = np.bincount(np.cumsum(new_pair) - 1), runs[new_pair]
+    needed = (n_runs >= rule.min_bands) | certain.any(axis=1) | holds_first[pairs]
+    paired = units.take(rows[pairs[needed]])
     columns = {
         "unit": paired["unit"],
         "stretch": paired.drop_columns("unit").to_struct_array(),
-        "first_unit": postings["first_unit"][runs[new_pair]],
-        "certain": pa.array(map(bytes, np.packbits(certain, axis=1)), pa.binary()),
+        "first_unit": postings["first_unit"][pairs[needed]],
+        "certain": pa.array(map(bytes, np.packbits(certain[needed], axis=1)), pa.binary()),
     }
     return pa.table(columns)
 
@@ -187,19 +190,22 @@ def _with_texts(docs: DataFrame, nominations: DataFrame) -> DataFrame:
     holders = nominations.where("unit = first_unit").selectExpr("first_unit", "stretch AS source")
     pairs = nominations.where("unit <> first_unit").join(holders, "first_unit")
     pairs = stage(pairs.select("stretch", "source", "certain").distinct())
-    stretches = pairs.selectExpr("inline(array(stretch, source))").distinct()
+    stretches = stage(
+        pairs.selectExpr("stack(2, stretch, false, source, true) AS (stretch, is_source)")
+        .distinct()
+        .select("stretch.document", "*")
+    )
+    first, stop = "stretch.start_byte", "stretch.stop_byte"
     texts = stage(
-        join_findings(docs.select("doc_id", "text"), stretches, 2 * pairs.count(), "inner")
-        .selectExpr(
-            "struct(document, start, stop, start_byte, stop_byte) AS stretch",
-            "string(substring(binary(text), int(start_byte + 1), int(stop_byte - start_byte))) AS text",
+        join_findings(docs.select("doc_id", "text"), stretches, stretches.count(), "inner").selectExpr(
+            "stretch", "is_source", f"string(substring(binary(text), int({first} + 1), int({stop} - {first}))) AS text"
         )
-        .dropDuplicates(["stretch"])
     )
+    sources = texts.where("is_source").selectExpr("stretch AS source", "text AS source_text")
     later = f"{RANK.format('stretch.document')} > {RANK.format('source.document')} AS is_later"
     return (
-        pairs.join(texts.toDF("source", "source_text"), "source")
-        .join(texts, "stretch")
+        pairs.join(rebalanced(sources.dropDuplicates(["source"])), "source")
+        .join(texts.where("NOT is_source").dropDuplicates(["stretch"]), "stretch")
         .selectExpr("stretch", "certain", later, "text", "source_text")
     )
 
