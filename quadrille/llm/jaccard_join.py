@@ -32,6 +32,7 @@ from quadrille.llm.divide_skip import InvertedLists
 from quadrille.llm.documents import KEY_TYPE, join_findings, keyed_texts, text_bytes
 from quadrille.llm.postings import new_postings, shared_postings
 from quadrille.llm.words import SPACE_SEPARATED, Words
+from quadrille.operators.joins import rebalanced
 from quadrille.runtime import broadcast_if_small, ship_with_tasks, stage
 
 BYTES_PER_WORD = 6
@@ -90,10 +91,10 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     originals = stage(linkable.groupBy("digest", "size").agg(F.expr(f"{FIRST_DOCUMENT} AS document")))
     sets = stage(_ordered_sets(docs, originals, shingle_words, share))
     linked = sets.select("node", "digest", "document").join(_link(sets, share), "node")
-    leaders = linked.groupBy("component").agg(F.expr(f"{FIRST_DOCUMENT} AS leader"))
+    leaders = rebalanced(linked.groupBy("component").agg(F.expr(f"{FIRST_DOCUMENT} AS leader")))
     by_digest = originals.join(linked.join(leaders, "component").select("digest", "leader"), "digest", "left")
     return (
-        linkable.join(by_digest.selectExpr("digest", "coalesce(leader, document) AS leader"), "digest")
+        linkable.join(rebalanced(by_digest.selectExpr("digest", "coalesce(leader, document) AS leader")), "digest")
         .unionByName(profiles.where("NOT linkable").withColumn("leader", F.col("document")))
         .drop("digest")
     )
@@ -198,7 +199,7 @@ def _neighborhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.expr("min_by(node, struct(size - n_shared, node)) AS pivot"), F.min("size").alias("smallest"))
     )
     return (
-        prefixes.join(pivots, "shingle")
+        prefixes.join(rebalanced(pivots), "shingle")
         .where("reach >= smallest")
         .selectExpr("pivot", "node", f"n_shared + {SET_WEIGHT} AS weight")
         .distinct()
@@ -239,7 +240,7 @@ def _stray_cells(members: DataFrame, components: DataFrame) -> DataFrame:
     others = "sequence(0, n_stray + IF(component = largest, 0, n_settled) - 1)"
     cell = "named_struct('low', least(chunk, other), 'high', greatest(chunk, other), 'chunk', chunk)"
     return (
-        members.join(layout, "pivot")
+        members.join(rebalanced(layout), "pivot")
         .withColumn("chunk", F.expr(chunk))
         .selectExpr("pivot", "node", "component", f"transform({others}, other -> {cell}) AS cells")
     )
