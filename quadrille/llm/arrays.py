@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from quadrille.runtime import ship_with_tasks
+from quadrille.session import set_if_unset
 
 # Slices of this size keep the arrays derived from them in the processor's cache.
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
+BATCH_BYTES = 8 << 20
+
+
+def in_bounded_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python ``BATCH_BYTES`` at a time, unless the session has chosen a size.
+
+    The JVM and the worker each hold several copies of a batch, all outside the executor's heap.
+    """
+    set_if_unset(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES - SLICE_BYTES)})
+    return rows
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -28,6 +49,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTE
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+        release_memory()
 
 
 def utf8_bytes(texts: pa.Array, prefix: bytes = b"", suffix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrille.llm.arrays import in_bounded_batches
 from quadrille.runtime import broadcast_if_small
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -22,8 +23,8 @@ def key_of(docs: DataFrame) -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``(document, text)``: the key and the text of every row."""
-    return docs.select(key_of(docs).alias("document"), "text")
+    """``(document, text)``: the key and the text of every row, to be read in Python."""
+    return in_bounded_batches(docs).select(key_of(docs).alias("document"), "text")
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, n_findings: int, how: str) -> DataFrame:

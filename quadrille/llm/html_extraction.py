@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.arrays import in_bounded_batches
 from quadrille.llm.html_lines import Element, Line, read_lines
 from quadrille.runtime import ship_with_tasks
 
@@ -39,7 +40,7 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py() or "", sigma) for html in htmls), pa.string(), size=len(htmls))
 
-    return pages.withColumn("text", extract("html"))
+    return in_bounded_batches(pages).withColumn("text", extract("html"))
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

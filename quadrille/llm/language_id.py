@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.arrays import bounds_of, list_array, ranges, small_batches, text_slices, utf8_bytes
+from quadrille.llm.arrays import (
+    bounds_of,
+    in_bounded_batches,
+    list_array,
+    ranges,
+    small_batches,
+    text_slices,
+    utf8_bytes,
+)
 from quadrille.llm.documents import spare_name
 from quadrille.runtime import collect_at_most, ship_with_tasks
 
@@ -46,7 +54,7 @@ def fit_language_model(docs: DataFrame, *, bucket_bits: int = 18) -> LanguageMod
     Tasks add up their own counts, so only sums of the model's size are shuffled. That size is
     ``2 ** bucket_bits`` per language; beyond ``MAX_MODEL_ENTRIES`` in all, an error asks for fewer bits.
     """
-    examples = docs.select("text", "lang").dropna()
+    examples = in_bounded_batches(docs).select("text", "lang").dropna()
     names = collect_at_most(
         docs.select("lang").dropna().distinct(), MAX_MODEL_ENTRIES >> bucket_bits, "languages at these bucket bits"
     )
@@ -96,7 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
         prediction = F.when(F.col("text").rlike(r"\p{L}"), predict("text")).otherwise(prediction)
     found = spare_name(docs, "prediction")
     fields = {name: F.col(found)[name] for name in ("lang_pred", "score", "languages")}
-    return docs.withColumn(found, prediction).withColumns(fields).drop(found)
+    return in_bounded_batches(docs).withColumn(found, prediction).withColumns(fields).drop(found)
 
 
 def fit_proportions(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> np.ndarray:

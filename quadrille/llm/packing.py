@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quadrille.llm.arrays import bounds_of, ranges, small_batches
-from quadrille.llm.vocabularies import BATCH_BYTES, Vocabulary, load_vocabulary
+from quadrille.llm.arrays import BATCH_BYTES, bounds_of, in_bounded_batches, ranges, small_batches
+from quadrille.llm.vocabularies import Vocabulary, load_vocabulary
 from quadrille.runtime import ship_with_tasks, stage
 
 PARTITION_SHIFT = 32
@@ -109,7 +109,7 @@ def pack_sequences(
         return as_table(merge_windows(windows, max_padding), rows["sequence_id"].to_pylist())
 
     schema = from_arrow_schema(SEQUENCE)
-    packed = stage(docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(pack, schema))
+    packed = stage(in_bounded_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(pack, schema))
     merged = (
         packed.where("leftover")
         .withColumn("merge_group", F.expr(f"sequence_id DIV {PARTITIONS_PER_MERGE << PARTITION_SHIFT}"))

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrille.llm.arrays import changes, small_batches
+from quadrille.llm.arrays import changes, release_memory, small_batches
 from quadrille.runtime import ship_with_tasks, task_count
 
-BLOCK_POSTINGS = 1 << 19
-BLOCK_UNITS = 1 << 13
+BLOCK_POSTINGS = 1 << 18
+BLOCK_UNITS = 1 << 12
 BUCKET_POSTINGS = 1 << 19
 LEAST_BUCKET_POSTINGS = 1 << 17
 
@@ -73,6 +73,11 @@ def shared_postings(
             yield from _questions(block, units, postings, n_buckets, ranked).to_batches()
             block += len(units)
 
+    def read_block(messages: pa.Table) -> pa.Table:
+        rows = read(*_answered_block(messages)).cast(arrow_schema)
+        release_memory()
+        return rows
+
     # The sort makes a repeated task cut the same blocks, so that its output fits that of the lost one.
     return (
         texts.sortWithinPartitions(F.col("document.doc_id").asc_nulls_last(), "document.text_hash")
@@ -80,7 +85,7 @@ def shared_postings(
         .groupBy("bucket")
         .applyInArrow(lambda messages: _answers(messages, ranked), MESSAGE_COLUMNS)
         .groupBy("block")
-        .applyInArrow(lambda messages: read(*_answered_block(messages)).cast(arrow_schema), schema)
+        .applyInArrow(read_block, schema)
     )
 
 

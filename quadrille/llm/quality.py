@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.arrays import in_bounded_batches, release_memory
 from quadrille.runtime import broadcast_if_small, ship_with_tasks, stage
 
 # A long text soon becomes its own dictionary, so texts are compressed in chunks of this size.
@@ -92,7 +93,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, column: str = "score"
         scores = _logistic(model.slope * _margins(saved, sizes, model.usual_margin) + model.intercept)
         return pa.array(np.where(sizes > 0, scores, 0.0))
 
-    return docs.withColumn(column, score("text"))
+    return in_bounded_batches(docs).withColumn(column, score("text"))
 
 
 def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -176,6 +177,7 @@ def _savings(texts: pa.Array, dictionaries: Dictionaries) -> tuple[np.ndarray, n
         data = text.as_py() or b""
         chunks = (data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES))
         saved[row], sizes[row] = sum(len(with_bad(chunk)) - len(with_good(chunk)) for chunk in chunks), len(data)
+    release_memory()
     return saved, sizes
 
 

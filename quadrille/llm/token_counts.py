@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.arrays import bounds_of, text_slices
-from quadrille.llm.vocabularies import BATCH_BYTES, Vocabulary, load_vocabulary
+from quadrille.llm.arrays import BATCH_BYTES, bounds_of, in_bounded_batches, text_slices
+from quadrille.llm.vocabularies import Vocabulary, load_vocabulary
 from quadrille.runtime import ship_with_tasks
 
 
@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([count_slice(texts[rows]) for rows in text_slices(texts, BATCH_BYTES)]))
 
-    return docs.withColumn("n_tokens", count("text"))
+    return in_bounded_batches(docs).withColumn("n_tokens", count("text"))
 
 
 ship_with_tasks(__name__)

@@ -24,8 +24,6 @@ import tokenizers
 from quadrille.llm.arrays import bounds_of, utf8_bytes
 from quadrille.runtime import ship_with_tasks
 
-# The larger a batch, the smaller the share of its pre-tokens that are distinct.
-BATCH_BYTES = 16 << 20
 ENCODED_AT_ONCE = 1 << 14
 SPACE_MARK = "▁"
 # Whether a byte can end neither a white space character nor the space mark.
