@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -25,14 +26,15 @@ def fit_centers(points: DataFrame, column: str, k: int, tolerance: float) -> np.
     return np.array(KMeans(k=k, maxIter=300, tol=tolerance, seed=SEED).fit(vectors).clusterCenters())
 
 
-def nearest_center(column: str, centers: np.ndarray) -> Column:
-    """A struct of the ``squared_distance`` to the nearest center and its row number, ``cluster``."""
+def squared_distance(column: str, center: Sequence[float]) -> str:
+    """SQL for the squared distance from an array column to a point."""
+    return " + ".join(f"pow({column}[{axis}] - ({float(value)!r}D), 2)" for axis, value in enumerate(center))
 
-    @F.arrow_udf("struct<squared_distance: double, cluster: int>")
-    def nearest(points: pa.Array) -> pa.Array:
-        coordinates = np.asarray(points.flatten()).reshape(-1, 1, centers.shape[1])
-        distances = ((coordinates - centers) ** 2).sum(axis=2)
-        found = [distances.min(axis=1), distances.argmin(axis=1).astype(np.int32)]
-        return pa.StructArray.from_arrays(found, ["squared_distance", "cluster"])
 
-    return nearest(column)
+def nearest_center(column: str, centers: np.ndarray) -> Column:
+    """A struct of the ``squared_distance`` to the nearest center and its row number, ``cluster``."""
+    options = [
+        f"struct({squared_distance(column, center)} AS squared_distance, {number} AS cluster)"
+        for number, center in enumerate(centers)
+    ]
+    return F.expr(f"array_min(array({', '.join(options)}))")

@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.models.passes import Partitioned, starting_points
+from quadrille.models.kmeans import squared_distance
+from quadrille.models.passes import Partitioned
 from quadrille.models.training import SEED
-from quadrille.operators.ranking import top_per_group
 from quadrille.operators.sparse_rows import as_lists
 from quadrille.runtime import ship_with_tasks
 
@@ -30,10 +30,11 @@ ship_with_tasks(__name__)
 COVARIANCE_KINDS = ("spherical", "tied", "diag", "full")
 # Added to all variances, so that a component may sit on copies of a single point.
 VARIANCE_FLOOR = 1e-6
-MAX_STEPS = 100
-# Every mixture starts from the best of a few fits to this many points of its label.
-SAMPLE_POINTS = 1_000
-SAMPLE_TRIES, SAMPLE_TOLERANCE = 3, 1e-4
+MAX_STEPS = 5_000
+# Every mixture is started this many times. The best start at a rough tolerance goes on alone.
+STARTS, ROUGH_TOLERANCE = 3, 1e-3
+# Besides the plain EM step, a pass tries these multiples of it plus multiples of the move before.
+LONGER_STEPS = ((1.8, 0.6), (1.8, 1.0), (1.0, 2.0))
 
 
 class Shape(NamedTuple):
@@ -51,6 +52,12 @@ class Shape(NamedTuple):
         entries = {"spherical": k, "tied": math.comb(d + 1, 2), "diag": k * d, "full": k * math.comb(d + 1, 2)}
         return k * d + entries[self.covariance] + k - 1
 
+    @property
+    def n_stored(self) -> int:
+        """The cells of the arrays of means and covariances; symmetric entries count twice, weights not at all."""
+        d, k = self.dimensions, self.components
+        return k * d + {"spherical": k, "tied": d * d, "diag": k * d, "full": k * d * d}[self.covariance]
+
 
 class Mixture(NamedTuple):
     """One weight, mean and full covariance matrix per component."""
@@ -76,33 +83,84 @@ class Fit(NamedTuple):
     mean_log_density: float
 
 
-def fit_mixtures(points: DataFrame, key: str, shapes: Sequence[Shape], tolerance: float = 1e-3) -> list[Fit]:
-    """Fit every shape to cached ``(key, label, point)`` rows.
-
-    A mixture is done when a pass over all points gains less than ``tolerance`` in mean log density.
+class _Climb:
+    """One run of expectation-maximization. Each pass measures its ``trials``, and the likeliest is kept."""
+
+    def __init__(self, shape: Shape, seeds: np.ndarray) -> None:
+        k, d = shape.components, shape.dimensions
+        # Components this narrow give every point to its nearest seed.
+        start = Mixture(np.full(k, 1 / k), seeds[:k], np.tile(VARIANCE_FLOOR * np.eye(d), (k, 1, 1)))
+        self.shape, self.trials, self.fit, self.gains = shape, [start], Fit(start, 0, -math.inf), [math.inf]
+        self.moments, self._tried, self._held = None, [None], None
+
+    def advance(self, statistics: np.ndarray) -> None:
+        """Take a row of :func:`_expect` per trial, and propose the next trials."""
+        best = statistics[:, 0].argmax()
+        self.moments = statistics[best, 1:].reshape(self.shape.components, -1)
+        n_points = round(self.moments[:, 0].sum())
+        fit = Fit(self.trials[best], n_points, float(statistics[best, 0] / n_points))
+        self.fit, self.gains = fit, [self.gains[-1], fit.mean_log_density - self.fit.mean_log_density]
+        before, held = self._held, self._tried[best]
+        self._held, self._tried = held, [self.moments]
+        if before is not None:
+            longer = [held + step * (self.moments - held) + push * (held - before) for step, push in LONGER_STEPS]
+            size = self.shape.dimensions + 1
+            self._tried += [each for each in longer if np.linalg.eigvalsh(each.reshape(-1, size, size)).min() > 0]
+        self.trials = [_maximize(moments, self.shape) for moments in self._tried]
+
+
+def fit_mixtures(points: DataFrame, key: str, shapes: Sequence[Shape], tolerance: float = 1e-6) -> list[Fit]:
+    """Fit every shape to cached ``(key, label, point)`` rows. Seeding and every step see all points.
+
+    A mixture is done when two passes in a row gain less than ``tolerance`` in mean log density. One that
+    does not get there raises an error.
     """
     if unknown := {shape.covariance for shape in shapes} - set(COVARIANCE_KINDS):
         raise ValueError(f"Unknown covariance kinds: {sorted(unknown)}")
-    sample = top_per_group(points, ["label"], [F.xxhash64(key), key], SAMPLE_POINTS)
-    starts = starting_points(sample, key, _fit_sample, shapes)
-    unfinished = {shape: _maximize(moments, shape) for shape, moments in zip(shapes, starts)}
-    partitioned, fits = Partitioned.of(points.select("label", "point")), {}
-    for step in range(MAX_STEPS):
-        trials = [(shape.label, mixture.coefficients()) for shape, mixture in unfinished.items()]
+    seeds, partitioned = _draw_seeds(points, key, shapes), Partitioned.of(points.select("label", "point"))
+    rivals = [[_Climb(shape, seeds[shape.label, shape.dimensions, n]) for n in range(STARTS)] for shape in shapes]
+    _climb(partitioned, [climb for group in rivals for climb in group], max(tolerance, ROUGH_TOLERANCE))
+    best = [max(group, key=lambda climb: climb.fit.mean_log_density) for group in rivals]
+    _climb(partitioned, best, tolerance)
+    return [
+        max(climb.fit, _undivided(climb.moments, climb.shape), key=lambda fit: fit.mean_log_density) for climb in best
+    ]
+
+
+def _climb(points: Partitioned, climbs: Sequence[_Climb], tolerance: float) -> None:
+    for _ in range(MAX_STEPS):
+        if not (climbs := [climb for climb in climbs if max(climb.gains) >= tolerance]):
+            return
+        trials = [(climb.shape.label, trial.coefficients()) for climb in climbs for trial in climb.trials]
         ends = np.cumsum([1 + coefficients.size for _, coefficients in trials])
-        sums = partitioned.sum(_partition_statistics, trials, [int(ends[-1])])
-        for shape, statistics in zip(list(unfinished), np.split(sums, ends[:-1])):
-            moments = statistics[1:].reshape(shape.components, -1)
-            n_points = round(moments[:, 0].sum())
-            fit = Fit(unfinished.pop(shape), n_points, float(statistics[0] / n_points))
-            if step and fit.mean_log_density - fits[shape].mean_log_density < tolerance:
-                fit = max(fit, _undivided(moments, shape), key=lambda each: each.mean_log_density)
-            else:
-                unfinished[shape] = _maximize(moments, shape)
-            fits[shape] = fit
-        if not unfinished:
-            break
-    return [fits[shape] for shape in shapes]
+        sums = iter(np.split(points.sum(_add_statistics, trials, [int(ends[-1])]), ends[:-1]))
+        for climb in climbs:
+            climb.advance(np.stack([next(sums) for _ in climb.trials]))
+    raise RuntimeError(f"Mixtures did not converge: {[climb.shape for climb in climbs]}")
+
+
+def _draw_seeds(points: DataFrame, key: str, shapes: Sequence[Shape]) -> dict[tuple[int, int, int], np.ndarray]:
+    """Per label, dimensions and start, points drawn far apart as in k-means++, with one pass per draw.
+
+    The point with the largest odds over an exponential wait is drawn in proportion to those odds.
+    """
+    seeds = {(shape.label, shape.dimensions, start): [] for shape in shapes for start in range(STARTS)}
+    for draw in range(max(shape.components for shape in shapes)):
+        bids = []
+        for (label, _, start), drawn in seeds.items():
+            odds = f"array_min(array({', '.join(squared_distance('point', seed) for seed in drawn) or '1D'}))"
+            wait = f"-ln((pmod(xxhash64({key}, {SEED}, {start}, {draw}), {2**40}) + 0.5D) / {2**40})"
+            bids.append(f"IF(label = {label}, {odds} / {wait}, NULL)")
+        winners = (
+            points.selectExpr("point", f"posexplode(array({', '.join(bids)})) AS (number, bid)")
+            .groupBy("number")
+            .agg(F.max_by("point", "bid"))
+        )
+        for ((label, dimensions, _), drawn), (_, point) in zip(seeds.items(), sorted(winners.collect()), strict=True):
+            if point is None:
+                raise ValueError(f"There are no training points with label {label}.")
+            drawn.append(point[:dimensions])
+    return {name: np.array(drawn) for name, drawn in seeds.items()}
 
 
 def with_log_densities(points: DataFrame, mixtures: Sequence[Mixture]) -> DataFrame:
@@ -168,37 +226,8 @@ def _undivided(moments: np.ndarray, shape: Shape) -> Fit:
     return Fit(mixture, round(total[0]), float(density))
 
 
-def _partition_statistics(partition: pa.Table, trials: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
-    total = 0
-    for batch in partition.to_batches(8_192):
-        coordinates, labels = _coordinates(batch), np.asarray(batch["label"])
-        needed = {(label, len(form[0])) for label, form in trials}
-        products = {(label, size): _products(coordinates[: size - 1, labels == label]) for label, size in needed}
-        total += np.concatenate([_expect(products[label, len(form[0])], form) for label, form in trials])
-    return total
-
-
-def _fit_sample(sample: pa.Table, shape: Shape) -> np.ndarray:
-    """The moments of the best of a few fits to the sample."""
-    coordinates = _coordinates(sample)[: shape.dimensions, sample["label"].to_numpy() == shape.label]
-    if coordinates.size == 0:
-        raise ValueError(f"There are no training points with label {shape.label}.")
-    products, random, tries = _products(coordinates), np.random.default_rng(SEED), []
-    for _ in range(SAMPLE_TRIES):
-        statistics = np.append(-np.inf, _seeded_clusters(coordinates, shape.components, random) @ products.T)
-        for _ in range(MAX_STEPS):
-            before, statistics = statistics[0], _expect(products, _maximize(statistics[1:], shape).coefficients())
-            if statistics[0] - before < SAMPLE_TOLERANCE * coordinates.shape[1]:
-                break
-        tries.append(statistics)
-    return max(tries, key=lambda statistics: statistics[0])[1:]
-
-
-def _seeded_clusters(coordinates: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """0/1 memberships of the nearest of ``k`` points that are drawn far apart, as in k-means++."""
-    distances = []
-    for _ in range(k):
-        odds = np.min(distances, axis=0) + 1e-12 if distances else np.ones(coordinates.shape[1])
-        seed = coordinates[:, [random.choice(len(odds), p=odds / odds.sum())]]
-        distances.append(((coordinates - seed) ** 2).sum(axis=0))
-    return np.eye(k)[:, np.argmin(distances, axis=0)]
+def _add_statistics(total: np.ndarray, batch: pa.RecordBatch, trials: Sequence[tuple[int, np.ndarray]]) -> None:
+    coordinates, labels = _coordinates(batch), np.asarray(batch["label"])
+    needed = {(label, len(form[0])) for label, form in trials}
+    products = {(label, size): _products(coordinates[: size - 1, labels == label]) for label, size in needed}
+    total += np.concatenate([_expect(products[label, len(form[0])], form) for label, form in trials])

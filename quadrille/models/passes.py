@@ -2,7 +2,7 @@
 
 MLlib fits one model at a time, so a sweep of 30 models reads its input 30 times per iteration.
 Here every task works out the statistics of all unfinished models for its own rows, with numpy, and
-only their sum is collected. Passes are few because the models start from a fit to a small sample.
+only their sum is collected. A task reads its rows a batch at a time and never holds them all.
 """
 
 from __future__ import annotations
@@ -14,15 +14,14 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quadrille.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Partial sums are added up in a tree, so that no process receives more numbers than this.
-MOST_NUMBERS_RECEIVED = 1 << 25
-_PACKED = "number bigint, doubles binary"
+# No process receives more numbers than this; beyond it, tasks add the partial sums up range by range.
+MOST_NUMBERS_RECEIVED = 1 << 24
+_SPARSE = "part bigint, positions binary, values binary"
 
 
 class Partitioned(NamedTuple):
@@ -37,58 +36,49 @@ class Partitioned(NamedTuple):
         return cls(rows, rows.rdd.getNumPartitions())
 
     def sum(
-        self, statistic: Callable[[pa.Table, Any], np.ndarray], parameters: Any, shape: Sequence[int]
+        self, add: Callable[[np.ndarray, pa.RecordBatch, Any], None], parameters: Any, shape: Sequence[int]
     ) -> np.ndarray:
-        """The sum of ``statistic(partition, parameters)``, an array of ``shape``, over all partitions.
+        """An array of ``shape`` to which ``add(array, batch, parameters)`` has added every batch of rows.
 
-        The parameters are broadcast; the caller bounds their size, and that of the result.
+        The parameters are broadcast; the caller bounds their size, and that of the result. A task sends
+        only the entries that its own rows have touched.
         """
-        shared = self.rows.sparkSession.sparkContext.broadcast(parameters)
+        shared, size = self.rows.sparkSession.sparkContext.broadcast(parameters), math.prod(shape)
+        n_parts = math.ceil(size * self.partitions / MOST_NUMBERS_RECEIVED)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
-                yield _packed(0, statistic(pa.Table.from_batches(held), shared.value))
-
-        sums, tasks = self.rows.mapInArrow(measure, _PACKED), self.partitions
-        fan_in = max(MOST_NUMBERS_RECEIVED // math.prod(shape), 4)
-        while tasks > fan_in:
-            tasks = math.ceil(tasks / fan_in)
-            sums = sums.repartition(tasks).mapInArrow(_add_up, _PACKED)
+            total = np.zeros(size)
+            for batch in batches:
+                add(total.reshape(shape), batch, shared.value)
+            touched = np.flatnonzero(total)
+            cuts = np.searchsorted(touched, np.arange(1, n_parts) * size // n_parts)
+            parts = [(part, positions, total[positions]) for part, positions in enumerate(np.split(touched, cuts))]
+            yield from _packed(parts).to_batches()
+
+        sums = self.rows.mapInArrow(measure, _SPARSE)
+        if n_parts > 1:
+            sums = sums.groupBy("part").applyInArrow(_add_up, _SPARSE)
         try:
-            return sum(_unpacked(sums.toArrow()), np.zeros(math.prod(shape))).reshape(shape)
+            return np.bincount(*_entries(sums.toArrow()), minlength=size).reshape(shape)
         finally:
             shared.destroy()
 
 
-def starting_points(
-    sample: DataFrame, key: str, fit: Callable[[pa.Table, Any], np.ndarray], settings: Sequence[Any]
-) -> list[np.ndarray]:
-    """``fit(sample, setting)`` for every setting, flattened, with the settings dealt out to tasks.
+def _packed(parts: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    return pa.Table.from_pylist(
+        [
+            {"part": part, "positions": positions.astype(np.int32).tobytes(), "values": values.tobytes()}
+            for part, positions, values in parts
+        ]
+    )
 
-    Each task gets a copy of the sample, ordered by ``key``, so the caller bounds its size. An empty
-    sample gives an empty list.
-    """
-    tasks = min(len(settings), sample.sparkSession.sparkContext.defaultParallelism)
 
-    def fit_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches)).sort_by(key)
-        for number in range(rows["_task"][0].as_py(), len(settings), tasks):
-            yield _packed(number, fit(rows, settings[number]))
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    positions, values = (b"".join(rows[name].to_pylist()) for name in ("positions", "values"))
+    return np.frombuffer(positions, np.int32), np.frombuffer(values)
 
-    copies = sample.withColumn("_task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
-    fitted = copies.repartitionById(tasks, F.col("_task")).mapInArrow(fit_share, _PACKED)
-    return list(_unpacked(fitted.toArrow().sort_by("number")))
 
-
-def _packed(number: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"number": [number], "doubles": [np.asarray(values, np.float64).tobytes()]})
-
-
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
-    return (np.frombuffer(cell.as_py()) for cell in rows["doubles"])
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(values for batch in batches for values in _unpacked(batch))
-    if np.ndim(total):
-        yield _packed(0, total)
+def _add_up(rows: pa.Table) -> pa.Table:
+    positions, values = _entries(rows)
+    positions, slots = np.unique(positions, return_inverse=True)
+    return _packed([(rows["part"][0].as_py(), positions, np.bincount(slots, values))])

@@ -61,13 +61,14 @@ def count_pairs(records: DataFrame, features: str, width: int) -> PairCounts:
         raise ValueError(f"A covariance matrix is limited to {MAX_WIDTH:,} features.")
     # An extra feature that every record has counts the records.
     listed = Partitioned.of(records.select(F.array_append(features, width).alias("indices")))
-    counts = listed.sum(_pair_counts, width + 1, (width + 1, width + 1))
+    counts = listed.sum(_add_pair_counts, width + 1, (width + 1, width + 1))
     return PairCounts(int(counts[-1, -1]), counts[:-1, :-1])
 
 
-def _pair_counts(partition: pa.Table, width: int) -> np.ndarray:
-    matrices = (SparseRows.of(batch).dense(np.arange(width)) for batch in partition.to_batches(4_096))
-    return sum(matrix.T @ matrix for matrix in matrices)
+def _add_pair_counts(counts: np.ndarray, batch: pa.RecordBatch, width: int) -> None:
+    for first in range(0, len(batch), 4_096):
+        matrix = SparseRows.of(batch.slice(first, 4_096)).dense(np.arange(width))
+        counts += matrix.T @ matrix
 
 
 def principal_axes(counts: PairCounts) -> PrincipalAxes:

@@ -156,18 +156,21 @@ def mixture_budget_search(
     max_parameters: int = 50,
     max_dimensions: int = 5,
     max_components: int = 5,
+    count_stored: bool = False,
     record_files: str | None = None,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Find the most accurate two-mixture classifier that has at most ``max_parameters``.
 
     Settings over the budget are listed but not fitted. Among equally accurate ones, ``best`` goes to
-    the fewest components, then the simplest covariance, then the fewest dimensions.
+    the fewest components, then the simplest covariance, then the fewest dimensions. The budget counts
+    free parameters, or with ``count_stored`` all cells of the arrays of means and covariances.
     """
     specimens = read_specimens(spark, data_dir, record_files, n_features)
     points, n_train = projected(specimens, n_features, max_dimensions)
     simplest_first = product(range(1, max_components + 1), COVARIANCE_KINDS, range(1, max_dimensions + 1))
-    sizes = {(d, k, kind): 2 * Shape(POISONOUS, d, k, kind).n_parameters for k, kind, d in simplest_first}
+    shapes = {(d, k, kind): Shape(POISONOUS, d, k, kind) for k, kind, d in simplest_first}
+    sizes = {setting: 2 * (shape.n_stored if count_stored else shape.n_parameters) for setting, shape in shapes.items()}
     accuracies = {}
     if affordable := [setting for setting, size in sizes.items() if size <= max_parameters]:
         verdicts = [f"log_densities[{2 * n}] >= log_densities[{2 * n + 1}]" for n in range(len(affordable))]

@@ -112,6 +112,23 @@ def test_density_fits_have_their_shape_and_stated_density(ran, dense):
         assert np.allclose(cells.negative_log_density, -log_densities(cells[["x", "y"]].values, model))
 
 
+def test_further_em_steps_gain_nothing_on_the_density_fits(ran, dense):
+    points = dense.points[dense.train & (dense.labels == 1)]
+    for (_, kind), model in ran(clusters.mixture_density_fits).pandas().groupby(["components", "covariance"]):
+        for _ in range(100):
+            joint = np.array([log_densities(points, model.iloc[[part]]) for part in range(len(model))])
+            shares = np.exp(joint - np.logaddexp.reduce(joint)) + 1e-300
+            weights, means = shares.mean(axis=1), shares @ points / shares.sum(axis=1)[:, None]
+            spreads = np.array([np.cov(points.T, aweights=own, bias=True) for own in shares])
+            if kind == "tied":
+                spreads[:] = np.tensordot(weights, spreads, 1)
+            elif kind != "full":
+                spreads = np.eye(2) * (spreads if kind == "diag" else spreads.trace(0, 1, 2)[:, None, None] / 2)
+            model = model.assign(weight=weights, mean_x=means[:, 0], mean_y=means[:, 1], cov_xy=spreads[:, 0, 1])
+            model = model.assign(var_x=spreads[:, 0, 0] + 1e-6, var_y=spreads[:, 1, 1] + 1e-6)
+        assert log_densities(points, model).mean() - model.mean_log_density.max() < 0.001
+
+
 def test_mixture_classifier_follows_the_larger_density(ran, dense):
     run = ran(clusters.mixture_classifier)
     rows = run.pandas().sort_values("line_id")
