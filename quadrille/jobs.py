@@ -52,6 +52,7 @@ SUBJECTS = {
         reports.flight_eda_report,
         reports.delay_cause_means,
         reports.diverted_delay_report,
+        reports.diverted_delayed_flights,
         reports.frequently_delayed_flights,
         reports.approx_delay_quantiles,
         network.airport_pagerank,

@@ -1,21 +1,11 @@
-"""Tree learners with the settings that the delay models share, and the rules of a tree at any depth."""
+"""Tree learners with the settings that the delay models share, and the rules of a tree as a table."""
 
 from __future__ import annotations
 
-import re
-import textwrap
 from collections.abc import Sequence
-from itertools import groupby
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    GBTClassifier,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.models.training import SEED
@@ -39,47 +29,18 @@ def weighted_boosting(trees: int = 50) -> GBTClassifier:
     return GBTClassifier(maxIter=trees, maxDepth=DEPTH, weightCol="weight", seed=SEED)
 
 
-class CutTree(NamedTuple):
-    """A tree as nested if-else text, and the label that it gives to each leaf of the uncut tree."""
+def tree_rules(spark: SparkSession, saved_tree: str, inputs: Sequence[str]) -> DataFrame:
+    """One row per node of a saved tree on numeric ``inputs``, read by Spark from the model's node table.
 
-    rules: str
-    predictions: np.ndarray
-
-
-def tree_rules(tree: DecisionTreeClassificationModel, inputs: Sequence[str]) -> str:
-    """The tree as if-else text, indented by one space per level, with the names of its ``inputs``."""
-    _, rules = tree.toDebugString.split("\n", 1)
-    return re.sub(r"feature (\d+)", lambda match: inputs[int(match[1])], textwrap.dedent(rules))
-
-
-def cut_tree(rules: str, leaf_counts: np.ndarray, depth: int) -> CutTree:
-    """The tree that would have grown with a smaller ``depth``, from the rules of a deeper one.
-
-    A split never depends on the levels below it, so the shallower tree is the top of the deeper
-    one. ``leaf_counts`` has the training rows per leaf, from left to right, and label.
+    From ``node`` 0 on, a record goes to ``then_node`` if its ``input`` is at most ``threshold``, and to
+    ``else_node`` if not. These four are null in a leaf, which gives its ``prediction``.
     """
-
-    def level(line: str) -> int:
-        return len(line) - len(line.lstrip())
-
-    def is_leaf(line: str) -> bool:
-        return line.lstrip().startswith("Predict:")
-
-    lines, predictions = [], []
-    for is_cut, run in groupby(rules.splitlines(), lambda line: is_leaf(line) or level(line) >= depth):
-        subtree = list(run)
-        if is_cut:
-            leaves = leaf_counts[len(predictions) :][: sum(map(is_leaf, subtree))]
-            predictions += [leaves.sum(axis=0).argmax()] * len(leaves)
-            subtree = [f"{' ' * level(subtree[0])}Predict: {predictions[-1]}"]
-        lines += subtree
-    return CutTree("\n".join(lines), np.array(predictions))
-
-
-def count_by_leaf(tree: DecisionTreeClassificationModel, rows: DataFrame) -> np.ndarray:
-    """The number of ``(label, features)`` rows per leaf, from left to right, and label 0 or 1."""
-    counts = np.zeros(((tree.numNodes + 1) // 2, 2), np.int64)
-    reached = tree.transform(rows, {tree.leafCol: "leaf"}).groupBy(F.expr("int(leaf)"), "label").count()
-    leaves, labels, sizes = map(np.asarray, reached.toArrow().columns)
-    counts[leaves, labels] = sizes
-    return counts
+    nodes = spark.read.parquet(f"{saved_tree}/data")
+    rule = {
+        "input": F.lit(list(inputs))[F.col("split.featureIndex")],
+        "threshold": F.col("split.leftCategoriesOrThreshold")[0],
+        "then_node": F.col("leftChild"),
+        "else_node": F.col("rightChild"),
+    }
+    columns = [F.when(F.col("leftChild") >= 0, value).alias(name) for name, value in rule.items()]
+    return nodes.select(F.col("id").alias("node"), *columns, F.col("prediction").cast("int"))

@@ -9,7 +9,6 @@ from quadrille.runtime import broadcast_if_small, checkpoint, checkpoint_with
 
 RANK_STEPS_PER_CHECKPOINT = 8
 PATH_STEPS_PER_CHECKPOINT = 4
-ROWS_OF_ONE_PARTITION = 100_000
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -47,7 +46,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     )
     moved = float(n_nodes)
     while moved > tolerance * n_nodes:
-        ranks = _unshuffled_if_tiny(ranks, n_moves)
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
             ranks = (
                 ranks.join(moves, F.expr("node <=> source"))
@@ -68,12 +66,11 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     are those that the step before improved. Among equal costs the shorter path wins, so no path
     visits a node twice.
     """
-    n_edges, n_sources = edges.selectExpr("count(*)", "approx_count_distinct(source)").first()
+    n_edges = edges.count()
     onward = broadcast_if_small(edges.selectExpr("source AS target", "target AS next", "cost next_cost"), n_edges)
     best = edges.where("source <> target").selectExpr("source", "target", "cost", "array(source, target) AS path")
     steps = 0
     while True:
-        best = _unshuffled_if_tiny(best, n_sources * n_edges)
         for _ in range(PATH_STEPS_PER_CHECKPOINT):
             steps += 1
             best = _extend_paths(best, onward, steps)
@@ -82,11 +79,6 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
             return best
 
 
-def _unshuffled_if_tiny(rows: DataFrame, rows_per_step: int) -> DataFrame:
-    """Spare a tiny graph its shuffles, each of which would end up as one partition anyway."""
-    return rows.coalesce(1) if rows_per_step <= ROWS_OF_ONE_PARTITION else rows
-
-
 def _extend_paths(best: DataFrame, onward: DataFrame, n_edges: int) -> DataFrame:
     """Keep the cheapest of the known paths and of the extensions of those with ``n_edges`` edges."""
     extendable = f"known.target = onward.target AND size(path) = {n_edges + 1} AND NOT array_contains(path, next)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
+from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.vectors import positive_probability
 from quadrille.models.training import SEED, assembler, cached_for_training, fit_encoding, with_binary_label
-from quadrille.models.trees import count_by_leaf, cut_tree, decision_tree, tree_rules, weighted_forest
+from quadrille.models.trees import decision_tree, tree_rules, weighted_forest
 from quadrille.operators.joins import union_all
 from quadrille.operators.metrics import binary_confusion, roc_auc
 from quadrille.operators.preparation import class_counts, class_weight, fill_missing, in_years, split_by_year
@@ -28,7 +28,7 @@ from quadrille.plans.flights.inputs import (
     read_records,
 )
 from quadrille.plans.flights.training_tables import BINNED_DELAYS, read_binned_records
-from quadrille.runtime import broadcast_if_small, checkpoint, collect_at_most, in_parallel, small_table
+from quadrille.runtime import broadcast_if_small, checkpoint, collect_at_most, in_parallel, scratch_path, small_table
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import (
     DELAY_STATES,
@@ -69,8 +69,7 @@ def delay_tree_sweep(
 ) -> DataFrame:
     """Count the hits and misses of decision trees of several depths, with and without weather.
 
-    Only the deepest tree is grown; the others are its top levels. Saves ``tree_rules``, each tree as
-    if-else text, and ``input_null_counts``.
+    Saves ``tree_rules``, with one row per tree and node, and ``input_null_counts``.
     """
     records = read_binned_records(spark, data_dir, [*SCHEDULE_INPUTS, LABEL])
     records = with_binary_label(checkpoint(split_by_year(records, "year", last_training_year)))
@@ -78,24 +77,19 @@ def delay_tree_sweep(
     n_train = train.count()
     with cached_for_training(train, "record_id", n_train) as cached:
 
-        def fit_and_test(feature_set: str) -> list[tuple]:
-            vectors = assembler(TREE_INPUTS[feature_set]).transform
-            deepest = decision_tree(max(depths)).fit(vectors(cached))
-            rules = tree_rules(deepest, TREE_INPUTS[feature_set])
-            trained, tested = (count_by_leaf(deepest, vectors(part)) for part in (cached, test))
-            results = []
-            for depth in depths:
-                tree = cut_tree(rules, trained, depth)
-                (tn, fn), (fp, tp) = (tested[tree.predictions == label].sum(axis=0) for label in (0, 1))
-                results.append((feature_set, depth, tree.rules, n_train, tp + fn, fp + tn, tp, fn, fp, tn))
-            return results
-
-        rows = chain.from_iterable(in_parallel(spark, fit_and_test, TREE_INPUTS))
-    trees = small_table(spark, rows, f"feature_set string, max_depth int, rules string, {TEST_COUNTS}")
-    Outputs(spark, output_dir).save_all(
-        {"tree_rules": trees.select("feature_set", "max_depth", "rules"), "input_null_counts": null_counts(records)}
-    )
-    return trees.drop("rules")
+        def fit_and_test(setting: tuple[str, int]) -> tuple[tuple, DataFrame]:
+            feature_set, depth = setting
+            vectors, saved_tree = assembler(TREE_INPUTS[feature_set]).transform, scratch_path(spark, "tree")
+            tree = decision_tree(depth).fit(vectors(cached))
+            tree.save(saved_tree)
+            tp, fn, fp, tn = binary_confusion(tree.transform(vectors(test))).select("tp", "fn", "fp", "tn").first()
+            rules = tree_rules(spark, saved_tree, TREE_INPUTS[feature_set])
+            named = rules.select(F.lit(feature_set).alias("feature_set"), F.lit(depth).alias("max_depth"), "*")
+            return (*setting, n_train, tp + fn, fp + tn, tp, fn, fp, tn), named
+
+        counts, rules = zip(*in_parallel(spark, fit_and_test, product(TREE_INPUTS, depths)))
+    Outputs(spark, output_dir).save_all({"tree_rules": union_all(rules), "input_null_counts": null_counts(records)})
+    return small_table(spark, counts, f"feature_set string, max_depth int, {TEST_COUNTS}")
 
 
 def delay_year_backtest(spark: SparkSession, data_dir: str, *, depth: int = 5) -> DataFrame:

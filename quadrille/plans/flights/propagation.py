@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.delays import DELAY_THRESHOLD
@@ -12,6 +12,7 @@ from quadrille.functions.times import HOUR, as_timestamp, period_start
 from quadrille.models.belief_network import fit_belief_network
 from quadrille.models.kmeans import fit_centers, nearest_center
 from quadrille.models.training import cached_for_training
+from quadrille.operators.joins import union_all
 from quadrille.operators.ranking import top_ranked
 from quadrille.plans.flights.features import (
     LEAD_HOURS,
@@ -28,8 +29,6 @@ from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import HAZARDS, HORIZONS, SIDES, STATE_YEARS
 from quadrille.sources.tables import read_table
 
-# Longer delays count as this many minutes, so that one absurd record cannot make a state of its own.
-LONGEST_STATE_DELAY = 120
 STATE_TOLERANCE_MINUTES = 0.5
 
 # Each event of the network, with the events that it depends on.
@@ -45,21 +44,21 @@ CAUSES = {
 OUTCOMES = ["leaves_late", "arrives_late"]
 
 
-def _hourly_snapshots(flights: DataFrame, n_airports: int) -> DataFrame:
-    """``(hour, lateness)``: the mean lateness of the hour's departures at each airport.
+def _hourly_snapshots(airport_hours: DataFrame, year: int, n_airports: int) -> DataFrame:
+    """``(hour, year, lateness)``: the mean lateness of every hour's departures at each airport.
 
-    The ``n_airports`` busiest have an entry each, and all others share the first.
+    The ``n_airports`` busiest of ``year`` have an entry each, and all others share the first.
     """
-    busiest = top_ranked(flights.groupBy("origin").count(), [F.desc("count"), "origin"], n_airports)
+    departures = airport_hours.where(F.col("year") == year).groupBy("origin").agg(F.sum("n_flights").alias("total"))
+    busiest = top_ranked(departures, [F.desc("total"), "origin"], n_airports)
+    entries = f"transform(sequence(0, {n_airports}), entry -> coalesce(minutes[entry], 0))"
     return (
-        flights.withColumn("hour", period_start(known_at("dep_delay"), HOUR))
-        .where("hour IS NOT NULL")
-        .join(broadcast_if_small(busiest, n_airports), "origin", "left")
-        .groupBy("hour", F.expr("coalesce(rank, 0) AS entry"))
-        .agg(F.expr(f"avg(least(greatest(dep_delay, 0), {LONGEST_STATE_DELAY})) AS minutes"))
-        .groupBy("hour")
+        airport_hours.join(broadcast_if_small(busiest, n_airports), "origin", "left")
+        .groupBy("hour", "year", F.expr("coalesce(rank, 0) AS entry"))
+        .agg(F.expr("sum(minutes) / sum(n_flights) AS minutes"))
+        .groupBy("hour", "year")
         .agg(F.expr("map_from_entries(collect_list((entry, minutes))) AS minutes"))
-        .selectExpr("hour", f"transform(sequence(0, {n_airports}), entry -> coalesce(minutes[entry], 0)) lateness")
+        .selectExpr("hour", "year", f"{entries} AS lateness")
     )
 
 
@@ -70,6 +69,7 @@ def delay_state_features(
     years: Sequence[int] = STATE_YEARS,
     n_states: int = 5,
     n_airports: int = 30,
+    longest_delay: float | None = None,
 ) -> DataFrame:
     """Give each flight the state that the whole network was in two and four hours before departure.
 
@@ -77,22 +77,32 @@ def delay_state_features(
     ``years`` are clustered into typical states (after Rebollo and Balakrishnan 2014), numbered from
     the calmest, 0, to the most disrupted. ``delay_state_YEAR_Hh`` is that year's state nearest to
     the last clock hour that was over H hours before departure. It is null if nothing left in that
-    hour or year. A year's states sum up all of it, so only for later flights are they free of hindsight.
+    hour or year. A year's states and busiest airports come from all of that year and from nothing else,
+    so they are free of hindsight for the flights of later years.
+
+    Delays count in full. If a feed holds absurd ones, which would get states of their own, ``longest_delay``
+    makes all longer delays count as that many minutes.
     """
     flights = checkpoint(read_flights(spark, data_dir, "origin", "utc", "dep_delay"))
-    snapshots = checkpoint(
-        _hourly_snapshots(flights, n_airports).withColumn("year", F.year(as_timestamp(F.col("hour"))))
+    lateness = F.least(F.greatest("dep_delay", F.lit(0)), F.lit(longest_delay))
+    airport_hours = checkpoint(
+        flights.groupBy("origin", period_start(known_at("dep_delay"), HOUR).alias("hour"))
+        .agg(F.sum(lateness).alias("minutes"), F.count("*").alias("n_flights"))
+        .where("hour IS NOT NULL")
+        .withColumn("year", F.year(as_timestamp(F.col("hour"))))
     )
 
-    def state_in(year: int) -> Column:
-        hours = snapshots.where(F.col("year") == year)
-        if not (n_hours := hours.count()):
-            return F.lit(None).cast("int")
-        with cached_for_training(hours, "hour", n_hours) as cached:
-            centers = fit_centers(cached, "lateness", n_states, STATE_TOLERANCE_MINUTES)
-        return nearest_center("lateness", centers[centers.sum(axis=1).argsort()])["cluster"]
-
-    states = checkpoint(snapshots.select("hour", F.array(*in_parallel(spark, state_in, years)).alias("states")))
+    def states_of(year: int) -> DataFrame:
+        snapshots = checkpoint(_hourly_snapshots(airport_hours, year, n_airports))
+        hours, state = snapshots.where(F.col("year") == year), F.lit(None).cast("int")
+        if n_hours := hours.count():
+            with cached_for_training(hours, "hour", n_hours) as cached:
+                centers = fit_centers(cached, "lateness", n_states, STATE_TOLERANCE_MINUTES)
+            state = nearest_center("lateness", centers[centers.sum(axis=1).argsort()])["cluster"]
+        return snapshots.select("hour", F.lit(year).alias("state_year"), state.alias("state"))
+
+    by_year = F.array(*[F.expr(f"max(state) FILTER (WHERE state_year = {year})") for year in years])
+    states = checkpoint(union_all(in_parallel(spark, states_of, years)).groupBy("hour").agg(by_year.alias("states")))
     states = broadcast_if_small(states, states.count())
     for hours in HORIZONS:
         named = [f"states[{number}] AS delay_state_{year}_{hours}h" for number, year in enumerate(years)]

@@ -77,6 +77,12 @@ def diverted_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("report")
 
 
+def diverted_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delayed departures that were also diverted, each once, with their elapsed time."""
+    diverted = read_table(spark, data_dir, "flights").where("dep_del15 = 1 AND div_distance IS NOT NULL")
+    return diverted.select("flight_id", *ROUTE, "dep_delay", "div_distance", "div_actual_elapsed_time").distinct()
+
+
 def frequently_delayed_flights(spark: SparkSession, data_dir: str, *, n_services: int = 100) -> DataFrame:
     """Find the scheduled services that leave late most often. Copies of a flight count once."""
     services = (

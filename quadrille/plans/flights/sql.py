@@ -77,6 +77,11 @@ FROM flights WHERE dep_del15 = 1 AND div_distance IS NOT NULL
 GROUP BY GROUPING SETS ((origin, month), ())
 """
 
+DIVERTED_DELAYED_FLIGHTS = """
+SELECT DISTINCT flight_id, origin, dest, dep_delay, div_distance, div_actual_elapsed_time
+FROM flights WHERE dep_del15 = 1 AND div_distance IS NOT NULL
+"""
+
 FREQUENTLY_DELAYED_FLIGHTS = """
 WITH services AS (
     SELECT op_unique_carrier, op_carrier_fl_num, origin, dest,

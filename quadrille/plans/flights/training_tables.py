@@ -20,7 +20,7 @@ from quadrille.operators.preparation import (
 from quadrille.operators.profiling import column_profile, columns_of_kind
 from quadrille.operators.ranking import top_ranked
 from quadrille.plans.flights.inputs import COMPLETED, FULLY_TIMED, LABEL, LAST_TRAINING_YEAR, read_records
-from quadrille.runtime import checkpoint, small_table
+from quadrille.runtime import small_table, stage
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import DELAY_STATES, HAZARD_FLAGS_2H, PAGERANKS, PREVIOUS_DELAYS, TRAILING_DELAYS
 from quadrille.sources.tables import read_table
@@ -44,7 +44,7 @@ def read_binned_records(spark: SparkSession, data_dir: str, columns: Sequence[st
 
 def with_class_weights(records: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Add the ``weight`` that balances the classes of the training subset, and count those classes."""
-    records = checkpoint(records)
+    records = stage(records)
     counts = class_counts(records.where("subset = 'train'"))
     return records.withColumn("weight", class_weight(counts)), counts
 

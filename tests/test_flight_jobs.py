@@ -110,6 +110,22 @@ def test_delay_states_tell_a_disrupted_hour_from_a_calm_one(spark, deliver):
     assert sorted(rows_of(states)) == [*expected, (99, None, None, None, None)]
 
 
+def test_later_flights_do_not_change_earlier_states_and_long_delays_count_in_full(spark, deliver):
+    def flights(origin, year, delays):
+        return [
+            {"flight_id": 100 * year + day, "origin": origin, "utc": datetime(year, 5, day + 1), "dep_delay": delay}
+            for day, delay in enumerate(delays)
+        ]
+
+    def states(data_dir):
+        found = propagation.delay_state_features(spark, data_dir, years=[2016], n_states=2, n_airports=1)
+        return sorted(rows_of(found.where("flight_id < 100").select("flight_id", "delay_state_2016_2h")))
+
+    asking = [{"flight_id": day, "origin": "HUB", "utc": datetime(2016, 5, day + 1, 5)} for day in range(4)]
+    before = states(deliver(flights=asking + flights("HUB", 2016, [125, 175, 125, 175])))
+    assert before == [(0, 0), (1, 1), (2, 0), (3, 1)] == states(deliver(flights=flights("NEW", 2017, [900] * 20)))
+
+
 def test_probability_network_is_informative_and_calibrated_on_later_years(on_sample, sample_dir):
     run = on_sample(propagation.delay_probability_network)
     flights = run.pandas()

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from quadrille.operators.profiling import null_counts
 from quadrille.plans.flights import alerts, predictors, stacks
 from quadrille.sources.outputs import Outputs
 from tests.support import pairwise_auc, rows_of, run_sql
@@ -67,11 +68,16 @@ def test_tree_sweep_covers_both_feature_sets_at_four_depths(on_sample, sample_di
     assert len(run.pandas().groupby(["feature_set", "max_depth"])) == 8
     for row in run.pandas().itertuples():
         assert_sound_confusion(row, 2018, sample_dir)
-    rules = run.saved("tree_rules").groupby("feature_set").rules.sum()
+    rules = run.saved("tree_rules").groupby("feature_set").input.agg(set)
     assert "origin_fog_2h" in rules["weather"] and "origin_fog_2h" not in rules["no_weather"]
     assert not run.saved("input_null_counts").any(axis=None)
 
 
+def test_null_counts_count_each_column(spark):
+    rows = spark.sql("VALUES (1, NULL, 'x'), (2, NULL, NULL), (3, 0, '') AS rows(full, sparse, text)")
+    assert rows_of(null_counts(rows)) == [(0, 2, 1)]
+
+
 def test_backtest_trains_on_earlier_years_only(on_sample, sample_dir):
     years = on_sample(predictors.delay_year_backtest).pandas()
     assert sorted(years.test_year) == [2016, 2017, 2018, 2019]

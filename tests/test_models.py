@@ -1,4 +1,4 @@
-"""The fitted models reach their optimum over several partitions, starting from a small sample."""
+"""The fitted models reach their optimum over several partitions."""
 
 import numpy as np
 import pytest
@@ -9,9 +9,10 @@ from quadrille.models.belief_network import fit_belief_network
 from quadrille.models.descent import run_together, search
 from quadrille.models.stacking import fit_stack
 from quadrille.models.training import assembler, with_binary_label
-from quadrille.models.trees import count_by_leaf, cut_tree, decision_tree, tree_rules
+from quadrille.models.trees import decision_tree, tree_rules
 from quadrille.operators.terms import learn_vocabulary
-from quadrille.plans.topics.inputs import counted_terms, topic_sizes
+from quadrille.plans.topics.inputs import TRAIN, counted_terms, read_posts, topic_sizes
+from quadrille.plans.topics.logistic import train_logistic
 from quadrille.runtime import small_table
 from tests.support import assert_same_rows, rows_of
 
@@ -37,11 +38,18 @@ def weights_and_slopes(classifiers, strength):
     return weights, strength * COUNTS.T @ errors
 
 
-def test_partial_sums_add_up_through_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(passes, "MOST_NUMBERS_RECEIVED", 1)
-    numbers = passes.Partitioned.of(spark.range(15, numPartitions=18))
-    total = numbers.sum(lambda rows, factor: np.array([len(rows), factor * np.sum(rows["id"])]), 2, [2])
-    assert list(total) == [15, 210]
+@pytest.mark.parametrize("most_received", [10, 1_000], ids=["by_range", "at_once"])
+def test_partial_sums_add_up(spark, monkeypatch, most_received):
+    def add(total, rows, factor):
+        total += [len(rows), 0, factor * sum(rows["id"].to_pylist())]
+
+    monkeypatch.setattr(passes, "MOST_NUMBERS_RECEIVED", most_received)
+    assert list(passes.Partitioned.of(spark.range(15, numPartitions=18)).sum(add, 2, [3])) == [15, 0, 210]
+
+
+def test_a_search_that_cannot_converge_raises():
+    with pytest.raises(RuntimeError, match="did not converge"):
+        run_together([search(np.ones(2), np.zeros(2), False, 1e-9)], lambda points: [(1.0, np.ones(2), np.ones(2))])
 
 
 def test_searches_find_the_known_minima_of_penalized_squares():
@@ -55,13 +63,22 @@ def test_searches_find_the_known_minima_of_penalized_squares():
     assert list(lasso) == pytest.approx([2, 0, -1, 0.5]) and lasso[1] == 0
 
 
-@pytest.mark.parametrize("most_weights", [20, 8], ids=["broadcast_in_turns", "weights_in_a_table"])
-def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypatch, most_weights):
-    monkeypatch.setattr(logistic, "MOST_WEIGHTS", most_weights)
-    monkeypatch.setattr(logistic, "SAMPLE_ENTRIES", 40)
+def test_logistic_fit_of_the_sample_posts_is_optimal(spark, sample_dir):
+    trained = train_logistic(read_posts(spark, sample_dir), [1.0])
+    model, entries = trained.classifiers, trained.entries.where(TRAIN).toPandas()
+    topics = entries.groupby("post_id").topic.first()
+    counts = entries.dropna().pivot(index="post_id", columns="term", values="occurrences").reindex(topics.index)
+    weights = np.stack(model.vocabulary.terms.toPandas().set_index("term").weights[counts.columns])
+    counts = counts.fillna(0).values
+    errors = 1 / (1 + np.exp(-counts @ weights - model.intercepts)) - (topics.to_numpy()[:, None] == model.topics)
+    assert np.abs(weights + counts.T @ errors).max() < 0.02 and np.abs(errors.sum(axis=0)).max() < 0.02
+
+
+def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypatch):
+    monkeypatch.setattr(logistic, "WEIGHTS_PER_PASS", 20)
     monkeypatch.setattr(logistic, "LEAST_ENTRIES_PER_TASK", 100)
     with matrix_of_posts() as matrix:
-        assert matrix.posts.partitions > 1 and matrix.sample_share < 0.2
+        assert matrix.posts.partitions > 1
         weights, slopes = weights_and_slopes(logistic.fit_logistic(matrix, [2.0]), 2.0)
         assert np.allclose(weights + slopes, 0, atol=0.01)
 
@@ -75,8 +92,7 @@ def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypa
         assert np.allclose((weights + slopes)[kept], 0, atol=0.01)
 
 
-def test_mixtures_recover_planted_components_from_all_points(spark, monkeypatch):
-    monkeypatch.setattr(mixture, "SAMPLE_POINTS", 40)
+def test_mixtures_recover_planted_components_from_all_points(spark):
     random = np.random.default_rng(3)
     parts = [random.normal(size=(n, 2)) @ [[1, 0.5], [0, scale]] + at for n, scale, at in [(300, 0.3, -9), (100, 1, 9)]]
     rows = [(1, list(point)) for point in np.vstack(parts)] + [(0, [2.0, 2.0])] * 5
@@ -98,6 +114,10 @@ def test_mixtures_recover_planted_components_from_all_points(spark, monkeypatch)
     assert np.allclose(on_copies.mixture.means, 2) and np.isfinite(on_copies.mean_log_density)
 
 
+def test_stored_cells_of_each_kind_of_mixture():
+    assert [mixture.Shape(1, 3, 2, kind).n_stored for kind in ("spherical", "tied", "diag", "full")] == [8, 15, 12, 24]
+
+
 def test_belief_network_sums_over_missing_evidence(spark):
     rows = small_table(spark, [(1, 1)] * 2 + [(0, 0)] * 5 + [(0, 1), (None, 1)], "cause int, effect int")
     network = fit_belief_network(rows, {"cause": [], "effect": ["cause"]})
@@ -105,15 +125,18 @@ def test_belief_network_sums_over_missing_evidence(spark):
     assert_same_rows(rows_of(beliefs), [(1, 3 / 4), (0, 2 / 8), (None, 0.3 * 3 / 4 + 0.7 * 2 / 8)])
 
 
-def test_cutting_a_deep_tree_gives_the_shallow_tree(spark):
+def test_following_the_rules_of_a_tree_gives_its_predictions(spark, output_dir):
     rows = spark.range(400, numPartitions=1).selectExpr("id % 20 AS x", "id DIV 20 AS y", "pmod(hash(id), 30) AS noise")
     train = with_binary_label(assembler(["x", "y"]).transform(rows.selectExpr("*", "int(x + y + noise > 33) AS label")))
-    deep, shallow = decision_tree(5).fit(train), decision_tree(3).fit(train)
-    cut = cut_tree(tree_rules(deep, ["x", "y"]), count_by_leaf(deep, train), 3)
-    leaves = deep.transform(train, {deep.leafCol: "leaf"}).select("features", "leaf")
-    expected = rows_of(shallow.transform(leaves).select("leaf", "prediction").distinct())
-    assert sorted(expected) == list(enumerate(cut.predictions)) and len(cut.predictions) > 8
-    assert cut.rules.count("Predict") <= 8
+    tree = decision_tree(5).fit(train)
+    tree.save(output_dir)
+    rules = {rule.node: rule for rule in tree_rules(spark, output_dir, ["x", "y"]).collect()}
+    assert len(rules) == tree.numNodes > 15
+    for row in tree.transform(train).collect():
+        rule = rules[0]
+        while rule.input:
+            rule = rules[rule.then_node if row[rule.input] <= rule.threshold else rule.else_node]
+        assert rule.prediction == row.prediction
 
 
 def test_out_of_fold_stacking_distrusts_a_model_that_memorizes(spark):

@@ -116,7 +116,6 @@ def test_absurd_value_does_not_spoil_later_trailing_sums(spark):
 
 @pytest.fixture
 def large_graph_plans(monkeypatch):
-    monkeypatch.setattr(graph, "ROWS_OF_ONE_PARTITION", 0)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
 
 
