@@ -43,47 +43,61 @@ def ngram_file_ingest(
     return parsed
 
 
-def ngram_word_summary(spark: SparkSession, data_dir: str, *, list_length: int = 10) -> DataFrame:
+def ngram_word_summary(
+    spark: SparkSession, data_dir: str, *, ngram_files: str | None = None, list_length: int = 10
+) -> DataFrame:
     """List the most and least frequent words, weighted by phrase count, and count all words."""
-    totals = word_totals(read_ngrams(spark, data_dir))
+    totals = word_totals(read_ngrams(spark, data_dir, ngram_files))
     extremes = both_ends(totals, F.col("total"), ["word"], list_length)
     return extremes.withColumn("vocabulary_size", totals.agg(F.count("total")).scalar())
 
 
 def ngram_neighbor_summary(
-    spark: SparkSession, data_dir: str, *, list_length: int = 10, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ngram_files: str | None = None,
+    list_length: int = 10,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """List the words with the most and the fewest distinct neighbors.
 
     Also saves ``neighbor_sample``, the counts of a random 1% of the words, for plotting.
     """
-    counts = checkpoint(neighbor_counts(phrase_contexts(read_ngrams(spark, data_dir))))
+    counts = checkpoint(neighbor_counts(phrase_contexts(read_ngrams(spark, data_dir, ngram_files))))
     Outputs(spark, output_dir).save("neighbor_sample", counts.where(in_sample("word", SAMPLE_FRACTION)))
     return both_ends(counts, F.col("neighbors"), ["word"], list_length)
 
 
 def neighbor_count_sample(
-    spark: SparkSession, data_dir: str, *, fraction: float = SAMPLE_FRACTION, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ngram_files: str | None = None,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = 0,
 ) -> DataFrame:
     """Count the neighbors of a repeatable random sample of the words, over the whole corpus."""
-    contexts = phrase_contexts(read_ngrams(spark, data_dir))
+    contexts = phrase_contexts(read_ngrams(spark, data_dir, ngram_files))
     return neighbor_counts(contexts, of_words=in_sample("word", fraction, seed))
 
 
 def neighbor_count_histogram(
-    spark: SparkSession, data_dir: str, *, bins: int = 50, cutoff: int = 6_000
+    spark: SparkSession, data_dir: str, *, ngram_files: str | None = None, bins: int = 50, cutoff: int = 6_000
 ) -> DataFrame:
     """Bin the words by number of neighbors, counting the long tail above ``cutoff`` apart."""
-    counts = neighbor_counts(phrase_contexts(read_ngrams(spark, data_dir)))
+    counts = neighbor_counts(phrase_contexts(read_ngrams(spark, data_dir, ngram_files)))
     return histogram(counts, "neighbors", bins, cutoff).withColumnRenamed("n_rows", "n_words")
 
 
-def ranking_overlap(spark: SparkSession, data_dir: str, *, list_length: int = 1_000) -> DataFrame:
+def ranking_overlap(
+    spark: SparkSession, data_dir: str, *, ngram_files: str | None = None, list_length: int = 1_000
+) -> DataFrame:
     """Measure how far the words with most or fewest neighbors are also the most or least frequent.
 
     A high overlap means that frequency, which is cheap, can stand in for the number of neighbors.
     """
-    ngrams = read_ngrams(spark, data_dir)
+    ngrams = read_ngrams(spark, data_dir, ngram_files)
     by_neighbors = both_ends(neighbor_counts(phrase_contexts(ngrams)), F.col("neighbors"), ["word"], list_length)
     by_total = both_ends(word_totals(ngrams), F.col("total"), ["word"], list_length)
     sides = spark.sql("VALUES ('top'), ('bottom') AS sides(side)")
@@ -97,14 +111,19 @@ def ranking_overlap(spark: SparkSession, data_dir: str, *, list_length: int = 1_
 
 
 def approx_frequent_words(
-    spark: SparkSession, data_dir: str, *, list_length: int = 1_000, counters: int = 50_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ngram_files: str | None = None,
+    list_length: int = 1_000,
+    counters: int = 50_000,
 ) -> DataFrame:
     """Estimate the most frequent words and the vocabulary size with fixed memory per task.
 
     Stop words are left out. Totals are off by less than the sum of all totals over ``counters``.
     """
     occurrences = without_words(
-        word_occurrences(read_ngrams(spark, data_dir)), read_table(spark, data_dir, "stop_words")
+        word_occurrences(read_ngrams(spark, data_dir, ngram_files)), read_table(spark, data_dir, "stop_words")
     ).withColumnRenamed("ngram_count", "weight")
     estimates = heavy_words(occurrences, max(counters, list_length))
     return top_ranked(estimates, [F.desc("estimated_total"), "word"], list_length).withColumn(
@@ -112,11 +131,13 @@ def approx_frequent_words(
     )
 
 
-def approx_neighbor_counts(spark: SparkSession, data_dir: str, *, precision: int = 11) -> DataFrame:
+def approx_neighbor_counts(
+    spark: SparkSession, data_dir: str, *, ngram_files: str | None = None, precision: int = 11
+) -> DataFrame:
     """Estimate every word's number of neighbors, shuffling one sketch per word instead of pairs."""
     other_word = F.nullif(F.col("neighbor"), F.col("word"))
     return (
-        cooccurrences(phrase_contexts(read_ngrams(spark, data_dir)))
+        cooccurrences(phrase_contexts(read_ngrams(spark, data_dir, ngram_files)))
         .groupBy("word")
         .agg(estimated_distinct(other_word, precision).alias("estimated_neighbors"))
     )

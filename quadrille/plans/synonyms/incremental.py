@@ -1,7 +1,8 @@
 """Merge newly delivered n-gram files into stored results without going over the old corpus again.
 
 The first run in an ``output_dir`` stores the results of the ``ngrams`` table. That run and every
-later one then merge the delivered files whose names are not recorded yet.
+later one then merge the delivered files whose names are not recorded yet. The name of a text file is
+its whole path, and files that are recorded are not read again.
 """
 
 from __future__ import annotations
@@ -10,22 +11,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.operators.cooccurrence import build_stripes, phrase_contexts, word_totals
+from quadrille.operators.cooccurrence import WordLists, build_stripes, phrase_contexts, word_totals
 from quadrille.plans.synonyms.inputs import BASIS_SIZE, VOCABULARY_SIZE, read_ngrams, saved_word_lists
-from quadrille.runtime import broadcast_if_small, checkpoint, spread
+from quadrille.runtime import checkpoint, small_table, spread
 from quadrille.sources.ngrams import usable_ngrams
 from quadrille.sources.outputs import GrowingTable, Outputs
-from quadrille.sources.tables import read_lines, read_table
+from quadrille.sources.tables import list_files, read_lines, read_table
+
+FILES_PER_MERGE = 10_000
 
 
 def merge_new_files(
-    table: GrowingTable, lines: DataFrame, changed_rows: Callable[[DataFrame, DataFrame], DataFrame]
+    table: GrowingTable,
+    data_dir: str,
+    ngram_files: str | None,
+    changed_rows: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Upsert ``changed_rows(new_ngrams, stored_rows)`` for the unmerged files; return the table."""
-    new_files = checkpoint(lines.select("file_name").distinct().join(table.sources(), "file_name", "left_anti"))
-    if n_new_files := new_files.count():
-        new_lines = spread(lines).join(broadcast_if_small(new_files, n_new_files), "file_name", "left_semi")
-        table.add(changed_rows(usable_ngrams(new_lines), table.read()), sources=new_files)
+    spark = table.spark
+    # Files are listed before the lines are, so that none is recorded that the scan has not seen.
+    listed = list_files(spark, ngram_files) if ngram_files else None
+    lines = read_lines(spark, data_dir, "ngram_lines", ngram_files)
+    delivered = checkpoint(listed if ngram_files else lines.select("file_name").dropna().distinct())
+    while new_files := delivered.join(table.sources(), "file_name", "left_anti").take(FILES_PER_MERGE):
+        new_lines = spread(lines.where(lines["file_name"].isin([name for (name,) in new_files])))
+        sources = small_table(spark, new_files, "file_name string")
+        table.add(changed_rows(usable_ngrams(new_lines), table.read()), sources=sources)
     return table.read()
 
 
@@ -39,9 +50,7 @@ def word_count_merge(
     table = Outputs(spark, output_dir).growing_table("merged_word_totals", ["word"])
     if not table.latest():
         totals = word_totals(read_ngrams(spark, data_dir))
-        table.replace(
-            totals.selectExpr("word", "total AS old_total", "0L AS added", "total", "'unchanged' AS status")
-        )
+        table.add(totals.selectExpr("word", "total AS old_total", "0L AS added", "total", "'unchanged' AS status"))
 
     def changed_totals(ngrams: DataFrame, stored: DataFrame) -> DataFrame:
         delivered = word_totals(ngrams).withColumnRenamed("total", "delivered")
@@ -53,7 +62,7 @@ def word_count_merge(
             "IF(status IN ('unchanged', 'updated'), 'updated', 'inserted') AS status",
         )
 
-    return merge_new_files(table, read_lines(spark, data_dir, "ngram_lines", ngram_files), changed_totals)
+    return merge_new_files(table, data_dir, ngram_files, changed_totals)
 
 
 def stripe_merge(
@@ -68,15 +77,20 @@ def stripe_merge(
     """Extend the stored stripes, ``merged_stripes``, with new n-gram files.
 
     The saved ``vocabulary`` and ``basis`` stay as they are, so that scores remain comparable.
+    Asking for other sizes than those saved as ``list_sizes`` is an error.
     ``added_words`` counts the words of a stripe that the original corpus did not give.
     """
-    outputs = Outputs(spark, output_dir, resume=True)
-    corpus = read_ngrams(spark, data_dir)
-    stop_words = read_table(spark, data_dir, "stop_words")
-    lists = saved_word_lists(outputs, corpus, stop_words, vocabulary_size, basis_size)
+    outputs, sizes = Outputs(spark, output_dir), (vocabulary_size, basis_size)
     table = outputs.growing_table("merged_stripes", ["term"])
     if not table.latest():
-        table.replace(build_stripes(phrase_contexts(corpus), lists).selectExpr("*", "0L AS added_words"))
+        corpus = read_ngrams(spark, data_dir)
+        lists = saved_word_lists(outputs, corpus, read_table(spark, data_dir, "stop_words"), *sizes)
+        outputs.save("list_sizes", small_table(spark, [sizes], "vocabulary_size int, basis_size int"))
+        table.add(build_stripes(phrase_contexts(corpus), lists).selectExpr("*", "0L AS added_words"))
+    elif (stored_sizes := outputs.table("list_sizes").read().first()) != sizes:
+        raise ValueError(f"The stored stripes were built with {stored_sizes.asDict()}.")
+    else:
+        lists = WordLists(outputs.table("vocabulary").read(), outputs.table("basis").read(), vocabulary_size)
 
     def grown_stripes(ngrams: DataFrame, stored: DataFrame) -> DataFrame:
         delivered = build_stripes(phrase_contexts(ngrams), lists).withColumnRenamed("stripe", "delivered")
@@ -92,4 +106,4 @@ def stripe_merge(
             )
         )
 
-    return merge_new_files(table, read_lines(spark, data_dir, "ngram_lines", ngram_files), grown_stripes)
+    return merge_new_files(table, data_dir, ngram_files, grown_stripes)

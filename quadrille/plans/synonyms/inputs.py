@@ -12,18 +12,26 @@ from quadrille.operators.cooccurrence import (
     phrase_contexts,
     word_totals,
 )
+from quadrille.operators.ranking import with_position
 from quadrille.runtime import checkpoint, spread
-from quadrille.sources.outputs import Outputs, OutputTable
+from quadrille.sources.ngrams import usable_ngrams
+from quadrille.sources.outputs import Outputs
 from quadrille.sources.stripe_text import parse_stripe_lines
-from quadrille.sources.tables import read_table, read_text
+from quadrille.sources.tables import is_saved_table, read_table, read_text
 
 VOCABULARY_SIZE = 10_000
 BASIS_SIZE = 1_000
 
 
-def read_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(ngram, ngram_count)`` of the parsed corpus."""
-    return spread(read_table(spark, data_dir, "ngrams").select("ngram", "ngram_count"))
+def read_ngrams(spark: SparkSession, data_dir: str, ngram_files: str | None = None) -> DataFrame:
+    """``(ngram, ngram_count)`` of the data folder's corpus, or of the text files or saved table at ``ngram_files``."""
+    if ngram_files is None:
+        ngrams = read_table(spark, data_dir, "ngrams")
+    elif is_saved_table(spark, ngram_files):
+        ngrams = spark.read.parquet(ngram_files)
+    else:
+        ngrams = usable_ngrams(read_text(spark, ngram_files))
+    return spread(ngrams.select("ngram", "ngram_count"))
 
 
 def word_lists(totals: DataFrame, stop_words: DataFrame, vocabulary_size: int, basis_size: int) -> WordLists:
@@ -37,11 +45,12 @@ def saved_word_lists(
 ) -> WordLists:
     """Vocabulary and basis as two saved tables, each in rank order."""
     vocabulary = outputs.step(
-        "vocabulary", lambda: choose_vocabulary(word_totals(ngrams), stop_words, vocabulary_size)
+        "vocabulary",
+        lambda: choose_vocabulary(word_totals(ngrams), stop_words, vocabulary_size),
+        [ngrams, stop_words, vocabulary_size],
     )
-    basis = outputs.step("basis", lambda: choose_basis(vocabulary, basis_size), after="vocabulary")
-    # Lists picked up from an earlier run may have been made with another size.
-    return WordLists(vocabulary, basis, vocabulary.count() if outputs.resume else vocabulary_size)
+    basis = outputs.step("basis", lambda: choose_basis(vocabulary, basis_size), [basis_size], after="vocabulary")
+    return WordLists(vocabulary, basis, vocabulary_size)
 
 
 def saved_stripes(outputs: Outputs, ngrams: DataFrame, lists: WordLists) -> DataFrame:
@@ -68,7 +77,16 @@ def load_stripes(
     """
     if stripes_path is None:
         return checkpoint(corpus_stripes(spark, data_dir, vocabulary_size, basis_size)[0])
-    table = OutputTable(spark, stripes_path)
-    if table.latest():
-        return table.read().select("term", "stripe")
+    if is_saved_table(spark, stripes_path):
+        return spark.read.parquet(stripes_path).select("term", "stripe")
     return checkpoint(parse_stripe_lines(read_text(spark, stripes_path)).select("term", "stripe"))
+
+
+def lists_of_stripes(stripes: DataFrame) -> WordLists:
+    """The terms of some stripes as the vocabulary and their words as the basis, both in alphabetical order."""
+    (terms, n_terms), (words, n_words) = (
+        with_position(stripes.selectExpr(f"{column} AS word").distinct(), ["word"], "position")
+        for column in ("term", "explode(stripe)")
+    )
+    ranked = ("int(position + 1) AS rank", "word")
+    return WordLists(terms.selectExpr(*ranked), words.selectExpr(*ranked), max(n_terms, n_words, 1))

@@ -20,6 +20,7 @@ from quadrille.operators.ranking import top_ranked
 from quadrille.operators.terms import token_frequencies
 from quadrille.plans.synonyms.inputs import BASIS_SIZE, VOCABULARY_SIZE, word_lists
 from quadrille.runtime import checkpoint, spread
+from quadrille.sources.outputs import Outputs
 from quadrille.sources.tables import read_table
 
 WINDOW_REACH = 2
@@ -37,16 +38,20 @@ def text_to_fivegrams(spark: SparkSession, data_dir: str, *, n: int = 5) -> Data
     )
 
 
-def window_stripes_from_text(spark: SparkSession, data_dir: str, *, reach: int = WINDOW_REACH) -> DataFrame:
+def window_stripes_from_text(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reach: int = WINDOW_REACH
+) -> DataFrame:
     """List, for every word, the words that stand within ``reach`` positions of it in some post.
 
     Stop words take up positions but are left out afterwards. There is no basis here, so a stripe
     can grow as long as the vocabulary; :func:`synonyms_from_raw_text` builds bounded ones.
+    Saves ``window_stripes``, which other jobs take as their ``stripes_path``.
     """
     contexts = window_contexts(_bodies(spark, data_dir), word_runs("body"), reach)
     stop_words = read_table(spark, data_dir, "stop_words")
     pairs = cooccurrences(without_words(contexts, stop_words)).withColumnRenamed("neighbor", "term")
-    return with_stripe_size(gather_stripes(without_words(pairs, stop_words, "term")))
+    stripes = gather_stripes(without_words(pairs, stop_words, "term"))
+    return with_stripe_size(Outputs(spark, output_dir).save("window_stripes", stripes))
 
 
 def synonyms_from_raw_text(

@@ -13,13 +13,14 @@ from quadrille.plans.synonyms.inputs import (
     BASIS_SIZE,
     VOCABULARY_SIZE,
     corpus_stripes,
+    lists_of_stripes,
     load_stripes,
     read_ngrams,
     saved_stripes,
     saved_word_lists,
     word_lists,
 )
-from quadrille.runtime import broadcast_if_small, checkpoint, spread, task_count
+from quadrille.runtime import broadcast_if_small, checkpoint, spread, stage, task_count
 from quadrille.sources.ngrams import parse_ngram_lines, usable_ngrams
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.tables import read_lines, read_table
@@ -54,7 +55,7 @@ def synonym_detection(
     """
     outputs = Outputs(spark, output_dir, resume)
     lines = read_lines(spark, data_dir, "ngram_lines", ngram_files).select("line")
-    outputs.step("line_counts", lambda: parse_ngram_lines(lines).groupBy("status").count())
+    outputs.step("line_counts", lambda: parse_ngram_lines(lines).groupBy("status").count(), [lines])
     ngrams = usable_ngrams(spread(lines))
     stop_words = read_table(spark, data_dir, "stop_words")
     lists = saved_word_lists(outputs, ngrams, stop_words, vocabulary_size, basis_size)
@@ -78,7 +79,7 @@ def term_similarity_scores(
     Saves ``term_scores``, ordered from the highest cosine down.
     """
     stripes = load_stripes(spark, data_dir, stripes_path, vocabulary_size, basis_size)
-    ordered = score_stripes(stripes).orderBy(F.desc("cosine"), "term_a", "term_b")
+    ordered = stage(score_stripes(stripes)).orderBy(F.desc("cosine"), "term_a", "term_b")
     return Outputs(spark, output_dir).save("term_scores", ordered)
 
 
@@ -108,19 +109,31 @@ def approx_term_similarity(
     vocabulary_size: int = VOCABULARY_SIZE,
     basis_size: int = BASIS_SIZE,
 ) -> DataFrame:
-    """Find the strongly similar term pairs from fixed-size samples of the stripes."""
+    """Find the strongly similar term pairs by MinHash bands, and score them on samples of the stripes."""
     stripes = load_stripes(spark, data_dir, stripes_path, vocabulary_size, basis_size)
     return estimated_cosines(stripes, min_cosine, sketch_size)
 
 
 def basis_all_pairs_cosine(
-    spark: SparkSession, data_dir: str, *, vocabulary_size: int = VOCABULARY_SIZE, basis_size: int = BASIS_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stripes_path: str | None = None,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    basis_size: int = BASIS_SIZE,
 ) -> DataFrame:
     """Compare all columns of the co-occurrence matrix by cosine, also those with nothing in common.
 
     The result has a row for every pair of basis words, so ``basis_size`` alone fixes its size.
+    With ``stripes_path``, the basis is all words of the saved stripes, and more than ``basis_size`` are an error.
     """
-    stripes, lists = corpus_stripes(spark, data_dir, vocabulary_size, basis_size)
+    if stripes_path:
+        stripes = load_stripes(spark, data_dir, stripes_path, vocabulary_size, basis_size)
+        lists = lists_of_stripes(stripes)
+        if lists.basis.count() > basis_size:
+            raise ValueError(f"The stripes hold more than {basis_size:,} words; raise basis_size to pair them all.")
+    else:
+        stripes, lists = corpus_stripes(spark, data_dir, vocabulary_size, basis_size)
     columns = inverted_index(stripes).selectExpr("basis_word AS term", "terms AS stripe")
     overlapping = score_stripes(checkpoint(columns)).selectExpr(
         "term_a AS word_a", "term_b AS word_b", "shared_words AS shared_terms", "cosine"
@@ -136,10 +149,15 @@ def basis_all_pairs_cosine(
 
 
 def similarity_workload_size(
-    spark: SparkSession, data_dir: str, *, vocabulary_size: int = VOCABULARY_SIZE, basis_size: int = BASIS_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ngram_files: str | None = None,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    basis_size: int = BASIS_SIZE,
 ) -> DataFrame:
     """Tell how large the pair comparison will be, and how sparse the co-occurrence matrix is."""
-    ngrams = read_ngrams(spark, data_dir)
+    ngrams = read_ngrams(spark, data_dir, ngram_files)
     totals = checkpoint(word_totals(ngrams))
     lists = word_lists(totals, read_table(spark, data_dir, "stop_words"), vocabulary_size, basis_size)
     workload = measure_workload(build_stripes(phrase_contexts(ngrams), lists))

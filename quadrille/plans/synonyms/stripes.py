@@ -18,6 +18,8 @@ from quadrille.plans.synonyms.inputs import (
     BASIS_SIZE,
     VOCABULARY_SIZE,
     corpus_stripes,
+    lists_of_stripes,
+    load_stripes,
     read_ngrams,
     saved_stripes,
     saved_word_lists,
@@ -33,6 +35,7 @@ def vocabulary_and_basis(
     spark: SparkSession,
     data_dir: str,
     *,
+    ngram_files: str | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
     basis_size: int = BASIS_SIZE,
     output_dir: str | None = None,
@@ -42,8 +45,8 @@ def vocabulary_and_basis(
     Saves ``vocabulary`` and ``basis``, and returns the vocabulary as read back.
     """
     stop_words = read_table(spark, data_dir, "stop_words")
-    outputs = Outputs(spark, output_dir)
-    lists = saved_word_lists(outputs, read_ngrams(spark, data_dir), stop_words, vocabulary_size, basis_size)
+    ngrams = read_ngrams(spark, data_dir, ngram_files)
+    lists = saved_word_lists(Outputs(spark, output_dir), ngrams, stop_words, vocabulary_size, basis_size)
     basis = lists.basis.selectExpr("rank", "true AS in_basis")
     return lists.vocabulary.join(basis, "rank", "left").fillna({"in_basis": False})
 
@@ -52,6 +55,7 @@ def cooccurrence_stripes(
     spark: SparkSession,
     data_dir: str,
     *,
+    ngram_files: str | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
     basis_size: int = BASIS_SIZE,
     output_dir: str | None = None,
@@ -63,7 +67,7 @@ def cooccurrence_stripes(
     the three alphabetically last terms. With ``resume``, lists already in the folder are used.
     """
     outputs = Outputs(spark, output_dir, resume)
-    ngrams = read_ngrams(spark, data_dir)
+    ngrams = read_ngrams(spark, data_dir, ngram_files)
     stop_words = read_table(spark, data_dir, "stop_words")
     lists = saved_word_lists(outputs, ngrams, stop_words, vocabulary_size, basis_size)
     stripes = saved_stripes(outputs, ngrams, lists)
@@ -97,6 +101,7 @@ def cooccurrence_matrix(
     spark: SparkSession,
     data_dir: str,
     *,
+    stripes_path: str | None = None,
     basis_file: str | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
     basis_size: int = BASIS_SIZE,
@@ -105,18 +110,26 @@ def cooccurrence_matrix(
 
     Rows are numbered from 0 by frequency, and ``columns`` lists the basis words, numbered likewise,
     at which the row holds a 1. ``basis_file``, a text file with one list of quoted words, supplies
-    the columns instead, so that the matrices of different corpora can be compared.
+    the columns instead, so that the matrices of different corpora can be compared. With ``stripes_path``,
+    the matrix is that of saved stripes, and its rows and columns are in alphabetical order.
     """
-    ngrams = read_ngrams(spark, data_dir)
-    lists = word_lists(word_totals(ngrams), read_table(spark, data_dir, "stop_words"), vocabulary_size, basis_size)
+    if stripes_path:
+        stripes = load_stripes(spark, data_dir, stripes_path, vocabulary_size, basis_size)
+        lists = lists_of_stripes(stripes)
+    else:
+        ngrams = read_ngrams(spark, data_dir)
+        lists = word_lists(word_totals(ngrams), read_table(spark, data_dir, "stop_words"), vocabulary_size, basis_size)
     if basis_file:
         given = parse_word_list(read_text(spark, basis_file))
         lists = WordLists(lists.vocabulary, given, max(lists.size, given.count()))
     in_order = top_ranked(lists.basis.selectExpr("word", "rank AS place"), ["place"], lists.size)
     numbered = in_order.selectExpr("word", "rank - 1 AS column")
+    if stripes_path:
+        ones = stripes.selectExpr("term", "explode(stripe) AS word")
+    else:
+        ones = basis_pairs(phrase_contexts(ngrams), lists)
     filled = (
-        basis_pairs(phrase_contexts(ngrams), lists)
-        .join(broadcast_if_small(numbered, lists.size), "word")
+        ones.join(broadcast_if_small(numbered, lists.size), "word")
         .where("term <> word")
         .distinct()
         .groupBy("term")

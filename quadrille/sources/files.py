@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,20 @@ class FileSystem:
         """The last parts of the paths that match a glob."""
         return [match.getPath().getName() for match in self._files.globStatus(self._path(pattern)) or ()]
 
+    def stamp(self, uri: str) -> tuple[int, int]:
+        """The size and modification time of a file, which is named by its percent-encoded URI."""
+        status = self._files.getFileStatus(self._path(unquote(uri)))
+        return status.getLen(), status.getModificationTime()
+
     def create_empty(self, path: str) -> None:
         """Create an empty file; it is an error if it exists."""
         self._files.create(self._path(path), False).close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a folder to a path that must not exist yet."""
+        if self._files.exists(self._path(target)) or not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Remove a folder and its content. Callers pass only folders that they have written in this run."""
+        self._files.delete(self._path(path), True)

@@ -1,15 +1,17 @@
 """Tables that jobs write.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a job that stops
-halfway leaves no table at all. Here every write goes to a new numbered subfolder and ends with a
-marker file. Readers only see marked folders: the old table until the marker appears, and the new
-one afterwards. A table has one writer at a time.
+halfway leaves no table at all. Here every write goes to a new folder and ends with a marker file,
+and only then takes effect. A table has one writer at a time, which removes no folder but those that
+it has written itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
+import posixpath
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -28,12 +30,14 @@ log = logging.getLogger(__name__)
 UNTAGGED = -1
 # Parquet readers skip names that start with an underscore.
 MARKER = "_COMMITTED"
+SUPERSEDED = "_SUPERSEDED"
 SOURCES = "_sources"
+HISTORY = "_history"
 WRITES_PER_MERGE = 8
 
 
 class Version(NamedTuple):
-    """A finished write, the ``writes``-th since the table was last replaced.
+    """A finished write, the ``writes``-th of those that the table adds up.
 
     Its ``tag`` names the input it was made from, such as a stream's batch.
     """
@@ -48,36 +52,86 @@ def _writes_covered(writes: int) -> int:
     return 1 if writes % WRITES_PER_MERGE else WRITES_PER_MERGE * _writes_covered(writes // WRITES_PER_MERGE)
 
 
-class OutputTable:
-    """A table that is replaced as a whole."""
+class _NumberedWrites:
+    """Writes to numbered folders below ``home``, each finished by a marker."""
+
+    def __init__(self, spark: SparkSession, path: str, home: str) -> None:
+        self.spark, self.path, self._home = spark, path, home
+        self._files, self._written = FileSystem(spark, path), set()
+
+    @contextmanager
+    def _write(self, number: int, writes: int, tag: int) -> Iterator[str]:
+        yield self._folder(number)
+        self._files.create_empty(f"{self._folder(number)}/{MARKER}.{number}.{writes}.{tag}")
+        self._written.add(number)
+
+    def _retire(self, number: int) -> None:
+        if number in self._written:
+            self._written.remove(number)
+            self._files.remove(self._folder(number))
+
+    def _folder(self, number: int) -> str:
+        return f"{self._home}/v{number:08d}"
+
+    def _numbers(self) -> list[int]:
+        """The numbers of all folders, finished or not, highest first."""
+        return sorted((int(name[1:]) for name in self._files.names(f"{self._home}/v" + "[0-9]" * 8)), reverse=True)
+
+    def _version_in(self, folder: str) -> Version | None:
+        markers = self._files.names(f"{folder}/{MARKER}.*")
+        if not markers:
+            return None
+        # A marker without a number of its own has that of its folder.
+        return Version(*map(int, [folder[-8:], *markers[0].split(".")[1:]][-3:]))
+
+    def _finished(self) -> Iterator[Version]:
+        return filter(None, (self._version_in(self._folder(number)) for number in self._numbers()))
+
+
+class OutputTable(_NumberedWrites):
+    """A table that is replaced as a whole, and that any reader can open at its path.
+
+    It is written below ``_history`` beside that path and then swapped in by two renames. If a job stops
+    between them, the next use of the table completes the swap. Copies from earlier runs stay in ``_history``.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = FileSystem(spark, self.path)
+        parent, name = posixpath.split(path.rstrip("/"))
+        super().__init__(spark, path.rstrip("/"), posixpath.join(parent, HISTORY, name))
 
     def latest(self) -> Version | None:
-        """The last finished write, if there is one."""
-        return next(self._live_versions(), None)
-
-    def folders(self) -> list[str]:
-        """The folders that make up the table now, newest first. All others may be deleted."""
-        folders = [self._folder(version.number) for version in self._live_versions()]
-        if not folders:
+        """The write that the table holds, if there is one."""
+        if not self._files.names(self.path) and (pending := next(self._finished(), None)):
+            if self._files.names(f"{self._folder(pending.number)}/{SUPERSEDED}"):
+                return None
+            self._files.rename(self._folder(pending.number), self.path)
+        return self._version_in(self.path)
+
+    def folder(self) -> str:
+        """The table's path; it is an error if no write has been finished there."""
+        if not self.latest():
             raise FileNotFoundError(f"No finished table at {self.path}")
-        return folders
+        return self.path
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.spark.read.parquet(*self.folders())
+        return self.spark.read.parquet(self.folder())
 
     @contextmanager
-    def new_version(self, writes: int = 1, tag: int = UNTAGGED) -> Iterator[str]:
-        """A folder to write to, which becomes part of the table if the block ends without error."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        yield folder
-        self._files.create_empty(f"{folder}/{MARKER}.{writes}.{tag}")
-        log.info("Wrote %s", folder)
+    def new_version(self, tag: int = UNTAGGED) -> Iterator[str]:
+        """A folder to write to, which becomes the table if the block ends without error."""
+        old = self.latest()
+        if not old and self._files.names(self.path):
+            raise FileExistsError(f"{self.path} exists, and is not a table that a job has saved")
+        with self._write(max([old.number if old else 0, *self._numbers()]) + 1, 1, tag) as folder:
+            yield folder
+        if old:
+            self._files.rename(self.path, self._folder(old.number))
+        self._files.rename(folder, self.path)
+        if old:
+            self._files.create_empty(f"{self._folder(old.number)}/{SUPERSEDED}")
+            self._retire(old.number)
+        log.info("Wrote %s", self.path)
 
     def replace(
         self,
@@ -91,41 +145,25 @@ class OutputTable:
 
         ``check`` sees the written rows first; if it raises, the older table stays in place.
         """
-        with self.new_version(tag=tag) as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder)
+
+        def read_back(folder: str) -> DataFrame:
             written = self.spark.read.schema(rows.schema).parquet(folder)
-            if partition_by:
-                written = written.select(rows.columns)
+            return written.select(rows.columns) if partition_by else written
+
+        with self.new_version(tag) as folder:
+            rows.write.partitionBy(*partition_by).parquet(folder)
             if check:
-                check(written)
-        return written
+                check(read_back(folder))
+        return read_back(self.path)
 
     def replace_with_text(self, lines: DataFrame) -> DataFrame:
         """Make a single string column the table, as text files, and return the lines read back."""
         with self.new_version() as folder:
             lines.write.text(folder)
-        return read_text(self.spark, folder)
+        return read_text(self.spark, self.path)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:08d}"
 
-    def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._files.names(f"{self.path}/v" + "[0-9]" * 8)]
-
-    def _live_versions(self) -> Iterator[Version]:
-        """The finished writes that no later one has replaced or taken in, newest first."""
-        uncovered = math.inf
-        for number in sorted(self._numbers(), reverse=True):
-            for marker in self._files.names(f"{self._folder(number)}/{MARKER}.*"):
-                version = Version(number, *map(int, marker.split(".")[1:]))
-                if version.writes <= uncovered:
-                    yield version
-                    uncovered = version.writes - _writes_covered(version.writes)
-            if uncovered == 0:
-                return
-
-
-class GrowingTable(OutputTable):
+class GrowingTable(_NumberedWrites):
     """A table that is added to. With ``keys``, a new row replaces the stored one of its key.
 
     A write holds only the new rows. Writes are merged in ever larger runs, so that the table stays
@@ -133,9 +171,20 @@ class GrowingTable(OutputTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path.rstrip("/"), path.rstrip("/"))
         self.keys = list(keys)
 
+    def latest(self) -> Version | None:
+        """The last finished write, if there is one."""
+        return next(self._finished(), None)
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, newest first. All others may be deleted."""
+        folders = [self._folder(version.number) for version in self._live_versions()]
+        if not folders:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return folders
+
     def read(self) -> DataFrame:
         """The current rows."""
         folders = self.folders()
@@ -154,15 +203,28 @@ class GrowingTable(OutputTable):
         """
         live = list(self._live_versions())
         writes = live[0].writes + 1 if live else 1
-        taken_in = [self._folder(old.number) for old in live if old.writes > writes - _writes_covered(writes)]
-        if taken_in:
+        merged = [old.number for old in live if old.writes > writes - _writes_covered(writes)]
+        if taken_in := [self._folder(number) for number in merged]:
             rows = self._merged([rows, *map(self.spark.read.schema(rows.schema).parquet, taken_in)])
             if sources is not None:
                 sources = sources.unionByName(self._sources_in(taken_in))
-        with self.new_version(writes, tag) as folder:
+        with self._write(max(self._numbers(), default=0) + 1, writes, tag) as folder:
             rows.write.parquet(folder)
             if sources is not None:
                 sources.write.parquet(f"{folder}/{SOURCES}")
+        for number in merged:
+            self._retire(number)
+        log.info("Wrote %s", folder)
+
+    def _live_versions(self) -> Iterator[Version]:
+        """The finished writes that no later one has taken in, newest first."""
+        uncovered = math.inf
+        for version in self._finished():
+            if version.writes <= uncovered:
+                yield version
+                uncovered = version.writes - _writes_covered(version.writes)
+            if uncovered == 0:
+                return
 
     def _sources_in(self, folders: Sequence[str]) -> DataFrame:
         files = [f"{folder}/{SOURCES}/part-*" for folder in folders if self._files.names(f"{folder}/{SOURCES}")]
@@ -212,18 +274,31 @@ class Outputs:
 
     def load_model(self, name: str) -> PipelineModel:
         """The named model as last saved."""
-        return PipelineModel.load(self.table(name).folders()[0])
+        return PipelineModel.load(self.table(name).folder())
 
-    def step(self, name: str, build: Callable[[], DataFrame], after: str | None = None) -> DataFrame:
+    def step(
+        self, name: str, build: Callable[[], DataFrame], inputs: Sequence[object] = (), after: str | None = None
+    ) -> DataFrame:
         """Build and save one step of a chain, or pick it up from an earlier run when resuming.
 
-        A saved step is only picked up if it was built from the current version of the table
-        ``after``, so a chain that stopped between two steps never mixes old and new results.
+        A saved step is only picked up if it was built from the same ``inputs`` and from the current
+        version of the table ``after``, so a resumed chain never mixes old and new results.
         """
         table = self.table(name)
-        made_from = self.table(after).latest().number if after else UNTAGGED
+        made_from = fingerprint(*inputs, self.table(after).latest() if after else None)
         saved = table.latest() if self.resume else None
         if saved and saved.tag == made_from:
             log.info("Resuming from %s", table.path)
             return table.read()
         return table.replace(build(), tag=made_from)
+
+
+def fingerprint(*inputs: object) -> int:
+    """A tag for parameters and tables. A table counts by the paths, sizes and times of its files."""
+
+    def describe(value: object) -> object:
+        if not isinstance(value, DataFrame):
+            return value
+        return [(path, FileSystem(value.sparkSession, path).stamp(path)) for path in sorted(value.inputFiles())]
+
+    return int.from_bytes(hashlib.sha256(repr([describe(value) for value in inputs]).encode()).digest()[:7], "big")

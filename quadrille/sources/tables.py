@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.sources.files import FileSystem
 from quadrille.sources.schemas import SCHEMAS
 
-LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line")
+# A text file is named by its whole path, since deliveries reuse names such as part-00000.
+FILE_NAME = "_metadata.file_path AS file_name"
+LINE_COLUMNS = (FILE_NAME, "value AS line")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +22,16 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr(*LINE_COLUMNS)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file that :func:`read_text` would read, without reading any."""
+    return spark.read.format("binaryFile").load(path).selectExpr(FILE_NAME)
+
+
+def is_saved_table(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder of Parquet files, and not text."""
+    return bool(FileSystem(spark, path).names(f"{path}/*.parquet"))
+
+
 def read_lines(spark: SparkSession, data_dir: str, name: str, text_path: str | None) -> DataFrame:
     """Unparsed lines: from the text files at ``text_path`` if given, else from the named table."""
     return read_text(spark, text_path) if text_path else read_table(spark, data_dir, name)

@@ -87,8 +87,7 @@ def rows_of(frame):
 
 def saved(spark, output_dir, name):
     """A table that a job replaced, as a pandas frame in the order of its files."""
-    (folder,) = OutputTable(spark, f"{output_dir}/{name}").folders()
-    return pq.read_table(folder).to_pandas()
+    return pq.read_table(OutputTable(spark, f"{output_dir}/{name}").folder()).to_pandas()
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):

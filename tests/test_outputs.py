@@ -1,9 +1,13 @@
 """Output tables stay whole through failed writes, and add up over many small ones."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from quadrille.runtime import small_table
 from quadrille.sources import outputs
+from quadrille.sources.files import FileSystem
 from quadrille.sources.outputs import GrowingTable, Outputs, OutputTable
 from tests.support import rows_of
 
@@ -20,6 +24,33 @@ def test_failed_write_or_check_leaves_the_old_table(spark, output_dir):
     assert rows_of(table.read()) == [(2,)]
 
 
+def test_plain_readers_find_one_copy_after_two_runs(spark, output_dir):
+    for n_rows in (3, 2):
+        Outputs(spark, output_dir).save("numbers", spark.range(n_rows))
+    assert spark.read.parquet(f"{output_dir}/numbers").count() == len(pq.read_table(f"{output_dir}/numbers")) == 2
+
+
+def test_a_swap_that_stopped_halfway_is_completed(spark, output_dir, monkeypatch):
+    def rename_and_stop(files, source, target, rename=FileSystem.rename):
+        rename(files, source, target)
+        raise OSError("stopped by the test")
+
+    OutputTable(spark, output_dir).replace(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "rename", rename_and_stop)
+        OutputTable(spark, output_dir).replace(spark.range(1, 2))
+    assert rows_of(OutputTable(spark, output_dir).read()) == [(1,)]
+
+
+def test_foreign_folders_and_those_of_earlier_runs_are_left_alone(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "WRITES_PER_MERGE", 2)
+    for _ in range(2):
+        GrowingTable(spark, output_dir).add(spark.range(1))
+    with pytest.raises(FileExistsError):
+        OutputTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert len(os.listdir(output_dir)) == 2 == GrowingTable(spark, output_dir).read().count()
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]], ids=["append", "upsert"])
 def test_growing_table_merges_its_writes_without_changing_its_rows(spark, output_dir, monkeypatch, keys):
     monkeypatch.setattr(outputs, "WRITES_PER_MERGE", 2)
@@ -28,6 +59,7 @@ def test_growing_table_merges_its_writes_without_changing_its_rows(spark, output
         source = spark.sql(f"SELECT 'file{write}' AS file_name")
         table.add(small_table(spark, [(key, write)], "key int, write int"), sources=source, tag=write)
         assert (len(table.folders()), table.latest().tag) == (write.bit_count(), write)
+        assert len(os.listdir(output_dir)) == write.bit_count()
     assert sorted(rows_of(table.read())) == sorted(dict(written).items() if keys else written)
     assert sorted(rows_of(table.sources())) == [(f"file{write}",) for _, write in written]
 

@@ -1,11 +1,12 @@
 """The word similarity jobs: against SQL, on a worked example, and across stops and deliveries."""
 
+import gzip
 from collections import Counter
 
 import pytest
 
 from quadrille.jobs import SUBJECTS
-from quadrille.plans.synonyms import corpus, documents, incremental, similarity, sql, stripes
+from quadrille.plans.synonyms import corpus, documents, incremental, raw_text, similarity, sql, stripes
 from quadrille.sources.outputs import OutputTable
 from tests.odd_rows import odd_tables
 from tests.support import add_files, assert_matches_sql, assert_same_rows, job_name, rows_of, run_sql, stated_by
@@ -99,12 +100,54 @@ def test_detection_from_text_files_resumes_after_a_stop(spark, sentence_dir, out
 def test_scores_can_start_from_saved_or_exported_stripes(spark, run_jobs, odd_dir):
     ran = run_jobs(odd_dir, [stripes.cooccurrence_stripes, stripes.stripe_text_roundtrip])
     table = f"{ran(stripes.cooccurrence_stripes).output_dir}/stripes"
-    (text,) = OutputTable(spark, f"{ran(stripes.stripe_text_roundtrip).output_dir}/stripe_text").folders()
+    text = f"{ran(stripes.stripe_text_roundtrip).output_dir}/stripe_text"
     for path in (table, text):
         scores = similarity.term_similarity_scores(spark, "unused", stripes_path=path)
         assert_matches_sql(scores, sql.TERM_SIMILARITY_SCORES, odd_dir)
 
 
+def test_resuming_with_other_files_or_sizes_rebuilds(spark, sentence_dir, tmp_path, output_dir):
+    def terms(**sizes):
+        options = {"ngram_files": f"{tmp_path}/phrases.txt", "output_dir": output_dir, "resume": True, **sizes}
+        return {row.term for row in stripes.cooccurrence_stripes(spark, sentence_dir, **options).collect()}
+
+    (tmp_path / "phrases.txt").write_text("red kite\t1")
+    assert terms() == {"red", "kite"}
+    (tmp_path / "phrases.txt").write_text("blue jay\t9\njay walk\t1")
+    assert terms() == {"blue", "jay", "walk"}
+    assert terms(vocabulary_size=2) == {"blue", "jay"}
+
+
+def test_text_files_and_their_ingested_table_give_the_results_of_the_corpus(spark, run_jobs, sentence_dir, output_dir):
+    text = f"{sentence_dir}/phrases.txt"
+    corpus.ngram_file_ingest(spark, sentence_dir, ngram_files=text, output_dir=output_dir)
+    jobs = [corpus.ngram_word_summary, corpus.ngram_neighbor_summary, stripes.cooccurrence_stripes]
+    for job, path in [*((job, text) for job in jobs), (jobs[0], f"{output_dir}/ngrams")]:
+        expected = rows_of(run_jobs(sentence_dir, jobs)(job).frame)
+        assert_same_rows(rows_of(job(spark, sentence_dir, ngram_files=path)), expected)
+
+
+def test_matrix_and_all_cosines_of_a_small_text(spark, deliver, output_dir):
+    data_dir = deliver(posts=[{"body": "cats chase the mice"}], stop_words=[{"word": "the"}])
+    raw_text.window_stripes_from_text(spark, data_dir, output_dir=output_dir)
+    matrix, cosines = (
+        sorted(rows_of(job(spark, data_dir, stripes_path=f"{output_dir}/window_stripes")))
+        for job in (stripes.cooccurrence_matrix, similarity.basis_all_pairs_cosine)
+    )
+    assert matrix == [(0, "cats", [1]), (1, "chase", [0, 2]), (2, "mice", [1])]
+    assert cosines == [("cats", "chase", 0, 0), ("cats", "mice", 1, 1), ("chase", "mice", 0, 0)]
+
+
+def test_files_of_equal_name_are_both_merged_and_not_read_again(spark, deliver, tmp_path, output_dir):
+    data_dir, options = deliver(ngrams=[]), {"ngram_files": f"{tmp_path}/day*/part-*", "output_dir": output_dir}
+    for day, total in (("day 1", 3), ("day 2", 6)):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "part-00000.gz").write_bytes(gzip.compress(b"kite\t3"))
+        assert rows_of(incremental.word_count_merge(spark, data_dir, **options).select("total")) == [(total,)]
+        # Corrupted on purpose: reading this file again would fail.
+        (tmp_path / day / "part-00000.gz").write_bytes(b"not a gzip file")
+
+
 def test_ingest_puts_every_line_in_one_of_two_tables(on_sample):
     run = on_sample(corpus.ngram_file_ingest)
     statuses = Counter(run.pandas().status)
