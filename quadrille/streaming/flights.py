@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +15,18 @@ from quadrille.operators.trailing import trailing_sums
 from quadrille.plans.flights.features import LEAD_HOURS
 from quadrille.plans.flights.inputs import LAST_TRAINING_YEAR
 from quadrille.plans.flights.predictors import load_or_train_forest, with_delay_probability
-from quadrille.runtime import checkpoint_with
+from quadrille.runtime import checkpoint, collect_at_most
 from quadrille.sources.outputs import Outputs
 from quadrille.sources.schemas import HAZARDS
 from quadrille.sources.tables import stream_table
 from quadrille.streaming.copies import first_arrivals
 from quadrille.streaming.runner import FILES_PER_BATCH, add_once, stream_into
 
+DAY = 24 * HOUR
+# No calendar of timestamps has more days than this.
+MAX_DAYS = 4_000_000
+MAX_DAY_RANGES = 32
+
 
 def stream_hourly_delays(
     spark: SparkSession,
@@ -80,14 +88,26 @@ def stream_weather_alerts(
     timeline = outputs.growing_table("alert_timeline")
 
     def revised_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch, (earliest, latest) = checkpoint_with(batch.distinct(), "coalesce(min(at), 0)", "coalesce(max(at), 0)")
+        batch = checkpoint(batch.distinct())
         add_once(timeline, batch.sortWithinPartitions("at"), batch_id)
-        nearby = timeline.read().where(F.col("at").between(earliest - 2 * lookback, latest + 2 * lookback))
-        return _alerts_around(batch, nearby, lookback)
+        return _alerts_around(batch, timeline.read().where(days_around(batch, 2 * lookback)), lookback)
 
     return stream_into(outputs.growing_table("weather_alerts", ["flight_id"]), arriving, poll_seconds, revised_alerts)
 
 
+def days_around(news: DataFrame, reach: int) -> str:
+    """A condition on ``at`` for the days within ``reach`` of any news, which Parquet uses to skip all others.
+
+    A late row thus adds only its own days to the scan. Beyond ``MAX_DAY_RANGES`` ranges, the closest are joined.
+    """
+    near = f"explode(sequence(floor((at - {reach}) / {DAY}), floor((at + {reach}) / {DAY}))) AS day"
+    days = sorted(row.day for row in collect_at_most(news.selectExpr(near).distinct(), MAX_DAYS, "days in a batch"))
+    gaps = nlargest(MAX_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
+    edges = sorted([*days[:1], *(day for gap in gaps if gap[1] - gap[0] > 1 for day in gap), *days[-1:]])
+    ranges = [f"at >= {first * DAY} AND at < {(last + 1) * DAY}" for first, last in zip(edges[::2], edges[1::2])]
+    return " OR ".join(ranges) or "false"
+
+
 def _alerts_around(news: DataFrame, timeline: DataFrame, lookback: int) -> DataFrame:
     """The current alerts of all flights that ``news`` may concern.
 

@@ -76,6 +76,12 @@ def test_word_counts_from_a_folder_of_text_files_that_starts_empty(spark, tmp_pa
     assert sorted(rows_of(words.stream_word_counts(spark, "unused", **options))) == [("kite", 1, 3), ("red", 2, 6)]
 
 
+def test_a_late_row_adds_only_its_own_days_to_the_scan(spark):
+    noons = spark.range(1_000).selectExpr("id AS day", f"id * {flights.DAY} + {flights.DAY // 2} AS at")
+    scanned = noons.where(flights.days_around(noons.where("day IN (3, 900, 901)"), flights.DAY))
+    assert sorted(row.day for row in scanned.collect()) == [2, 3, 4, 899, 900, 901, 902]
+
+
 def test_feed_may_be_partitioned_into_folders(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "flights").write.partitionBy("origin").parquet(f"{tmp_path}/flights.parquet")
     assert_matches_sql(flights.stream_hourly_delays(spark, str(tmp_path)), sql.STREAM_HOURLY_DELAYS, tiny_dir)
