@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 # shuffled pairs in the time it takes to set tiles up.
 PRODUCTS_PER_SHUFFLED_PAIR = 64
 SHUFFLED_PAIRS_PER_TILING = 1_000_000
+# A pair whose cosine is this factor above the threshold is missed with at most this probability.
+CLEAR_MARGIN, MISSED_SHARE = 1.4, 0.02
 
 
 class Workload(NamedTuple):
@@ -119,15 +121,34 @@ def _best_partners(n: int, shared: np.ndarray, asking: pa.Table, block: pa.Table
     return counts.nonzero()[0], partners[counts > 0], counts[counts > 0]
 
 
+def band_candidates(stripes: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
+    """The pairs ``term_a < term_b`` whose stripes agree in all min-hashes of some band.
+
+    A cosine of c means a Jaccard similarity of at least c squared, which fixes the number of bands.
+    """
+    jaccard = min(CLEAR_MARGIN * threshold, 0.9) ** 2
+    n_hashes = max(1, round(math.log(0.1) / math.log(jaccard)))
+    n_bands = math.ceil(math.log(MISSED_SHARE) / math.log(1 - jaccard**n_hashes))
+    minima = [f"array_min(transform(stripe, word -> xxhash64(word, {seed}, number, {n})))" for n in range(n_hashes)]
+    bands = checkpoint(
+        stripes.withColumn("number", F.expr(f"explode(sequence(1, {n_bands}))"))
+        .selectExpr("term", f"xxhash64({', '.join(minima)}) AS band")
+    )
+    matches = salted_join(suffixed(bands, "_a", ["band"]), suffixed(bands, "_b", ["band"]), "band", "term_b")
+    return matches.where("term_a < term_b").select("term_a", "term_b").distinct()
+
+
 def estimated_cosines(stripes: DataFrame, threshold: float, sketch_size: int, seed: int = 0) -> DataFrame:
     """``(term_a, term_b, estimated_cosine)`` for the pairs estimated to reach ``threshold``.
 
     Every stripe is reduced to a bottom-k sketch: its ``sketch_size`` words of smallest hash. Of two
     sketches, the one that ends at the smaller hash is a uniform sample of its stripe in which
     membership of the other stripe is known, so the common words scale up from it. The work per
-    term is then bounded whatever its stripe's length; short stripes are their own sketch. Pairs
-    whose sizes alone rule the threshold out are dropped.
+    term is then bounded whatever its stripe's length; short stripes are their own sketch. Only the
+    :func:`band_candidates` are scored.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie in (0, 1].")
     hashed = F.transform("stripe", lambda word: F.xxhash64(word, F.lit(seed)))
     sketches = checkpoint(
         stripes.select(
@@ -137,8 +158,11 @@ def estimated_cosines(stripes: DataFrame, threshold: float, sketch_size: int, se
         ).withColumn("last_hash", F.expr(f"IF(size > {sketch_size}, array_max(stripe), {2**63 - 1})"))
     )
     return (
-        stripe_overlaps(sketches)
+        band_candidates(stripes, threshold, seed)
+        .join(suffixed(sketches, "_a"), "term_a")
+        .join(suffixed(sketches, "_b"), "term_b")
         .where(f"least(size_a, size_b) >= {threshold**2} * greatest(size_a, size_b)")
+        .withColumn("shared", F.size(F.array_intersect("stripe_a", "stripe_b")))
         .withColumn("sampled_size", F.expr("IF(last_hash_a <= last_hash_b, size_a, size_b)"))
         .withColumn("common", F.expr(f"shared * greatest(sampled_size / {sketch_size}, 1)"))
         .selectExpr(

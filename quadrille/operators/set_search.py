@@ -26,8 +26,8 @@ from quadrille.runtime import checkpoint
 
 # Keeps a pair that lies exactly on the threshold from being lost to float noise.
 SLACK = 1e-9
-# A top list is searched at these Jaccard thresholds in turn, until one of them fills it.
-FALLING_THRESHOLDS = (0.8, 0.5, 0.3, 0.15, 0.05, 0.0)
+# The threshold of a top list comes from the pairs that share one of a document's rarest words.
+PROBED_WORDS = 2
 # Independent 64-bit bitmaps; a dissimilar pair of short documents rarely gets past all of them.
 BITMAPS = ("bitmap1", "bitmap2", "bitmap3")
 # A larger document is not sorted in one task. All its words count as its rarest, which loses no pair.
@@ -81,7 +81,8 @@ def similar_pairs(doc_words: DataFrame, requirement: Requirement) -> DataFrame:
 def most_similar_pairs(doc_words: DataFrame, n: int) -> DataFrame:
     """The ``n`` pairs of highest Jaccard similarity, ranked, ties by name.
 
-    A list that is filled at some threshold is final, as all other pairs lie below it.
+    A few likely pairs per document are scored first. The list's last score cannot lie below their
+    ``n``-th best, so one search at that threshold finds it all.
     """
     words, docs = _describe(doc_words)
     families = checkpoint(_families(docs))
@@ -96,12 +97,26 @@ def most_similar_pairs(doc_words: DataFrame, n: int) -> DataFrame:
     if found.count() == n:
         return found
     postings = _postings(words, families)
-    for requirement in map(MinJaccard, FALLING_THRESHOLDS):
-        related = _related_families(postings, requirement)
-        found = best(related.unionByName(_within_families(families, requirement)))
-        if found.count() == n:
+    within = _within_families(families, MinJaccard(0))
+    for probed in (postings.where(f"shareable - remaining < {PROBED_WORDS}"), postings):
+        found = best(_with_shared_words(_likely_pairs(probed), postings).unionByName(within))
+        n_found, least = found.selectExpr("count(*)", "min(jaccard)").first()
+        if n_found == n:
             break
-    return found
+    # If all words give fewer than n pairs, fewer than 2n families overlap at all.
+    requirement = MinJaccard(least if n_found == n else 0)
+    return best(_related_families(postings, requirement).unionByName(within))
+
+
+def _likely_pairs(postings: DataFrame) -> DataFrame:
+    """Each family paired with the smallest holder of each of its words: one join row per posting."""
+    smallest = postings.groupBy("word").agg(F.min(F.struct("size", "family")).alias("other"))
+    return (
+        postings.join(rebalanced(smallest), "word")
+        .where("family <> other.family")
+        .selectExpr("family AS family_a", "other.family AS family_b", "size AS size_a", "other.size AS size_b")
+        .distinct()
+    )
 
 
 def _describe(doc_words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -176,12 +191,15 @@ def _related_families(postings: DataFrame, requirement: Requirement) -> DataFram
         .select(pair)
         .distinct()
     )
+    return _with_shared_words(candidates, postings).where(F.col("shared") >= needed)
+
+
+def _with_shared_words(candidates: DataFrame, postings: DataFrame) -> DataFrame:
     return (
         candidates.join(postings.selectExpr("family AS family_b", "word"), "family_b")
         .join(postings.selectExpr("family AS family_a", "word"), ["family_a", "word"], "left_semi")
-        .groupBy(pair)
+        .groupBy(candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= needed)
     )
 
 

@@ -93,6 +93,15 @@ def test_sketches_of_long_stripes_estimate_their_cosine(spark):
     assert estimates == pytest.approx({pair: exact[pair] for pair in estimates}, abs=0.2)
 
 
+def test_bands_spare_most_pairs_of_dense_stripes(spark):
+    random = Random(7)
+    sets = {f"t{n:03d}": {f"w{word}" for word in random.sample(range(1_000), 100)} for n in range(150)}
+    sets |= {f"u{n:03d}": set(sorted(sets[f"t{n:03d}"])[:75]) for n in range(20)}
+    candidates = set(rows_of(overlaps.band_candidates(as_stripes(spark, sets), 0.5)))
+    assert {(f"t{n:03d}", f"u{n:03d}") for n in range(20)} <= candidates
+    assert len(candidates) < len(overlapping(sets)) / 20
+
+
 @pytest.mark.parametrize("n_train, rows_per_block", [(150, 12), (9, 2), (3, 100), (0, 100)])
 def test_nearest_neighbors_are_exact_across_blocks(spark, monkeypatch, small_tiles, n_train, rows_per_block):
     monkeypatch.setattr(neighbors, "ROWS_PER_BLOCK", rows_per_block)
