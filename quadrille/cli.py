@@ -6,23 +6,25 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from quadrille.jobs import SUBJECTS
 from quadrille.session import build_session
 from quadrille.sources.outputs import OutputTable
 
+Subjects = Mapping[str, Sequence[Callable]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         prog="quadrille",
         description="Run a Spark job. 'quadrille JOB --help' explains a job and its options.",
-        epilog=_listing(),
+        epilog=_listing(subjects),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for jobs in SUBJECTS.values():
+    for jobs in subjects.values():
         for job in jobs:
             command = commands.add_parser(
                 job.__name__, description=_help_text(job), formatter_class=argparse.RawDescriptionHelpFormatter
@@ -35,9 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> None:
     """Run the job named on the command line, and print the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(subjects).parse_args(argv))
     job, result_path, n_shown = options.pop("job"), options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quadrille").setLevel(logging.INFO)
@@ -53,9 +55,9 @@ def _help_text(job: Callable) -> str:
     return inspect.getdoc(job).replace("``", "")
 
 
-def _listing() -> str:
+def _listing(subjects: Subjects) -> str:
     lines = []
-    for subject, jobs in SUBJECTS.items():
+    for subject, jobs in subjects.items():
         lines += ["", f"{subject}:", *[f"  {job.__name__:29}{_help_text(job).splitlines()[0]}" for job in jobs]]
     return "\n".join(lines)
 
