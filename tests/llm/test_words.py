@@ -49,11 +49,13 @@ def test_shared_postings_count_holders_over_many_blocks_and_buckets(spark, scatt
         return pa.record_batch({"doc_id": batch["document"].field("doc_id")}), posted
 
     def read(units, shared):
-        return pa.table({"id": units["doc_id"].take(shared["unit"]), "room": shared["detail"].astype(int), "n": shared["holders"]})
+        ids = units["doc_id"].take(shared["unit"])
+        return pa.table({"id": ids, "room": shared["detail"].astype(int), "n": shared["holders"]})
 
     counts = Counter(word for _, text in rows for word in text.split())
+    texts = keyed_texts(documents(spark, rows))
     assert_same_rows(
-        rows_of(postings.shared_postings(keyed_texts(documents(spark, rows)), post, read, "id long, room long, n long", 540)),
+        rows_of(postings.shared_postings(texts, post, read, "id long, room long, n long", 540)),
         [(n, 6 - i, counts[word]) for n, text in rows for i, word in enumerate(text.split()) if counts[word] > 1],
     )
 
