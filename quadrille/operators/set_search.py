@@ -1,11 +1,13 @@
 """Exact search for similar documents, each a set of words, without comparing all pairs.
 
-Four facts keep the search small (Bayardo et al. 2007; Xiao et al. 2008; Sandes et al. 2020):
+Five facts keep the search small (Bayardo et al. 2007; Xiao et al. 2008; Wang et al. 2016; Sandes et al. 2020):
 
 * Documents of equal size that differ only in words found nowhere else are interchangeable. Such a
   *family*, for instance any number of copies, is searched once.
 * With words ordered from rare to common, a similar pair has its first common word early in both
   documents. The common words, which would pair nearly everything, are left out of the join.
+* With words hashed into m classes, two of a pair's first m + 1 common words fall into one class. So the
+  join key is a band of sizes and two words, and one common word joins only pairs for which it may suffice.
 * Each bit in which two hashed bitmaps differ proves a word that only one of the two documents has.
 * Only the pairs that survive these bounds have their common words counted.
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from quadrille.functions.similarity import set_scores
 from quadrille.operators.joins import rebalanced, salted_join, suffixed
 from quadrille.operators.ranking import top_per_group, top_ranked
-from quadrille.runtime import checkpoint
+from quadrille.runtime import checkpoint, stage
 
 # Keeps a pair that lies exactly on the threshold from being lost to float noise.
 SLACK = 1e-9
@@ -32,6 +34,8 @@ PROBED_WORDS = 2
 BITMAPS = ("bitmap1", "bitmap2", "bitmap3")
 # A larger document is not sorted in one task. All its words count as its rarest, which loses no pair.
 MOST_ORDERED_WORDS = 1_000_000
+# Larger bands have more classes, so that a document's word pairs grow only in proportion to its size.
+WORDS_PER_CLASS = 16
 
 
 @dataclass(frozen=True)
@@ -177,23 +181,62 @@ def _within_families(families: DataFrame, requirement: Requirement) -> DataFrame
 
 def _related_families(postings: DataFrame, requirement: Requirement) -> DataFrame:
     """The pairs of different families that meet the requirement; side ``a`` is the larger."""
-    size, remaining = F.col("size"), F.col("remaining")
-    larger = postings.where(remaining >= requirement.needed_with_smaller(size))
-    smaller = postings.where(remaining >= requirement.needed(size, size))
     needed = requirement.needed(F.col("size_a"), F.col("size_b"))
-    pair = ["family_a", "family_b", "size_a", "size_b"]
     differing = F.greatest(*[F.expr(f"bit_count({name}_a ^ {name}_b)") for name in BITMAPS])
     candidates = (
-        salted_join(suffixed(larger, "_a", ["word"]), suffixed(smaller, "_b", ["word"]), "word", "family_b")
+        _meetings(postings, requirement)
         .where((F.col("shareable_a") + F.col("shareable_b") - differing) / 2 >= needed)
-        .where(F.least("remaining_a", "remaining_b") >= needed)
+        .where(F.least("most_shared_a", "most_shared_b") >= needed)
         .where("size_a > size_b OR (size_a = size_b AND family_a > family_b)")
-        .select(pair)
+        .select("family_a", "family_b", "size_a", "size_b")
         .distinct()
     )
     return _with_shared_words(candidates, postings).where(F.col("shared") >= needed)
 
 
+def _meetings(postings: DataFrame, requirement: Requirement) -> DataFrame:
+    """A row for each key that two families have in common, in the band of side ``a``."""
+    keys = stage(_join_keys(postings, requirement))
+    larger, smaller = (keys.where(side).drop("as_larger") for side in ("as_larger", "NOT as_larger"))
+    return salted_join(suffixed(larger, "_a", ["key"]), suffixed(smaller, "_b", ["key"]), "key", "family_b")
+
+
+def _join_keys(postings: DataFrame, requirement: Requirement) -> DataFrame:
+    """Each family's keys: ``as_larger`` in its own band, and as the smaller in all bands within reach.
+
+    Band ``n`` holds the sizes above ``2 ** (n - 1)`` and up to ``2 ** n``. A pair that first meets at a
+    key has at most ``most_shared`` common words. Where a pair may have no more of them than there are
+    classes, the keys are ``single`` words.
+    """
+    size, lowest, as_larger = F.col("size"), F.col("lowest"), F.col("as_larger")
+    own_band = "IF(size = 1, 0, length(bin(size - 1)))"
+    top_band = postings.selectExpr(f"coalesce(max({own_band}), 0)").first()[0]
+    band_needs = requirement.needed_with_smaller(lowest)
+    smaller_needs = F.greatest(band_needs, requirement.needed(F.greatest(size, lowest), size))
+    family = ["family", "size", "shareable", *BITMAPS, "as_larger"]
+    classes = (
+        postings.withColumn("band", F.expr(f"explode(sequence({own_band}, {top_band}))"))
+        .withColumn("lowest", F.expr("shiftleft(1L, band) DIV 2 + 1"))
+        .where(F.col("shareable") >= band_needs)
+        .withColumn("as_larger", F.expr(f"explode(IF(band = {own_band}, array(true, false), array(false)))"))
+        .withColumn("n_classes", F.expr(f"greatest(shiftleft(1L, band) DIV {WORDS_PER_CLASS}, 1)"))
+        .withColumn("needs", F.when(as_larger, requirement.needed_with_smaller(size)).otherwise(smaller_needs))
+        .withColumn("single", F.when(as_larger, band_needs).otherwise(smaller_needs) <= F.col("n_classes"))
+        .where("least(shareable, remaining + n_classes) >= needs")
+        .groupBy(*family, "band", "n_classes", "needs", "single", F.expr("pmod(xxhash64(word), n_classes)"))
+        .agg(F.expr("collect_list(struct(word, remaining)) AS words"))
+    )
+    return (
+        classes.withColumn("one", F.explode("words"))
+        .withColumn("other", F.explode("words"))
+        .where("IF(one.word = other.word, single, one.word < other.word AND (as_larger OR NOT single))")
+        .withColumn("earlier", F.expr("IF(one.word = other.word, 0, n_classes)"))
+        .withColumn("most_shared", F.expr("earlier + least(one.remaining, other.remaining)"))
+        .where("most_shared >= needs")
+        .selectExpr(*family, "most_shared", "xxhash64(band, one.word, other.word) AS key")
+    )
+
+
 def _with_shared_words(candidates: DataFrame, postings: DataFrame) -> DataFrame:
     return (
         candidates.join(postings.selectExpr("family AS family_b", "word"), "family_b")

@@ -46,8 +46,9 @@ def as_stripes(spark, sets):
     [
         (MinCosine(0.5), lambda shared, a, b: 4 * shared**2 >= a * b),
         (MinJaccard(0.2), lambda shared, a, b: 5 * shared >= a + b - shared),
+        (MinJaccard(0.05), lambda shared, a, b: 20 * shared >= a + b - shared),
     ],
-    ids=["cosine", "jaccard"],
+    ids=["cosine", "jaccard", "low_jaccard"],
 )
 def test_similar_pairs_are_all_found(spark, monkeypatch, requirement, holds):
     monkeypatch.setattr(set_search, "MOST_ORDERED_WORDS", 70)
@@ -58,6 +59,22 @@ def test_similar_pairs_are_all_found(spark, monkeypatch, requirement, holds):
     assert sorted(rows_of(found)) == [pair[:3] for pair in overlapping(sets) if holds(*pair[2:])]
 
 
+def test_pairs_on_the_threshold_are_found_across_size_bands(spark):
+    sizes = [1, 2, 3, 4, 5, 8, 9, 12, 16, 17, 20, 32, 33, 36, 64, 65, 68, 128, 132, 256, 260]
+    sets = {f"d{size:03d}": {f"w{number}" for number in range(size)} for size in sizes}
+    found = similar_pairs(as_words(spark, sets), MinCosine(0.5)).select("doc_a", "doc_b", "shared")
+    assert sorted(rows_of(found)) == [(f"d{a:03d}", f"d{b:03d}", a) for a, b in combinations(sizes, 2) if b <= 4 * a]
+
+
+def test_one_common_word_does_not_join_documents(spark):
+    # The lines of a finite plane: each word is in 23 documents, and no two have more than "all" and one other in common.
+    sets = {f"d{a}-{b}": {"all", *(f"w{x}-{(a * x + b) % 23}" for x in range(7))} for a in range(23) for b in range(23)}
+    words, docs = set_search._describe(as_words(spark, sets))
+    meetings = set_search._meetings(set_search._postings(words, set_search._families(docs)), MinCosine(0.5))
+    assert meetings.where("family_a <> family_b").count() == 0
+    assert meetings.count() <= 15 * len(sets)
+
+
 @pytest.mark.parametrize("n_copies", [0, 40], ids=["far_apart", "many_copies"])
 def test_most_similar_pairs_rank_like_a_full_sort(spark, n_copies):
     sets = {name: words | {name} for name, words in random_sets(3, 40, 80, 12).items()}
