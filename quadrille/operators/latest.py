@@ -8,18 +8,15 @@ needs from those before it is their last few values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadrille.operators.joins import union_all
-from quadrille.operators.ranking import ordered_slices
-from quadrille.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
+from quadrille.operators.ranking import ordered_slices, top_per_group
+from quadrille.runtime import small_table
 
 
 def with_latest_values(
@@ -35,47 +32,24 @@ def with_latest_values(
         [events.dropna(subset=[key, "at"]).selectExpr("*", "false AS asked"), probes.selectExpr("*", "true AS asked")]
     )
     sliced = ordered_slices(timeline, [key, "at", "asked", sequence])
-    known, probe_columns = sliced.where("NOT asked").select("slice", key, *series), probes.columns
-
-    def last_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent = []
-        for batch in batches:
-            recent = _recent(pa.Table.from_batches([*recent, batch]), series, n).to_batches()
-        yield from recent
-
-    # At most n rows per series and slice.
-    closing = known.mapInArrow(last_of_slice, known.schema).toArrow().sort_by("slice")
-
-    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = None
-        for batch in batches:
-            earlier = closing.filter(pc.field("slice") < batch["slice"][0]) if rows is None else rows
-            carried = _recent(earlier, series, n)
-            rows = pa.concat_tables([carried, pa.table(batch.select(closing.column_names)).cast(closing.schema)])
-            asked = np.flatnonzero(batch["asked"])
-            answered = batch.select(probe_columns).take(asked)
-            for name, values in _preceding(rows, len(carried) + asked, key, series, n):
-                answered = answered.append_column(name, values)
-            yield answered
-
-    added = [f"{name} AS {name}_{back}" for name in series for back in range(1, n + 1)]
-    return sliced.mapInArrow(look_back, sliced.selectExpr(*probe_columns, *added).schema)
-
-
-def _recent(rows: pa.Table, series: Sequence[str], n: int) -> pa.Table:
-    """The rows that hold the last ``n`` values of some series."""
-    return rows.take(np.unique(np.concatenate([np.flatnonzero(rows[name].is_valid())[-n:] for name in series])))
-
-
-def _preceding(
-    rows: pa.Table, asked: np.ndarray, key: str, series: Sequence[str], n: int
-) -> Iterator[tuple[str, pa.Array]]:
-    """Named columns with the values that precede the ``asked`` rows within their key."""
-    keys = np.asarray(rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices)
-    for name in series:
-        values = rows[name].combine_chunks()
-        places = np.append(np.full(n, -1), np.flatnonzero(values.is_valid()))
-        following = np.searchsorted(places, asked)
-        for back in range(1, n + 1):
-            place = places[following - back]
-            yield f"{name}_{back}", values.take(pa.array(place, mask=(place < 0) | (keys[place] != keys[asked])))
+    carried = [_carried_values(sliced, key, name, n) for name in series]
+    in_order = f"PARTITION BY slice, {key} ORDER BY row_in_slice"
+    added = [
+        f"lag({name}, {back}) IGNORE NULLS OVER ({in_order}) AS {name}_{back}"
+        for name in series
+        for back in range(1, n + 1)
+    ]
+    return union_all([sliced, *carried]).selectExpr(*probes.columns, *added, "asked").where("asked").drop("asked")
+
+
+def _carried_values(sliced: DataFrame, key: str, name: str, n: int) -> DataFrame:
+    """Rows that open each slice with a series' last ``n`` values before it. Only ``n`` per slice are collected."""
+    known = sliced.where(F.col(name).isNotNull()).select("slice", "row_in_slice", key, name)
+    closing = defaultdict(list)
+    for row in sorted(top_per_group(known, ["slice"], [F.desc("row_in_slice")], n).collect()):
+        closing[row["slice"]].append((row[key], row[name]))
+    opening, recent = [], []
+    for number in range(sliced.rdd.getNumPartitions()):
+        opening += [(number, place, *value) for place, value in enumerate(recent, start=-n)]
+        recent = [*recent, *closing[number]][-n:]
+    return small_table(sliced.sparkSession, opening, known.schema.toDDL())
