@@ -1,4 +1,4 @@
-"""Find the hashed tokens that several texts share, in two packed shuffles.
+"""Find the hashed tokens that several texts share, in packed shuffles.
 
 A corpus has about as many shingles or signatures as words, and most occur once. A Spark row for each
 would cost more than the texts themselves, so postings travel as compressed arrays:
@@ -8,13 +8,18 @@ would cost more than the texts themselves, so postings travel as compressed arra
 2. A bucket adds up the holders of each token, and answers only for tokens with several.
 3. The answers meet the block's own rows again, and the caller reads them block by block.
 
-Blocks and buckets both hold a bounded number of postings, whatever the size of the corpus.
+Blocks and buckets both hold a bounded number of postings, whatever the size of the corpus. Beyond a few
+thousand buckets, a block's arrays would shrink to single postings, and a common token would flood its
+bucket. Questions then go through relays, which each merge those of some blocks and ask once for them all.
+One layer of relays serves about 100 TB of text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrille.llm.arrays import changes, release_memory, small_batches
+from quadrille.llm.arrays import changes, mix, release_memory, small_batches
 from quadrille.runtime import ship_with_tasks, task_count
 
 BLOCK_POSTINGS = 1 << 18
 BLOCK_UNITS = 1 << 12
 BUCKET_POSTINGS = 1 << 19
 LEAST_BUCKET_POSTINGS = 1 << 17
+MOST_FAN_OUT = 1 << 12
+# Relays ask like blocks, under ids that lie above those of all blocks.
+FIRST_RELAY = 1 << 62
 
 # The caller sets the first four fields. A unit is what it posts for, such as a text or a stretch of one.
 POSTING = np.dtype(
@@ -44,6 +52,38 @@ Post = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray]]
 Read = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
+class Routes(NamedTuple):
+    """A butterfly network. A bucket is a number of ``n_hops`` digits, and each hop takes one digit from the token."""
+
+    fan_out: int
+    n_hops: int
+
+    @classmethod
+    def over(cls, n_buckets: int) -> Routes:
+        """The fewest hops that reach at least ``n_buckets`` buckets."""
+        n_hops = next(hops for hops in count(1) if MOST_FAN_OUT**hops >= n_buckets)
+        return cls(math.ceil(n_buckets ** (1 / n_hops)), n_hops)
+
+    @property
+    def n_buckets(self) -> int:
+        """The buckets of one layer."""
+        return self.fan_out**self.n_hops
+
+    def entrance(self, block: int) -> int:
+        """The bucket from which a block's questions set out."""
+        return int(mix(np.array([block], np.uint64))[0]) % self.n_buckets
+
+    def onward(self, bucket: int, hop: int, tokens: np.ndarray) -> np.ndarray:
+        """The buckets to which a hop takes these tokens."""
+        place = self.fan_out**hop
+        others = bucket - bucket // place % self.fan_out * place
+        return (others + tokens // place % self.fan_out * place).astype(np.min_scalar_type(self.n_buckets))
+
+    def relay(self, bucket: int, hop: int) -> int:
+        """The id of the relay that sends a bucket's questions on this hop."""
+        return FIRST_RELAY + hop * self.n_buckets + bucket
+
+
 def new_postings(tokens: np.ndarray, units: np.ndarray) -> np.ndarray:
     """Postings of these tokens for these row numbers of a table of units."""
     postings = np.zeros(len(tokens), POSTING)
@@ -64,13 +104,13 @@ def shared_postings(
     a rank count once per block, and ``first_unit`` names the token's first unit of the lowest rank.
     ``n_postings`` is an estimate that sizes the buckets; it does not affect the result.
     """
-    n_buckets = task_count(texts.sparkSession, n_postings, LEAST_BUCKET_POSTINGS, BUCKET_POSTINGS)
+    routes = Routes.over(task_count(texts.sparkSession, n_postings, LEAST_BUCKET_POSTINGS, BUCKET_POSTINGS))
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 36
         for units, postings in _blocks(map(post, small_batches(batches))):
-            yield from _questions(block, units, postings, n_buckets, ranked).to_batches()
+            yield from _questions(block, units, postings, routes, ranked).to_batches()
             block += len(units)
 
     def read_block(messages: pa.Table) -> pa.Table:
@@ -79,14 +119,18 @@ def shared_postings(
         return rows
 
     # The sort makes a repeated task cut the same blocks, so that its output fits that of the lost one.
-    return (
-        texts.sortWithinPartitions(F.col("document.doc_id").asc_nulls_last(), "document.text_hash")
-        .mapInArrow(ask, MESSAGE_COLUMNS)
-        .groupBy("bucket")
-        .applyInArrow(lambda messages: _answers(messages, ranked), MESSAGE_COLUMNS)
-        .groupBy("block")
-        .applyInArrow(read_block, schema)
-    )
+    ordered = texts.sortWithinPartitions(F.col("document.doc_id").asc_nulls_last(), "document.text_hash")
+    messages = ordered.mapInArrow(ask, MESSAGE_COLUMNS)
+    for hop in range(1, routes.n_hops):
+        messages = _deliver(messages, "bucket", _relayed_questions, routes, hop, ranked)
+    messages = _deliver(messages, "bucket", _answers, ranked)
+    for hop in reversed(range(1, routes.n_hops)):
+        messages = _deliver(messages, "block", _relayed_answers, routes.relay(0, hop))
+    return messages.groupBy("block").applyInArrow(read_block, schema)
+
+
+def _deliver(messages: DataFrame, address: str, receive: Callable[..., pa.Table], *arguments: object) -> DataFrame:
+    return messages.groupBy(address).applyInArrow(lambda received: receive(received, *arguments), MESSAGE_COLUMNS)
 
 
 def _blocks(parts: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -103,7 +147,7 @@ def _blocks(parts: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tupl
         yield pa.Table.from_batches(tables), np.concatenate(arrays)
 
 
-def _questions(block: int, units: pa.Table, postings: np.ndarray, n_buckets: int, ranked: bool) -> pa.Table:
+def _questions(block: int, units: pa.Table, postings: np.ndarray, routes: Routes, ranked: bool) -> pa.Table:
     """The first posting of each token asks for all. The others travel with the units, in a bucket of their own."""
     order = np.argsort(postings["token"], kind="stable")
     new_token = changes(postings["token"][order])
@@ -111,47 +155,101 @@ def _questions(block: int, units: pa.Table, postings: np.ndarray, n_buckets: int
     postings["holders"][order[new_token]] = np.bincount(np.cumsum(new_token)[new_holder] - 1)
     asks = postings["holders"] > 0
     questions = postings.compress(asks)
-    buckets = (questions["token"] % n_buckets).astype(np.min_scalar_type(n_buckets))
-    rows = [{"bucket": bucket, "block": block, "postings": part} for bucket, part in _deal(questions, buckets)]
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, units.schema) as writer:
         writer.write_table(units.combine_chunks())
-    own = {"postings": _pack(postings.compress(~asks)), "units": sink.getvalue().to_pybytes()}
-    return pa.Table.from_pylist([*rows, {"bucket": -1 - block, "block": block, **own}], MESSAGE)
+    buckets = routes.onward(routes.entrance(block), 0, questions["token"])
+    return _ask(block, questions, buckets, postings.compress(~asks), sink.getvalue().to_pybytes())
+
+
+def _relayed_questions(messages: pa.Table, routes: Routes, hop: int, ranked: bool) -> pa.Table:
+    """One question per token for all that arrived. These wait for the answers, with their askers as units."""
+    if messages["units"][0].is_valid:
+        return messages
+    bucket = messages["bucket"][0].as_py()
+    relay, (arrived, askers) = routes.relay(bucket, hop), _arrived(messages)
+    firsts = _first_units(arrived, askers)
+    order = np.lexsort((firsts, arrived["rank"], arrived["token"])) if ranked else np.argsort(arrived["token"])
+    starts = np.flatnonzero(changes(arrived["token"][order]))
+    leading = order[starts]
+    questions = new_postings(arrived["token"][leading], np.zeros_like(leading))
+    questions["holders"] = np.add.reduceat(arrived["holders"][order], starts)
+    if ranked:
+        questions["rank"], questions["first_unit"] = arrived["rank"][leading], firsts[leading] - relay
+    arrived[["rank", "holders", "first_unit"]] = 0
+    buckets = routes.onward(bucket, hop, questions["token"])
+    return _ask(relay, questions, buckets, arrived, zstandard.compress(askers.tobytes(), 1))
 
 
 def _answers(messages: pa.Table, ranked: bool) -> pa.Table:
     if messages["units"][0].is_valid:
         return messages
-    parts = [_unpack(part) for part in messages["postings"].to_pylist()]
-    blocks = np.repeat(messages["block"].to_numpy(), [len(part) for part in parts])
-    questions = np.concatenate(parts)
+    questions, askers = _arrived(messages)
     _, tokens = np.unique(questions["token"], return_inverse=True)
     holders = np.bincount(tokens, questions["holders"])[tokens]
     shared = holders > 1
-    answers, blocks, tokens = questions.compress(shared), blocks[shared], tokens[shared]
+    answers, askers, tokens = questions.compress(shared), askers[shared], tokens[shared]
     answers["holders"] = holders[shared]
     if ranked:
-        units = blocks + answers["unit"]
+        units = _first_units(answers, askers)
         order = np.lexsort((units, answers["rank"], tokens))
         new_token = changes(tokens[order])
         answers["first_unit"][order] = units[order[new_token]][np.cumsum(new_token) - 1]
         answers["rank"] = 0
-    return pa.Table.from_pylist([{"block": block, "postings": part} for block, part in _deal(answers, blocks)], MESSAGE)
+    return _reply(answers, askers)
+
+
+def _relayed_answers(messages: pa.Table, first_relay: int) -> pa.Table:
+    """Hand a relay's answers back to its askers. The postings that wait at earlier hops pass through."""
+    if messages["block"][0].as_py() < first_relay:
+        return messages
+    waiting, askers, answers = _returned(messages)
+    answered = np.isin(waiting["token"], answers["token"])
+    askers = np.frombuffer(zstandard.decompress(askers), np.int64)
+    return _reply(_fill_in(waiting.compress(answered), answers), askers[answered])
 
 
 def _answered_block(messages: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    waiting, units, answers = _returned(messages)
+    others = _fill_in(waiting.compress(np.isin(waiting["token"], answers["token"])), answers)
+    units = pa.ipc.open_stream(units).read_all()
+    ids = pa.array(messages["block"][0].as_py() + np.arange(len(units)))
+    return units.append_column("unit", ids), np.concatenate([answers, others])
+
+
+def _ask(asker: int, questions: np.ndarray, buckets: np.ndarray, waiting: np.ndarray, units: bytes) -> pa.Table:
+    rows = [{"bucket": bucket, "block": asker, "postings": part} for bucket, part in _deal(questions, buckets)]
+    own = {"bucket": -1 - asker, "block": asker, "postings": _pack(waiting), "units": units}
+    return pa.Table.from_pylist([*rows, own], MESSAGE)
+
+
+def _arrived(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The questions of a bucket, and the asker of each."""
+    parts = [_unpack(part) for part in messages["postings"].to_pylist()]
+    return np.concatenate(parts), np.repeat(messages["block"].to_numpy(), [len(part) for part in parts])
+
+
+def _first_units(questions: np.ndarray, askers: np.ndarray) -> np.ndarray:
+    """A question counts its ``first_unit`` from its own unit, so that a block's are 0 and take no space."""
+    return askers + questions["unit"] + questions["first_unit"]
+
+
+def _reply(answers: np.ndarray, askers: np.ndarray) -> pa.Table:
+    return pa.Table.from_pylist([{"block": asker, "postings": part} for asker, part in _deal(answers, askers)], MESSAGE)
+
+
+def _returned(messages: pa.Table) -> tuple[np.ndarray, bytes, np.ndarray]:
+    """An asker's waiting postings, its units, and its answers in the order of their tokens."""
     rows = messages.to_pylist()
     (own,) = (row for row in rows if row["units"])
-    units = pa.ipc.open_stream(own["units"]).read_all()
     answers = np.concatenate([np.zeros(0, POSTING), *(_unpack(row["postings"]) for row in rows if row is not own)])
-    answers = answers.take(np.argsort(answers["token"]))
-    others = _unpack(own["postings"])
-    others = others.compress(np.isin(others["token"], answers["token"]))
-    asked = np.searchsorted(answers["token"], others["token"])
-    others["holders"], others["first_unit"] = answers["holders"][asked], answers["first_unit"][asked]
-    ids = pa.array(own["block"] + np.arange(len(units)))
-    return units.append_column("unit", ids), np.concatenate([answers, others])
+    return _unpack(own["postings"]), own["units"], answers.take(np.argsort(answers["token"]))
+
+
+def _fill_in(postings: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    asked = np.searchsorted(answers["token"], postings["token"])
+    postings["holders"], postings["first_unit"] = answers["holders"][asked], answers["first_unit"][asked]
+    return postings
 
 
 def _deal(postings: np.ndarray, addresses: np.ndarray) -> Iterator[tuple[int, bytes]]:

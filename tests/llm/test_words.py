@@ -36,7 +36,9 @@ def test_hashes_are_equal_exactly_where_words_are(letters, pattern):
     assert [word.lower().decode() for word in cut] == sum(expected, [])
 
 
-def test_shared_postings_count_holders_over_many_blocks_and_buckets(spark, scattered, monkeypatch):
+@pytest.mark.parametrize("fan_out", [4096, 4, 3], ids=["direct", "one_relay", "two_relays"])
+def test_shared_postings_count_holders_over_many_blocks_and_buckets(spark, scattered, monkeypatch, fan_out):
+    monkeypatch.setattr(postings, "MOST_FAN_OUT", fan_out)
     monkeypatch.setattr(postings, "BLOCK_POSTINGS", 20)
     monkeypatch.setattr(postings, "BUCKET_POSTINGS", 50)
     chance = random.Random(1)
@@ -60,6 +62,48 @@ def test_shared_postings_count_holders_over_many_blocks_and_buckets(spark, scatt
     )
 
 
+@pytest.mark.parametrize("fan_out", [4096, 3], ids=["direct", "two_relays"])
+def test_ranked_postings_name_the_first_holder(spark, scattered, monkeypatch, fan_out):
+    for name, value in {"MOST_FAN_OUT": fan_out, "BLOCK_POSTINGS": 20, "BUCKET_POSTINGS": 50}.items():
+        monkeypatch.setattr(postings, name, value)
+    chance = random.Random(2)
+    rows = {n: ["hot", *map(str, chance.sample(range(400), 5))] for n in chance.sample(range(-45, 45), 90)}
+
+    def post(batch):
+        found, ids = Words(batch["text"], SPACE_SEPARATED), batch["document"].field("doc_id")
+        posted = postings.new_postings(found.hashes, found.rows)
+        posted["detail"], posted["rank"] = found.room, ids.to_numpy()[found.rows]
+        return pa.record_batch({"doc_id": ids}), posted
+
+    def read(units, shared):
+        held = units.take(shared["unit"])
+        columns = [held["doc_id"], held["unit"], shared["detail"].astype(int), shared["first_unit"]]
+        return pa.table(columns, ["id", "unit", "room", "first"])
+
+    texts = keyed_texts(documents(spark, [(n, " ".join(words)) for n, words in rows.items()]))
+    schema = "id long, unit long, room long, first long"
+    found = rows_of(postings.shared_postings(texts, post, read, schema, 540, ranked=True))
+    ids = {unit: doc_id for doc_id, unit, _, _ in found}
+    holders = {word: [n for n in rows if word in rows[n]] for words in rows.values() for word in words}
+    assert_same_rows(
+        [(doc_id, rows[doc_id][-room], ids[first]) for doc_id, _, room, first in found],
+        [(n, word, min(held)) for word, held in holders.items() if len(held) > 1 for n in held],
+    )
+
+
+@pytest.mark.parametrize(("n_buckets", "n_hops"), [(1, 1), (4096, 1), (4097, 2), (10**7, 2), (10**8, 3)])
+def test_routes_lead_a_token_to_one_bucket_with_bounded_fan_out(n_buckets, n_hops):
+    routes, tokens = postings.Routes.over(n_buckets), np.random.default_rng(3).integers(2**64, size=20_000, dtype="u8")
+    assert routes.n_hops == n_hops and routes.n_buckets >= n_buckets
+    for block in range(0, 20 << 36, 1 << 36):
+        bucket = routes.entrance(block)
+        for hop in range(n_hops):
+            buckets = routes.onward(bucket, hop, tokens)
+            assert len(set(buckets.tolist())) <= postings.MOST_FAN_OUT
+            bucket = int(buckets[0])
+        assert bucket == tokens[0] % routes.n_buckets
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     links = [(n, n + 1) for n in range(40)] + [(199, n) for n in range(100, 130)] + [(301, 300), (300, 301)]
     groups = {}
