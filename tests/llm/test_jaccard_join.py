@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quadrille.llm import jaccard_join
+from quadrille.llm import jaccard_join, postings
 from quadrille.llm.divide_skip import InvertedLists, merge_skip
 from quadrille.llm.jaccard_join import drop_near_duplicates, similarity_components
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, documents, edited, prose, split_words, with_clashes, words
@@ -61,6 +61,13 @@ def test_components_equal_brute_force(spark, scattered, monkeypatch, length, thr
     assert_same_rows(rows_of(found), brute_force(corpus(), length, threshold))
 
 
+def test_relayed_postings_lose_no_link(spark, monkeypatch):
+    for name, value in {"MOST_FAN_OUT": 4, "BLOCK_POSTINGS": 2_000, "BUCKET_POSTINGS": 10_000}.items():
+        monkeypatch.setattr(postings, name, value)
+    found = similarity_components(documents(spark, corpus()))
+    assert_same_rows(rows_of(found), brute_force(corpus(), 5, 0.8))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(5, text), (5, text), (9, edited(text, 1, 1)), (None, text), (3, other), (1, None), (2, None), (4, "")]
