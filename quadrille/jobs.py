@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from quadrille.plans.flights import alerts, cleaning, network, predictors, propagation, reports, stacks, training_tables
+from quadrille.plans.flights import (
+    alerts,
+    chains,
+    cleaning,
+    network,
+    predictors,
+    propagation,
+    reports,
+    stacks,
+    training_tables,
+)
 from quadrille.plans.flights import features as flight_features
 from quadrille.plans.specimens import clusters, records
+from quadrille.plans.synonyms import analysis, documents, incremental, raw_text, short_texts, similarity, stripes
 from quadrille.plans.synonyms import corpus as ngram_corpus
-from quadrille.plans.synonyms import documents, incremental, raw_text, similarity, stripes
 from quadrille.plans.topics import classifiers, logistic
 from quadrille.plans.topics import corpus as post_corpus
 from quadrille.plans.topics import features as text_features
@@ -26,6 +36,7 @@ SUBJECTS = {
         ngram_corpus.approx_neighbor_counts,
         stripes.vocabulary_and_basis,
         stripes.cooccurrence_stripes,
+        analysis.ngram_file_analysis,
         stripes.stripe_text_roundtrip,
         stripes.stripe_inverted_index,
         stripes.cooccurrence_matrix,
@@ -38,6 +49,7 @@ SUBJECTS = {
         raw_text.text_to_fivegrams,
         raw_text.window_stripes_from_text,
         raw_text.synonyms_from_raw_text,
+        short_texts.short_text_term_cosines,
         documents.document_jaccard_top_pairs,
         documents.similar_document_pairs,
         incremental.word_count_merge,
@@ -54,6 +66,7 @@ SUBJECTS = {
         reports.diverted_delay_report,
         reports.diverted_delayed_flights,
         reports.frequently_delayed_flights,
+        chains.aircraft_delay_chains,
         reports.approx_delay_quantiles,
         network.airport_pagerank,
         network.least_delay_paths,

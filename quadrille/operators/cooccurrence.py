@@ -7,6 +7,7 @@ stripes gives every term a feature vector of bounded size, however large the cor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,16 +70,17 @@ def phrase_contexts(ngrams: DataFrame) -> DataFrame:
     return _each(phrases, "context", "word").select("word", "context")
 
 
-def window_contexts(texts: DataFrame, words: Column, reach: int) -> DataFrame:
-    """``(word, context)`` per position of a text; the context reaches ``reach`` words each way."""
+def window_contexts(texts: DataFrame, words: Column, reach: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, word, context)`` per position of a text; the context reaches ``reach`` words each way."""
     first = F.greatest(F.col("position") - reach, F.lit(0))
     context = F.slice("words", first + 1, F.col("position") + reach - first + 1)
-    return _each(texts.select(words.alias("words")), "words", "word").select("word", context.alias("context"))
+    positions = _each(texts.select(*keep, words.alias("words")), "words", "word")
+    return positions.select(*keep, "word", context.alias("context"))
 
 
-def cooccurrences(contexts: DataFrame) -> DataFrame:
-    """``(word, neighbor)`` with repeats. Every word is paired with itself too, so none is lost."""
-    return _each(contexts, "context", "neighbor").select("word", "neighbor")
+def cooccurrences(contexts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, word, neighbor)`` with repeats. Every word is paired with itself too, so none is lost."""
+    return _each(contexts, "context", "neighbor").select(*keep, "word", "neighbor")
 
 
 def neighbor_counts(contexts: DataFrame, of_words: Column | None = None) -> DataFrame:

@@ -78,9 +78,14 @@ def diverted_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diverted_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delayed departures that were also diverted, each once, with their elapsed time."""
+    """List the delayed departures that were also diverted, each once, with their elapsed time.
+
+    A flight counts as diverted if it has a diversion distance, even 0. ``n_rows`` counts its copies in
+    the feed, and adds up to the total of ``diverted_delay_report``.
+    """
     diverted = read_table(spark, data_dir, "flights").where("dep_del15 = 1 AND div_distance IS NOT NULL")
-    return diverted.select("flight_id", *ROUTE, "dep_delay", "div_distance", "div_actual_elapsed_time").distinct()
+    listed = ["flight_id", "fl_date", *ROUTE, "dep_delay", "div_distance", "div_actual_elapsed_time"]
+    return diverted.groupBy(listed).agg(F.count("*").alias("n_rows"))
 
 
 def frequently_delayed_flights(spark: SparkSession, data_dir: str, *, n_services: int = 100) -> DataFrame:

@@ -78,8 +78,26 @@ GROUP BY GROUPING SETS ((origin, month), ())
 """
 
 DIVERTED_DELAYED_FLIGHTS = """
-SELECT DISTINCT flight_id, origin, dest, dep_delay, div_distance, div_actual_elapsed_time
-FROM flights WHERE dep_del15 = 1 AND div_distance IS NOT NULL
+SELECT flight_id, fl_date, origin, dest, dep_delay, div_distance, div_actual_elapsed_time, count(*) AS n_rows
+FROM flights WHERE dep_del15 = 1 AND div_distance IS NOT NULL GROUP BY ALL
+"""
+
+AIRCRAFT_DELAY_CHAINS = """
+WITH legs AS (
+    SELECT *, row_number() OVER (PARTITION BY tail_num, fl_date ORDER BY utc, flight_id) AS leg,
+           count(*) OVER (PARTITION BY tail_num, fl_date) AS n_legs
+    FROM (SELECT DISTINCT * FROM flights)
+    WHERE cancelled = 0 AND tail_num IS NOT NULL AND utc IS NOT NULL AND dep_delay IS NOT NULL
+),
+late AS (
+    SELECT *, leg - row_number() OVER (PARTITION BY tail_num, fl_date ORDER BY leg) AS island
+    FROM legs WHERE dep_delay >= 15
+),
+chained AS (SELECT *, min(leg) OVER (PARTITION BY tail_num, fl_date, island) AS first_leg FROM late)
+SELECT arg_min(flight_id, leg) AS first_flight_id, tail_num, fl_date, arg_min(origin, leg) AS origin,
+       arg_min(dep_delay, leg) AS first_delay, count(*) AS n_flights,
+       coalesce(sum(dep_delay) FILTER (leg > first_leg), 0) AS later_delay, max(leg) < max(n_legs) AS recovered
+FROM chained GROUP BY tail_num, fl_date, island
 """
 
 FREQUENTLY_DELAYED_FLIGHTS = """

@@ -98,9 +98,14 @@ def ranking_overlap(
     A high overlap means that frequency, which is cheap, can stand in for the number of neighbors.
     """
     ngrams = read_ngrams(spark, data_dir, ngram_files)
-    by_neighbors = both_ends(neighbor_counts(phrase_contexts(ngrams)), F.col("neighbors"), ["word"], list_length)
-    by_total = both_ends(word_totals(ngrams), F.col("total"), ["word"], list_length)
-    sides = spark.sql("VALUES ('top'), ('bottom') AS sides(side)")
+    return overlap_of_rankings(neighbor_counts(phrase_contexts(ngrams)), word_totals(ngrams), list_length)
+
+
+def overlap_of_rankings(neighbors: DataFrame, totals: DataFrame, list_length: int) -> DataFrame:
+    """Count, at the top and at the bottom, the words that are listed both by neighbors and by total."""
+    by_neighbors = both_ends(neighbors, F.col("neighbors"), ["word"], list_length)
+    by_total = both_ends(totals, F.col("total"), ["word"], list_length)
+    sides = totals.sparkSession.sql("VALUES ('top'), ('bottom') AS sides(side)")
     return (
         sides.join(by_neighbors, "side", "left")
         .join(by_total, ["side", "word"], "left")

@@ -156,6 +156,16 @@ SELECT *, word IN (SELECT word FROM basis) AS in_basis FROM vocabulary
 
 COOCCURRENCE_STRIPES = f"WITH {_CORPUS_WORDS}, {_STRIPES} SELECT * FROM stripes"
 
+NGRAM_FILE_ANALYSIS = f"""
+WITH {DELIVERED_NGRAMS}, {_words_of("delivered")}, {_NEIGHBORS}, {_STRIPES}
+SELECT word, total, neighbors.neighbors,
+       row_number() OVER (ORDER BY total DESC, word) AS total_rank,
+       row_number() OVER (ORDER BY neighbors.neighbors DESC, word) AS neighbor_rank,
+       word IN (SELECT word FROM vocabulary) AS in_vocabulary, word IN (SELECT word FROM basis) AS in_basis,
+       CASE WHEN word IN (SELECT word FROM vocabulary) THEN coalesce(stripes.stripe_size, 0) END AS stripe_size
+FROM totals JOIN neighbors USING (word) LEFT JOIN stripes ON term = word
+"""
+
 COOCCURRENCE_MATRIX = f"""
 WITH {_CORPUS_WORDS}, {_STRIPES},
 places AS (SELECT word, (row_number() OVER (ORDER BY rank) - 1)::INT AS place FROM vocabulary JOIN basis USING (word)),
@@ -262,6 +272,34 @@ SELECT row_number() OVER (ORDER BY round(cosine, 9) DESC, term_a, term_b)::INT A
 FROM scores QUALIFY rank <= 20
 """
 
+SHORT_TEXT_TERM_COSINES = f"""
+WITH {_DOCUMENTS},
+texts AS (SELECT DISTINCT doc, text, regexp_extract_all(lower(text), {WORD_RUN}) AS words FROM documents),
+places AS (
+    SELECT * FROM (SELECT doc, text, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WHERE word NOT IN (SELECT word FROM stop_words)
+),
+nearby AS (SELECT doc, text, word, place + unnest([-2, -1, 1, 2]) AS place FROM places),
+ones AS (
+    SELECT DISTINCT doc, a.word AS term, b.word FROM nearby a JOIN places b USING (doc, text, place)
+    WHERE a.word <> b.word
+),
+terms AS (
+    SELECT doc, term, count(word) AS size
+    FROM (SELECT DISTINCT doc, word AS term FROM places) LEFT JOIN ones USING (doc, term) GROUP BY ALL
+),
+common AS (
+    SELECT doc, a.term AS term_a, b.term AS term_b, count(*) AS shared
+    FROM ones a JOIN ones b USING (doc, word) GROUP BY ALL
+),
+grid AS (
+    SELECT doc, a.term AS term_a, b.term AS term_b, a.size AS size_a, b.size AS size_b
+    FROM terms a JOIN terms b USING (doc) WHERE a.term < b.term
+)
+SELECT grid.*, coalesce(shared, 0) AS shared_words, coalesce(shared / sqrt(size_a * size_b), 0) AS cosine
+FROM grid LEFT JOIN common USING (doc, term_a, term_b)
+"""
+
 DOCUMENT_JACCARD_TOP_PAIRS = f"""
 WITH {_DOCUMENTS},
 doc_words AS (

@@ -37,3 +37,9 @@ def parse_ngram_lines(lines: DataFrame) -> DataFrame:
 def usable_ngrams(lines: DataFrame) -> DataFrame:
     """The n-gram table held by the usable ``lines``. Works on streams too."""
     return parse_ngram_lines(lines).where(F.col("status") == OK).select(*NGRAM_COLUMNS)
+
+
+def ngram_line_counts(lines: DataFrame) -> DataFrame:
+    """One row: the number of lines, and of those that are skipped as unusable."""
+    skipped = F.col("status") != OK
+    return parse_ngram_lines(lines).agg(F.count("*").alias("n_lines"), F.count_if(skipped).alias("n_skipped"))
