@@ -15,9 +15,21 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     A stream's ``dropDuplicates`` has no partial step, and would send any number of copies of one
     record to a single task. So they are first folded where they are read.
     """
+    return fold_nearby_copies(stream, key).dropDuplicates([key])
+
+
+def fold_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, the records whose key came earlier in their Arrow batch or in the one before.
+
+    A record that is frequent enough to be in every batch leaves each task once, and a task holds only
+    one batch's keys.
+    """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = np.empty(0, np.int64)
         for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
+            keys, firsts = np.unique(batch[key], return_index=True)
+            yield batch.take(firsts[~np.isin(keys, previous, assume_unique=True)])
+            previous = keys
 
-    return stream.mapInArrow(fold, stream.schema).dropDuplicates([key])
+    return rows.mapInArrow(fold, rows.schema)

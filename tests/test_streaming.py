@@ -10,6 +10,7 @@ from quadrille.plans.flights.predictors import FOREST_MODEL, delay_forest_scores
 from quadrille.sources.outputs import GrowingTable
 from quadrille.sources.tables import read_table
 from quadrille.streaming import flights, sql, topics, words
+from quadrille.streaming.copies import fold_nearby_copies
 from tests.odd_rows import odd_tables
 from tests.support import add_files, assert_matches_sql, assert_same_rows, job_name, rows_of, stated_by
 
@@ -104,3 +105,9 @@ def test_streamed_delay_scores_equal_the_batch_scores(spark, deliver, output_dir
         rows_of(streamed.select("record_id", "probability", "alert")),
         rows_of(batch.selectExpr("record_id", "probability", "prediction = 1")),
     )
+
+
+def test_a_dominant_record_leaves_each_task_once(spark, scattered):
+    records = spark.range(0, 300, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS record_id")
+    folded = [record_id for (record_id,) in rows_of(fold_nearby_copies(records, "record_id"))]
+    assert sorted(folded) == [-1, -1, *(number for number in range(300) if number % 3)]
