@@ -172,15 +172,13 @@ def _nominate(units: pa.Table, postings: np.ndarray, rule: PassageRule) -> pa.Ta
     certain = np.zeros((new_pair.sum(), STRETCH_STARTS + rule.n_shingles), bool)
     cells = np.repeat(np.cumsum(new_pair) - 1, marks), ranges(detail[runs] >> 16, marks)
     certain[cells] = n_bands[ranges(starts[runs], marks)] == rule.n_bands
-    # A holder of fewer runs shares a phrase by chance, and matters only to the passages that are certain.
-    n_runs, pairs = np.bincount(np.cumsum(new_pair) - 1), runs[new_pair]
-    needed = (n_runs >= rule.min_bands) | certain.any(axis=1) | holds_first[pairs]
-    paired = units.take(rows[pairs[needed]])
+    pairs = runs[new_pair]
+    paired = units.take(rows[pairs])
     columns = {
         "unit": paired["unit"],
         "stretch": paired.drop_columns("unit").to_struct_array(),
-        "first_unit": postings["first_unit"][pairs[needed]],
-        "certain": pa.array(map(bytes, np.packbits(certain[needed], axis=1)), pa.binary()),
+        "first_unit": postings["first_unit"][pairs],
+        "certain": pa.array(map(bytes, np.packbits(certain, axis=1)), pa.binary()),
     }
     return pa.table(columns)
 

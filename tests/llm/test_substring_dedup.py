@@ -8,6 +8,7 @@ import pytest
 from quadrille.llm.arrays import mix
 from quadrille.llm.compact_windows import signature_runs
 from quadrille.llm.substring_dedup import remove_repeated_passages
+from tests.llm.passages import cut_words, near_repeat, repeated_words
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, documents, prose, split_words, with_clashes, words
 from tests.support import assert_same_rows, rows_of
 
@@ -75,3 +76,14 @@ def test_every_exact_repeat_goes_even_if_an_earlier_text_resembles_it(spark, sca
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]], ids=["empty", "no passages"])
 def test_nothing_to_search(spark, rows):
     assert_same_rows(rows_of(remove_repeated_passages(documents(spark, rows))), [(*row, []) for row in rows])
+
+
+def cuts_of(spark, families):
+    texts = [text for family in families for text in family]
+    cuts = iter(cut_words(remove_repeated_passages(documents(spark, list(enumerate(texts))))))
+    return [[next(cuts) for _ in family] for family in families]
+
+
+def test_a_source_counts_even_if_excerpts_hold_all_but_one_of_its_signatures_first(spark):
+    families = [near_repeat(seed, n_excerpts=3) for seed in (7, 8, 13, 20, 25, 32, 41, 48)]
+    assert [cuts[-1] for cuts in cuts_of(spark, families)] == [set(range(30, 90))] * len(families)
