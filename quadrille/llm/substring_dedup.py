@@ -2,15 +2,18 @@
 
 1. Compact windows (:mod:`quadrille.llm.compact_windows`) give every passage one min-hash signature per
    band. Passages with equal signatures form runs, and each run is posted once.
-2. Each signature that several documents hold names its first holder. An interval join of the runs of
-   all bands finds the passages that are shared in enough bands, and pairs them with those holders.
-   A passage that a third of all documents hold thus makes one pair per document.
-3. Each pair is verified on its texts, shingle by shingle. Texts travel as overlapping stretches of
-   bounded length, so a long document costs no more than the part of it that repeats.
-4. The first holder of a signature may merely resemble two equal passages. So passages that are shared
-   in all bands but differ from it are also compared with each other, by the hash of all their words.
-
-Exact repeats are therefore always found, and near repeats with the probability that their bands agree.
+2. An interval join of the runs of all bands finds the passages that are shared in enough bands. Every
+   holder of one of their signatures goes on. Texts travel as overlapping stretches of bounded length,
+   so a long document costs no more than the part of it that is shared.
+3. The shingles of these stretches are counted. A passage with too many new shingles repeats nothing. Each
+   other passage names its rarest shingles as probes, so many that any source of it holds one.
+4. A stretch is verified on its text against the first holders of its probes. A passage that a third of
+   all documents hold thus makes a few pairs per document.
+5. While a probe stands for words that are not cut, it goes on to its other holders, in ever larger
+   groups, until none is left.
+
+Steps 3 to 5 give what comparing all these stretches with each other would. Exact repeats are therefore
+always found, and near repeats whenever enough bands agree, whatever other documents hold parts of them.
 """
 
 from __future__ import annotations
@@ -23,22 +26,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.llm.arrays import bounds_of, changes, mix, owners, ranges, small_batches
+from quadrille.llm.arrays import bounds_of, changes, list_array, mix, owners, ranges, small_batches
 from quadrille.llm.compact_windows import signature_runs
 from quadrille.llm.documents import KEY_TYPE, join_findings, keyed_texts, merge_spans, spare_name, text_bytes
 from quadrille.llm.postings import new_postings, shared_postings
 from quadrille.llm.words import SPACE_SEPARATED, Words
-from quadrille.operators.joins import rebalanced
-from quadrille.runtime import ship_with_tasks, stage
+from quadrille.operators.joins import rebalanced, union_all
+from quadrille.runtime import broadcast_if_small, ship_with_tasks, stage
 
 BYTES_PER_WORD = 6
 STRETCH_STARTS = 512
 LAST_RANK = 2**63 - 1
-PLACE = f"document {KEY_TYPE}, start bigint, stop bigint, start_byte bigint, stop_byte bigint"
-RANK = f"coalesce({{}}.doc_id, {LAST_RANK})"
+FIRST_SLOTS = 32
+SLOT_GROWTH = 8
+SELECTION_CELLS = 1 << 20
+RANGE = "start bigint, stop bigint, start_byte bigint, stop_byte bigint"
+PROBE = "shingle bigint, holders bigint, first_unit bigint, start bigint, stop bigint"
 
 
 @dataclass(frozen=True)
@@ -79,21 +86,12 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
     Ranges are half-open, in words and in UTF-8 bytes. See :func:`remove_repeated_passages` for the rules.
     """
-    runs_per_word = rule.n_bands * min(1, 2 * rule.band_hashes / rule.n_shingles)
-    nominations = shared_postings(
-        keyed_texts(docs),
-        partial(_post_runs, rule=rule),
-        partial(_nominate, rule=rule),
-        f"unit bigint, stretch struct<{PLACE}>, first_unit bigint, certain binary",
-        text_bytes(docs) / BYTES_PER_WORD * runs_per_word,
-        ranked=True,
-    )
-    pairs = _with_texts(docs, stage(nominations))
-    findings = stage(pairs.mapInArrow(partial(_verify, rule=rule), f"{PLACE}, passage bigint"))
-    doubtful = findings.where("passage IS NOT NULL").withColumn("rank", F.expr(RANK.format("document")))
-    firsts = doubtful.groupBy("passage").agg(F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"))
-    exact = doubtful.join(rebalanced(firsts.where("first_rank < last_rank")), "passage").where("rank > first_rank")
-    spans = findings.where("passage IS NULL").union(exact.select(findings.columns))
+    stretches = stage(_shared_stretches(docs, rule))
+    n_stretches, n_words = stretches.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
+    text = "string(substring(binary(text), int(start_byte + 1), int(stop_byte - start_byte))) AS text"
+    located = join_findings(docs.select("doc_id", "text"), stretches, n_stretches, "inner")
+    texts = stage(located.selectExpr("stretch", "doc_id", "start", "start_byte", text))
+    spans = _search(texts, n_words, rule).join(stretches.select("stretch", "document"), "stretch")
     return merge_spans(spans, F.min("start_byte").alias("start_byte"), F.max("stop_byte").alias("stop_byte"))
 
 
@@ -129,6 +127,26 @@ def remove_repeated_passages(
     )
 
 
+def _shared_stretches(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The place of every stretch that holds a signature of a candidate passage, and an id in ``stretch``."""
+    runs_per_word = rule.n_bands * min(1, 2 * rule.band_hashes / rule.n_shingles)
+    sharing = stage(
+        shared_postings(
+            keyed_texts(docs),
+            partial(_post_runs, rule=rule),
+            partial(_nominate, rule=rule),
+            f"place struct<document {KEY_TYPE}, {RANGE}>, is_candidate boolean, signatures array<bigint>",
+            text_bytes(docs) / BYTES_PER_WORD * runs_per_word,
+            ranked=True,
+        )
+    )
+    candidates, signature = sharing.where("is_candidate"), F.explode("signatures").alias("signature")
+    wanted = rebalanced(candidates.select(signature).distinct())
+    holders = sharing.where("NOT is_candidate").select("place", signature).join(wanted, "signature", "semi")
+    places = candidates.select("place").union(holders.select("place")).distinct()
+    return places.select("place.*", F.monotonically_increasing_id().alias("stretch"))
+
+
 def _post_runs(batch: pa.RecordBatch, rule: PassageRule) -> tuple[pa.RecordBatch, np.ndarray]:
     """Cut texts into stretches, and post each run for the stretch in which it begins and that holds all of it."""
     words = Words(batch["text"], SPACE_SEPARATED)
@@ -144,92 +162,179 @@ def _post_runs(batch: pa.RecordBatch, rule: PassageRule) -> tuple[pa.RecordBatch
     bands = [signature_runs(shingles, lefts, rights, rule.n_shingles, band_seeds) for band_seeds in seeds]
     starts, run_stops, signatures = map(np.concatenate, zip(*bands))
     order = np.argsort(starts, kind="stable")
-    starts, in_first_band = starts[order], order < len(bands[0].starts)
+    starts = starts[order]
     units = np.searchsorted(firsts, starts, "right") - 1
     postings = new_postings(signatures[order], units)
     postings["rank"] = ranks[units]
-    postings["detail"] = (starts - firsts[units]) << 16 | (run_stops[order] - starts) << 1 | in_first_band
+    postings["detail"] = (starts - firsts[units]) << 16 | (run_stops[order] - starts)
     return pa.record_batch({"document": documents, **words.locate(firsts, stops)}), postings
 
 
 def _nominate(units: pa.Table, postings: np.ndarray, rule: PassageRule) -> pa.Table:
-    """Pair each stretch with the first holders of its runs that overlap in enough bands.
+    """The stretches with shared runs. One is a candidate if some of them overlap in enough bands.
 
-    A stretch that is itself a first holder is paired with itself, so that others can look it up.
-    ``certain`` has a bit for each start that is shared in all bands, with this holder in the first.
+    A candidate lists the signatures of those runs, and any other stretch all that it shares.
     """
-    ids, rows, detail = units["unit"].to_numpy(), postings["unit"].astype(np.int64), postings["detail"].astype(np.int64)
-    lengths, in_first_band = (detail & 0xFFFF) >> 1, (detail & 1) == 1
+    postings = postings.take(np.argsort(postings["unit"]))
+    rows, detail = postings["unit"].astype(np.int64), postings["detail"].astype(np.int64)
     starts, size = rows * STRETCH_STARTS + (detail >> 16), len(units) * STRETCH_STARTS + 1
-    n_bands = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size))
+    stops = starts + (detail & 0xFFFF)
+    n_bands = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))
     candidates_before = bounds_of(n_bands >= rule.min_bands)
-    holds_first = postings["first_unit"] == ids[rows]
-    runs = np.flatnonzero(holds_first | (candidates_before[starts + lengths] > candidates_before[starts]))
-    runs = runs[np.lexsort((postings["first_unit"][runs], rows[runs]))]
-    new_pair = changes(rows[runs]) | changes(postings["first_unit"][runs])
-
-    marks = lengths[runs] * (in_first_band & ~holds_first)[runs]
-    certain = np.zeros((new_pair.sum(), STRETCH_STARTS + rule.n_shingles), bool)
-    cells = np.repeat(np.cumsum(new_pair) - 1, marks), ranges(detail[runs] >> 16, marks)
-    certain[cells] = n_bands[ranges(starts[runs], marks)] == rule.n_bands
-    pairs = runs[new_pair]
-    paired = units.take(rows[pairs])
+    overlaps = candidates_before[stops] > candidates_before[starts]
+    is_candidate = np.bincount(rows[overlaps], minlength=len(units)) > 0
+    listed = overlaps | ~is_candidate[rows]
+    n_listed = np.bincount(rows[listed], minlength=len(units))
     columns = {
-        "unit": paired["unit"],
-        "stretch": paired.drop_columns("unit").to_struct_array(),
-        "first_unit": postings["first_unit"][pairs],
-        "certain": pa.array(map(bytes, np.packbits(certain, axis=1)), pa.binary()),
+        "place": units.drop_columns("unit").to_struct_array(),
+        "is_candidate": is_candidate,
+        "signatures": list_array(postings["token"][listed].view(np.int64), n_listed),
     }
-    return pa.table(columns)
-
-
-def _with_texts(docs: DataFrame, nominations: DataFrame) -> DataFrame:
-    """Each nominated pair with the ``text`` of its stretch, and the ``source_text`` of the first holder's."""
-    holders = nominations.where("unit = first_unit").selectExpr("first_unit", "stretch AS source")
-    pairs = nominations.where("unit <> first_unit").join(holders, "first_unit")
-    pairs = stage(pairs.select("stretch", "source", "certain").distinct())
-    stretches = stage(
-        pairs.selectExpr("stack(2, stretch, false, source, true) AS (stretch, is_source)")
-        .distinct()
-        .select("stretch.document", "*")
-    )
-    first, stop = "stretch.start_byte", "stretch.stop_byte"
-    texts = stage(
-        join_findings(docs.select("doc_id", "text"), stretches, stretches.count(), "inner").selectExpr(
-            "stretch", "is_source", f"string(substring(binary(text), int({first} + 1), int({stop} - {first}))) AS text"
+    return pa.table(columns).filter(n_listed > 0)
+
+
+def _search(texts: DataFrame, n_words: int, rule: PassageRule) -> DataFrame:
+    """The ranges of each ``stretch`` that repeat any stretch of an earlier document."""
+    units = stage(
+        shared_postings(
+            texts.selectExpr("struct(doc_id, stretch AS text_hash) AS document", "stretch", "start", "text"),
+            partial(_post_shingles, rule=rule),
+            partial(_choose_probes, rule=rule),
+            f"unit bigint, stretch bigint, rank bigint, shingles array<bigint>, probes array<struct<{PROBE}>>",
+            n_words,
+            ranked=True,
         )
     )
-    sources = texts.where("is_source").selectExpr("stretch AS source", "text AS source_text")
-    later = f"{RANK.format('stretch.document')} > {RANK.format('source.document')} AS is_later"
+    sources = units.selectExpr("unit AS first_unit", "stretch AS source", "rank AS source_rank", "shingles")
+
+    def with_earlier(rows: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
+        return rows.join(holders, list(keys)).where("source_rank < rank")
+
+    firsts = units.selectExpr("stretch", "rank", "explode(array_distinct(probes.first_unit)) AS first_unit")
+    found = [_verified(with_earlier(firsts, sources, "first_unit"), texts, rule)]
+    uncut = _uncut_probes(units, found[0])
+    probes = stage(with_earlier(uncut, sources, "first_unit").select(uncut.columns))
+    if not (n_probes := probes.count()):
+        return found[0]
+
+    # A shingle's holders are dealt over as many slots, so that no join key gathers a common shingle's pairs.
+    wanted = broadcast_if_small(rebalanced(probes.select("shingle", "holders").distinct()), n_probes)
+    held = sources.withColumn("shingle", F.explode("shingles")).join(wanted, "shingle")
+    held = stage(held.selectExpr("shingle", "pmod(xxhash64(source), holders) AS slot", "source", "source_rank"))
+    tried, reach = 0, FIRST_SLOTS
+    while not probes.isEmpty():
+        slots = probes.withColumn("slot", F.expr(f"explode(sequence({tried}L, least({reach}L, holders) - 1))"))
+        found.append(_verified(with_earlier(slots, held, "shingle", "slot"), texts, rule))
+        probe = F.struct(*probes.drop("stretch", "rank").columns)
+        untried = probes.where(F.col("holders") > reach).withColumn("probes", F.array(probe))
+        probes = stage(_uncut_probes(untried, union_all(found)))
+        tried, reach = reach, reach * SLOT_GROWTH
+    return union_all(found)
+
+
+def _post_shingles(batch: pa.RecordBatch, rule: PassageRule) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Post every shingle of each stretch, with its offset."""
+    words = Words(batch["text"], SPACE_SEPARATED)
+    starts = np.flatnonzero(words.room >= rule.shingle_words)
+    ranks = batch["document"].field("doc_id").cast(pa.int64()).fill_null(LAST_RANK).to_numpy()
+    rows = words.rows[starts]
+    postings = new_postings(words.grams(rule.shingle_words)[starts], rows)
+    postings["rank"], postings["detail"] = ranks[rows], starts - words.bounds[rows]
+    units = {"stretch": batch["stretch"], "rank": ranks, "start": batch["start"], "n_words": words.counts}
+    return pa.record_batch(units), postings
+
+
+def _choose_probes(units: pa.Table, postings: np.ndarray, rule: PassageRule) -> pa.Table:
+    """Each stretch's shared ``shingles``, and its ``probes`` with the range of words that their holders could cut.
+
+    No source gives more than an imagined one that holds every shingle which another stretch holds first.
+    """
+    counts = units["n_words"].to_numpy()
+    bounds, rows = bounds_of(counts), owners(counts)
+    postings = postings.take(np.argsort(bounds[postings["unit"]] + postings["detail"]))
+    known = postings.compress(postings["first_unit"] != units["unit"].to_numpy()[postings["unit"]])
+    places, recurs = bounds[known["unit"]] + known["detail"], np.zeros(len(rows), bool)
+    recurs[places] = True
+    passages, starts, stops, _ = _repeats(recurs, rows, bounds[rows + 1] - np.arange(len(rows)), rule)
+
+    # A source lacks fewer than n_probes shingles. New ones come first, and ties fall on evenly spaced offsets.
+    n_probes = rule.n_shingles - rule.n_required + 1
+    by_rarity = np.lexsort((known["detail"] % max(1, rule.n_shingles // n_probes), known["holders"]))
+    rarity = np.full(len(rows), -1, np.int32)
+    rarity[places[by_rarity]] = np.arange(len(known))
+    lows, highs = np.full(len(known), len(rows)), np.zeros(len(known), np.int64)
+    step = SELECTION_CELLS // rule.n_shingles
+    for first in range(0, len(passages), step):
+        windows = sliding_window_view(rarity, rule.n_shingles)[passages[first : first + step]]
+        rarest = np.partition(windows, n_probes - 1)[:, :n_probes]
+        askers, chosen = first + np.nonzero(rarest >= 0)[0], by_rarity[rarest[rarest >= 0]]
+        np.minimum.at(lows, chosen, starts[askers])
+        np.maximum.at(highs, chosen, stops[askers])
+
+    probes = known.compress(highs > 0)
+    shift = (units["start"].to_numpy() - bounds[:-1])[probes["unit"]]
+    fields = {
+        "shingle": probes["token"].astype(np.int64),
+        "holders": probes["holders"],
+        "first_unit": probes["first_unit"],
+        "start": lows[highs > 0] + shift,
+        "stop": highs[highs > 0] + shift,
+    }
+    n_shared, n_chosen = (np.bincount(part["unit"], minlength=len(units)) for part in (postings, probes))
     return (
-        pairs.join(rebalanced(sources.dropDuplicates(["source"])), "source")
-        .join(texts.where("NOT is_source").dropDuplicates(["stretch"]), "stretch")
-        .selectExpr("stretch", "certain", later, "text", "source_text")
+        units.select(["unit", "stretch", "rank"])
+        .append_column("shingles", list_array(postings["token"].astype(np.int64), n_shared))
+        .append_column("probes", list_array(pa.record_batch(fields).to_struct_array(), n_chosen))
+        .filter(n_shared > 0)
+    )
+
+
+def _uncut_probes(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """A row for each of the stretches' ``probes`` whose range the spans found so far do not cover."""
+    merged = merge_spans(found.withColumnRenamed("stretch", "document"))
+    cuts = merged.groupBy(F.col("document").alias("stretch")).agg(F.expr("collect_list(struct(start, stop)) AS cuts"))
+    uncut = "cuts IS NULL OR NOT exists(cuts, cut -> cut.start <= probe.start AND probe.stop <= cut.stop)"
+    return stretches.join(cuts, "stretch", "left").selectExpr(
+        "stretch", "rank", f"inline(filter(probes, probe -> {uncut}))"
     )
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ranges of each ``stretch`` that repeat a ``source`` with which it is paired."""
+    pairs = stage(pairs.select("stretch", "source").distinct())
+    n_pairs = pairs.count()
+
+    def texts_of(side: str) -> DataFrame:
+        needed = broadcast_if_small(pairs.selectExpr(f"{side} AS stretch").distinct(), n_pairs)
+        return texts.join(needed, "stretch", "semi").drop("doc_id").dropDuplicates(["stretch"])
+
+    sources = texts_of("source").selectExpr("stretch AS source", "text AS source_text")
+    paired = pairs.join(rebalanced(sources), "source").join(texts_of("stretch"), "stretch")
+    return stage(paired.mapInArrow(partial(_verify, rule=rule), f"stretch bigint, {RANGE}"))
+
+
 def _verify(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of each pair, and with a ``passage`` hash its certain passages that the source lacks."""
+    """The repeated spans of each pair, by their place in the document."""
     for batch in small_batches(batches):
         words = Words(batch["text"], SPACE_SEPARATED)
         recurs = _recurring_shingles(words, Words(batch["source_text"], SPACE_SEPARATED), rule.shingle_words)
-        recurring_before = bounds_of(recurs)
-        is_later = batch["is_later"].to_numpy(zero_copy_only=False)
-        passages = np.flatnonzero((words.room >= rule.min_words) & is_later[words.rows])
-        low, high = recurring_before[passages], recurring_before[passages + rule.n_shingles]
-        repeats, recurring = high - low >= rule.n_required, np.flatnonzero(recurs)
-        starts, stops = recurring[low[repeats]], recurring[high[repeats] - 1] + rule.shingle_words
-        opens = changes(words.rows[starts]) | (starts > np.roll(stops, 1))
-        starts, stops = starts[opens], stops[np.roll(opens, -1)]
-        long = stops - starts >= rule.min_words
-        yield _places(batch, words, starts[long], stops[long], pa.nulls(long.sum(), pa.int64()))
-
-        bits = np.frombuffer(b"".join(batch["certain"].to_pylist()), np.uint8).reshape(len(batch), -1)
-        rows, offsets = np.nonzero(np.unpackbits(bits, axis=1))
-        starts = words.bounds[rows] + offsets
-        starts = starts[recurring_before[starts + rule.n_shingles] - recurring_before[starts] < rule.n_shingles]
-        hashes = pa.array(words.run_hashes(starts, rule.min_words).view(np.int64))
-        yield _places(batch, words, starts, starts + rule.min_words, hashes)
+        _, starts, stops, opens = _repeats(recurs, words.rows, words.room, rule)
+        yield _places(batch, words, starts[opens], stops[np.roll(opens, -1)])
+
+
+def _repeats(recurs: np.ndarray, rows: np.ndarray, room: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """``(passages, starts, stops, opens)`` of the passages that recur enough and unite to a long enough span.
+
+    Each range runs from a passage's first recurring shingle to its last. ``opens`` marks the first of a span.
+    """
+    recurring_before, recurring = bounds_of(recurs), np.flatnonzero(recurs)
+    passages = np.flatnonzero(room >= rule.min_words)
+    low, high = recurring_before[passages], recurring_before[passages + rule.n_shingles]
+    repeats = high - low >= rule.n_required
+    starts, stops = recurring[low[repeats]], recurring[high[repeats] - 1] + rule.shingle_words
+    opens = changes(rows[starts]) | (starts > np.roll(stops, 1))
+    long = (stops[np.roll(opens, -1)] - starts[opens] >= rule.min_words)[np.cumsum(opens) - 1]
+    return passages[repeats][long], starts[long], stops[long], opens[long]
 
 
 def _recurring_shingles(words: Words, sources: Words, length: int) -> np.ndarray:
@@ -239,16 +344,14 @@ def _recurring_shingles(words: Words, sources: Words, length: int) -> np.ndarray
     return found.to_numpy(zero_copy_only=False) & (words.room >= length)
 
 
-def _places(
-    batch: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray, passages: pa.Array
-) -> pa.RecordBatch:
-    stretches = batch["stretch"].take(words.rows[starts])
-    first_word, first_byte = stretches.field("start").to_numpy(), stretches.field("start_byte").to_numpy()
+def _places(batch: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    stretches = batch.select(["stretch", "start", "start_byte"]).take(words.rows[starts])
+    first_word, first_byte = stretches["start"].to_numpy(), stretches["start_byte"].to_numpy()
     places = {
         name: within + (first_byte if name.endswith("byte") else first_word)
         for name, within in words.locate(starts, stops).items()
     }
-    return pa.record_batch({"document": stretches.field("document"), **places, "passage": passages})
+    return pa.record_batch({"stretch": stretches["stretch"], **places})
 
 
 ship_with_tasks(__name__)

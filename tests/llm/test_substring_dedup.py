@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from quadrille.llm import substring_dedup
 from quadrille.llm.arrays import mix
 from quadrille.llm.compact_windows import signature_runs
 from quadrille.llm.substring_dedup import remove_repeated_passages
@@ -87,3 +88,10 @@ def cuts_of(spark, families):
 def test_a_source_counts_even_if_excerpts_hold_all_but_one_of_its_signatures_first(spark):
     families = [near_repeat(seed, n_excerpts=3) for seed in (7, 8, 13, 20, 25, 32, 41, 48)]
     assert [cuts[-1] for cuts in cuts_of(spark, families)] == [set(range(30, 90))] * len(families)
+
+
+@pytest.mark.parametrize("first_slots", [substring_dedup.FIRST_SLOTS, 2], ids=["one group", "growing groups"])
+def test_near_repeats_of_a_widely_shared_passage_equal_brute_force(spark, monkeypatch, first_slots):
+    monkeypatch.setattr(substring_dedup, "FIRST_SLOTS", first_slots)
+    families = [near_repeat(seed, n_excerpts=10, n_variants=5) for seed in range(2000, 2020)]
+    assert cuts_of(spark, families) == [repeated_words(family) for family in families]
