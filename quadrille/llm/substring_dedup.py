@@ -60,7 +60,7 @@ class PassageRule:
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    n_bands: int = 4
+    n_bands: int = 8
     band_hashes: int = 2
     min_bands: int = 2
 

@@ -95,3 +95,9 @@ def test_near_repeats_of_a_widely_shared_passage_equal_brute_force(spark, monkey
     monkeypatch.setattr(substring_dedup, "FIRST_SLOTS", first_slots)
     families = [near_repeat(seed, n_excerpts=10, n_variants=5) for seed in range(2000, 2020)]
     assert cuts_of(spark, families) == [repeated_words(family) for family in families]
+
+
+def test_short_near_repeats_at_the_threshold_are_found(spark):
+    families = [near_repeat(seed, length=51) for seed in range(3000, 3200)]
+    n_found = sum(cuts == repeated_words(family) for cuts, family in zip(cuts_of(spark, families), families))
+    assert n_found >= 0.99 * len(families)
