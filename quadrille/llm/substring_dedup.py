@@ -9,8 +9,9 @@
    other passage names its rarest shingles as probes, so many that any source of it holds one.
 4. A stretch is verified on its text against the first holders of its probes. A passage that a third of
    all documents hold thus makes a few pairs per document.
-5. While a probe stands for words that are not cut, it goes on to its other holders, in ever larger
-   groups, until none is left.
+5. While a passage has words that are not cut, its probes go on to their other holders, the rarest
+   first. A probe whose holders are all tried counts as new from then on, since no further source holds
+   it. That settles most passages before the many holders of their common shingles are asked.
 
 Steps 3 to 5 give what comparing all these stretches with each other would. Exact repeats are therefore
 always found, and near repeats whenever enough bands agree, whatever other documents hold parts of them.
@@ -36,16 +37,23 @@ from quadrille.llm.documents import KEY_TYPE, join_findings, keyed_texts, merge_
 from quadrille.llm.postings import new_postings, shared_postings
 from quadrille.llm.words import SPACE_SEPARATED, Words
 from quadrille.operators.joins import rebalanced, union_all
-from quadrille.runtime import broadcast_if_small, ship_with_tasks, stage
+from quadrille.runtime import MAX_BROADCAST_ROWS, ship_with_tasks, stage
+from quadrille.session import short_lived_shuffles
 
 BYTES_PER_WORD = 6
 STRETCH_STARTS = 512
 LAST_RANK = 2**63 - 1
 FIRST_SLOTS = 32
 SLOT_GROWTH = 8
+HOLDERS_PER_KEY = 32
 SELECTION_CELLS = 1 << 20
-RANGE = "start bigint, stop bigint, start_byte bigint, stop_byte bigint"
-PROBE = "shingle bigint, holders bigint, first_unit bigint, start bigint, stop bigint"
+STRETCHES_PER_SLICE = 512
+SPAN = "start bigint, stop bigint"
+RANGE = f"{SPAN}, start_byte bigint, stop_byte bigint"
+# A shingle is known if another stretch holds it first.
+SHINGLE = "shingle bigint, holders bigint, offset int, known boolean"
+STRETCH = f"stretch bigint, rank bigint, start bigint, n_words bigint, shingles array<struct<{SHINGLE}>>"
+PENDING = f"{STRETCH}, cuts array<struct<{SPAN}>>, probes array<struct<shingle bigint, holders bigint>>"
 
 
 @dataclass(frozen=True)
@@ -86,12 +94,14 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
     Ranges are half-open, in words and in UTF-8 bytes. See :func:`remove_repeated_passages` for the rules.
     """
-    stretches = stage(_shared_stretches(docs, rule))
-    n_stretches, n_words = stretches.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
     text = "string(substring(binary(text), int(start_byte + 1), int(stop_byte - start_byte))) AS text"
-    located = join_findings(docs.select("doc_id", "text"), stretches, n_stretches, "inner")
-    texts = stage(located.selectExpr("stretch", "doc_id", "start", "start_byte", text))
-    spans = _search(texts, n_words, rule).join(stretches.select("stretch", "document"), "stretch")
+    with short_lived_shuffles(docs.sparkSession):
+        stretches = stage(_shared_stretches(docs, rule))
+        n_stretches, n_words = stretches.selectExpr("count(*)", "coalesce(sum(stop - start), 0)").first()
+        located = join_findings(docs.select("doc_id", "text"), stretches, n_stretches, "inner")
+        texts = stage(located.selectExpr("stretch", "doc_id", "start", "start_byte", text))
+        found = _search(texts, n_words, rule)
+    spans = found.join(_shuffled(stretches.select("stretch", "document")), "stretch")
     return merge_spans(spans, F.min("start_byte").alias("start_byte"), F.max("stop_byte").alias("stop_byte"))
 
 
@@ -199,37 +209,63 @@ def _search(texts: DataFrame, n_words: int, rule: PassageRule) -> DataFrame:
         shared_postings(
             texts.selectExpr("struct(doc_id, stretch AS text_hash) AS document", "stretch", "start", "text"),
             partial(_post_shingles, rule=rule),
-            partial(_choose_probes, rule=rule),
-            f"unit bigint, stretch bigint, rank bigint, shingles array<bigint>, probes array<struct<{PROBE}>>",
+            partial(_describe, rule=rule),
+            f"unit bigint, {STRETCH}, possible array<struct<{SPAN}>>, first_units array<bigint>",
             n_words,
             ranked=True,
         )
     )
-    sources = units.selectExpr("unit AS first_unit", "stretch AS source", "rank AS source_rank", "shingles")
-
-    def with_earlier(rows: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
-        return rows.join(holders, list(keys)).where("source_rank < rank")
-
-    firsts = units.selectExpr("stretch", "rank", "explode(array_distinct(probes.first_unit)) AS first_unit")
-    found = [_verified(with_earlier(firsts, sources, "first_unit"), texts, rule)]
-    uncut = _uncut_probes(units, found[0])
-    probes = stage(with_earlier(uncut, sources, "first_unit").select(uncut.columns))
-    if not (n_probes := probes.count()):
-        return found[0]
-
-    # A shingle's holders are dealt over as many slots, so that no join key gathers a common shingle's pairs.
-    wanted = broadcast_if_small(rebalanced(probes.select("shingle", "holders").distinct()), n_probes)
-    held = sources.withColumn("shingle", F.explode("shingles")).join(wanted, "shingle")
-    held = stage(held.selectExpr("shingle", "pmod(xxhash64(source), holders) AS slot", "source", "source_rank"))
-    tried, reach = 0, FIRST_SLOTS
-    while not probes.isEmpty():
-        slots = probes.withColumn("slot", F.expr(f"explode(sequence({tried}L, least({reach}L, holders) - 1))"))
-        found.append(_verified(with_earlier(slots, held, "shingle", "slot"), texts, rule))
-        probe = F.struct(*probes.drop("stretch", "rank").columns)
-        untried = probes.where(F.col("holders") > reach).withColumn("probes", F.array(probe))
-        probes = stage(_uncut_probes(untried, union_all(found)))
-        tried, reach = reach, reach * SLOT_GROWTH
-    return union_all(found)
+    sources = units.selectExpr("unit AS first_unit", "stretch AS source", "rank AS source_rank", "shingles.shingle")
+    firsts = units.selectExpr("stretch", "rank", "explode(array_distinct(first_units)) AS first_unit")
+    found = [_verified(_with_earlier(firsts, sources, "first_unit"), texts, rule)]
+    unsettled = stage(_unsettled(units, found[0]))
+    pending = units.join(_counted(unsettled, unsettled.count()), "stretch", "semi").withColumns(
+        {"shingles": F.expr("filter(shingles, shingle -> shingle.known)"), "cuts": F.array()}
+    )
+    reach = FIRST_SLOTS
+    while True:
+        pending = stage(_with_cuts(pending, found[-1]).mapInArrow(partial(_narrow, rule=rule, reach=reach), PENDING))
+        probes = pending.selectExpr("stretch", "rank", "inline(array_distinct(probes))")
+        if not (n_probes := probes.count()):
+            return union_all(found)
+        found.append(_verified(_holders_of(probes, n_probes, sources, reach), texts, rule))
+        reach *= SLOT_GROWTH
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle both its sides.
+
+    Spark judges staged rows by the size of their files. Exploded arrays and repetitive texts are many times
+    larger than that, and would be broadcast through the driver.
+    """
+    return rows.hint("merge")
+
+
+def _counted(rows: DataFrame, row_bound: int) -> DataFrame:
+    """A side of a join that is broadcast only if its count allows it. The other side never is."""
+    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else _shuffled(rows)
+
+
+def _with_earlier(rows: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
+    return rows.join(_shuffled(holders), list(keys)).where("source_rank < rank")
+
+
+def _holders_of(probes: DataFrame, n_probes: int, sources: DataFrame, reach: int) -> DataFrame:
+    """Pair probes with their earlier holders: with all if there are at most ``reach``, and else with a first few.
+
+    A shingle's holders are dealt over as many slots, so that no join key gathers a common shingle's pairs.
+    """
+    probes = probes.withColumn("slots", F.expr(f"IF(holders <= {reach}L, holders, {-(-reach // SLOT_GROWTH)}L)"))
+    wanted = rebalanced(probes.groupBy("shingle", "holders", "slots").agg(F.max("rank").alias("last_rank")))
+    held = (
+        sources.withColumn("shingle", F.explode("shingle"))
+        .join(_counted(wanted, n_probes), "shingle")
+        .withColumn("slot", F.expr("pmod(xxhash64(source), holders)"))
+        .where("slot < slots AND source_rank < last_rank")
+        .selectExpr("shingle", f"slot DIV {HOLDERS_PER_KEY} AS part", "source", "source_rank")
+    )
+    asked = probes.withColumn("part", F.expr(f"explode(sequence(0L, (slots - 1) DIV {HOLDERS_PER_KEY}))"))
+    return _with_earlier(asked, held, "shingle", "part")
 
 
 def _post_shingles(batch: pa.RecordBatch, rule: PassageRule) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -244,58 +280,123 @@ def _post_shingles(batch: pa.RecordBatch, rule: PassageRule) -> tuple[pa.RecordB
     return pa.record_batch(units), postings
 
 
-def _choose_probes(units: pa.Table, postings: np.ndarray, rule: PassageRule) -> pa.Table:
-    """Each stretch's shared ``shingles``, and its ``probes`` with the range of words that their holders could cut.
+def _describe(units: pa.Table, postings: np.ndarray, rule: PassageRule) -> pa.Table:
+    """Each stretch's shared ``shingles``, its ``possible`` cuts, and the ``first_units`` that hold its probes.
 
     No source gives more than an imagined one that holds every shingle which another stretch holds first.
     """
     counts = units["n_words"].to_numpy()
     bounds, rows = bounds_of(counts), owners(counts)
     postings = postings.take(np.argsort(bounds[postings["unit"]] + postings["detail"]))
-    known = postings.compress(postings["first_unit"] != units["unit"].to_numpy()[postings["unit"]])
-    places, recurs = bounds[known["unit"]] + known["detail"], np.zeros(len(rows), bool)
+    is_known = postings["first_unit"] != units["unit"].to_numpy()[postings["unit"]]
+    known = postings.compress(is_known)
+    places = bounds[known["unit"]] + known["detail"]
+    passages, starts, stops, opens = _imagined_repeats(places, counts, rule)
+    is_probe, _ = _choose_probes(passages, places, known["detail"], known["holders"], rule)
+    probes, starts, stops = known.compress(is_probe), starts[opens], stops[np.roll(opens, -1)]
+    shift = (units["start"].to_numpy() - bounds[:-1])[rows[starts]]
+    shingles = _structs(
+        shingle=postings["token"].astype(np.int64),
+        holders=postings["holders"],
+        offset=postings["detail"].astype(np.int32),
+        known=is_known,
+    )
+    n_shared, n_possible, n_chosen = (
+        np.bincount(part, minlength=len(units)) for part in (postings["unit"], rows[starts], probes["unit"])
+    )
+    return (
+        units.select(["unit", "stretch", "rank", "start", "n_words"])
+        .append_column("shingles", list_array(shingles, n_shared))
+        .append_column("possible", list_array(_structs(start=starts + shift, stop=stops + shift), n_possible))
+        .append_column("first_units", list_array(probes["first_unit"], n_chosen))
+        .filter(n_shared > 0)
+    )
+
+
+def _narrow(batches: Iterable[pa.RecordBatch], rule: PassageRule, reach: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), STRETCHES_PER_SLICE):
+            yield _next_probes(batch.slice(first, STRETCHES_PER_SLICE), rule, reach)
+
+
+def _next_probes(stretches: pa.RecordBatch, rule: PassageRule, reach: int) -> pa.RecordBatch:
+    """The stretches to whose ``cuts`` a holder of all their ``shingles`` would add, with the ``probes`` to ask next.
+
+    A passage asks its rarest probe, and all that have at most ``reach`` holders. The latter are then used
+    up, and leave ``shingles``.
+    """
+    counts = stretches["n_words"].to_numpy()
+    bounds = bounds_of(counts)
+    (shingles, rows), (cuts, cut_rows) = (_flat(stretches[name]) for name in ("shingles", "cuts"))
+    offsets, holders = (shingles.field(name).to_numpy() for name in ("offset", "holders"))
+    places, shift = bounds[rows] + offsets, (bounds[:-1] - stretches["start"].to_numpy())[cut_rows]
+    begun, ended = (np.bincount(edge.to_numpy() + shift, minlength=bounds[-1] + 1) for edge in cuts.flatten())
+    uncut_before = bounds_of(np.cumsum(begun - ended) == 0)
+    passages, starts, stops, _ = _imagined_repeats(places, counts, rule)
+    passages = passages[uncut_before[stops] > uncut_before[starts]]
+    is_probe, is_rarest = _choose_probes(passages, places, offsets, holders, rule)
+    used_up = is_probe & (holders <= reach)
+    asked = used_up | is_rarest
+    n_left, n_asked = (np.bincount(rows[part], minlength=len(counts)) for part in (~used_up, asked))
+    probes = _structs(shingle=shingles.field("shingle"), holders=holders).filter(asked)
+    return (
+        stretches.select(["stretch", "rank", "start", "n_words"])
+        .append_column("shingles", list_array(shingles.filter(~used_up), n_left))
+        .append_column("cuts", stretches["cuts"])
+        .append_column("probes", list_array(probes, n_asked))
+        .filter(n_asked > 0)
+    )
+
+
+def _imagined_repeats(places: np.ndarray, counts: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The :func:`_repeats` of texts of ``counts`` words, if a source held the shingles at these places."""
+    bounds, rows = bounds_of(counts), owners(counts)
+    recurs = np.zeros(len(rows), bool)
     recurs[places] = True
-    passages, starts, stops, _ = _repeats(recurs, rows, bounds[rows + 1] - np.arange(len(rows)), rule)
+    return _repeats(recurs, rows, bounds[rows + 1] - np.arange(len(rows)), rule)
+
 
+def _choose_probes(
+    passages: np.ndarray, places: np.ndarray, offsets: np.ndarray, holders: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the shingle at each of the ``places`` is a probe of one of the passages, and whether its rarest."""
     # A source lacks fewer than n_probes shingles. New ones come first, and ties fall on evenly spaced offsets.
     n_probes = rule.n_shingles - rule.n_required + 1
-    by_rarity = np.lexsort((known["detail"] % max(1, rule.n_shingles // n_probes), known["holders"]))
-    rarity = np.full(len(rows), -1, np.int32)
-    rarity[places[by_rarity]] = np.arange(len(known))
-    lows, highs = np.full(len(known), len(rows)), np.zeros(len(known), np.int64)
+    by_rarity = np.lexsort((offsets % max(1, rule.n_shingles // n_probes), holders))
+    rarity = np.full(places.max(initial=0) + rule.n_shingles, -1, np.int32)
+    rarity[places[by_rarity]] = np.arange(len(places))
+    is_probe, is_rarest = np.zeros((2, len(places)), bool)
     step = SELECTION_CELLS // rule.n_shingles
     for first in range(0, len(passages), step):
         windows = sliding_window_view(rarity, rule.n_shingles)[passages[first : first + step]]
         rarest = np.partition(windows, n_probes - 1)[:, :n_probes]
-        askers, chosen = first + np.nonzero(rarest >= 0)[0], by_rarity[rarest[rarest >= 0]]
-        np.minimum.at(lows, chosen, starts[askers])
-        np.maximum.at(highs, chosen, stops[askers])
-
-    probes = known.compress(highs > 0)
-    shift = (units["start"].to_numpy() - bounds[:-1])[probes["unit"]]
-    fields = {
-        "shingle": probes["token"].astype(np.int64),
-        "holders": probes["holders"],
-        "first_unit": probes["first_unit"],
-        "start": lows[highs > 0] + shift,
-        "stop": highs[highs > 0] + shift,
-    }
-    n_shared, n_chosen = (np.bincount(part["unit"], minlength=len(units)) for part in (postings, probes))
-    return (
-        units.select(["unit", "stretch", "rank"])
-        .append_column("shingles", list_array(postings["token"].astype(np.int64), n_shared))
-        .append_column("probes", list_array(pa.record_batch(fields).to_struct_array(), n_chosen))
-        .filter(n_shared > 0)
-    )
+        is_probe[by_rarity[rarest[rarest >= 0]]] = True
+        is_rarest[by_rarity[rarest.min(axis=1, where=rarest >= 0, initial=len(places))]] = True
+    return is_probe, is_rarest
+
 
+def _structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
 
-def _uncut_probes(stretches: DataFrame, found: DataFrame) -> DataFrame:
-    """A row for each of the stretches' ``probes`` whose range the spans found so far do not cover."""
+
+def _flat(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The entries of all lists, and the row of each."""
+    return lists.flatten(), owners(lists.value_lengths().to_numpy())
+
+
+def _unsettled(units: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``stretch`` with a ``possible`` cut that the spans found so far do not cover."""
     merged = merge_spans(found.withColumnRenamed("stretch", "document"))
     cuts = merged.groupBy(F.col("document").alias("stretch")).agg(F.expr("collect_list(struct(start, stop)) AS cuts"))
-    uncut = "cuts IS NULL OR NOT exists(cuts, cut -> cut.start <= probe.start AND probe.stop <= cut.stop)"
-    return stretches.join(cuts, "stretch", "left").selectExpr(
-        "stretch", "rank", f"inline(filter(probes, probe -> {uncut}))"
+    uncut = "cuts IS NULL OR NOT exists(cuts, cut -> cut.start <= span.start AND span.stop <= cut.stop)"
+    return units.join(_shuffled(cuts), "stretch", "left").where(f"exists(possible, span -> {uncut})").select("stretch")
+
+
+def _with_cuts(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """Add newly found spans to the stretches' ``cuts``."""
+    added = found.groupBy("stretch").agg(F.expr("collect_set(struct(start, stop)) AS added"))
+    return stretches.join(_shuffled(added), "stretch", "left").selectExpr(
+        "stretch", "rank", "start", "n_words", "shingles", "array_union(cuts, coalesce(added, array())) AS cuts"
     )
 
 
@@ -305,12 +406,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
     n_pairs = pairs.count()
 
     def texts_of(side: str) -> DataFrame:
-        needed = broadcast_if_small(pairs.selectExpr(f"{side} AS stretch").distinct(), n_pairs)
+        needed = _counted(pairs.selectExpr(f"{side} AS stretch").distinct(), n_pairs)
         return texts.join(needed, "stretch", "semi").drop("doc_id").dropDuplicates(["stretch"])
 
     sources = texts_of("source").selectExpr("stretch AS source", "text AS source_text")
-    paired = pairs.join(rebalanced(sources), "source").join(texts_of("stretch"), "stretch")
-    return stage(paired.mapInArrow(partial(_verify, rule=rule), f"stretch bigint, {RANGE}"))
+    paired = pairs.join(_shuffled(rebalanced(sources)), "source").join(_shuffled(texts_of("stretch")), "stretch")
+    return stage(paired.mapInArrow(partial(_verify, rule=rule), f"stretch bigint, {RANGE}").distinct())
 
 
 def _verify(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:

@@ -101,3 +101,18 @@ def test_short_near_repeats_at_the_threshold_are_found(spark):
     families = [near_repeat(seed, length=51) for seed in range(3000, 3200)]
     n_found = sum(cuts == repeated_words(family) for cuts, family in zip(cuts_of(spark, families), families))
     assert n_found >= 0.99 * len(families)
+
+
+def test_the_search_broadcasts_nothing_that_it_has_not_counted(spark, monkeypatch, capsys):
+    def explained(rows, stage=substring_dedup.stage):
+        if "source" in rows.columns or "stop_byte" in rows.columns and "document" not in rows.columns:
+            rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_ROWS", -1, raising=False)
+    monkeypatch.setattr("quadrille.runtime.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(substring_dedup, "stage", explained)
+    family = near_repeat(2000, n_excerpts=10, n_variants=5)
+    assert cuts_of(spark, [family]) == [repeated_words(family)]
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
