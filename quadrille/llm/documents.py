@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.arrays import in_bounded_batches
-from quadrille.runtime import broadcast_if_small
+from quadrille.runtime import broadcast_or_shuffle
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # A row that holds a key takes about as much memory as this many rows of two numbers.
@@ -29,7 +29,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def join_findings(docs: DataFrame, findings: DataFrame, n_findings: int, how: str) -> DataFrame:
     """Join findings on their ``document``. While their count allows a broadcast, no text is shuffled."""
-    findings = broadcast_if_small(findings, KEYED_ROW_WEIGHT * n_findings)
+    findings = broadcast_or_shuffle(findings, KEYED_ROW_WEIGHT * n_findings)
     return docs.join(findings, key_of(docs) == findings["document"], how)
 
 
