@@ -37,7 +37,7 @@ from quadrille.llm.documents import KEY_TYPE, join_findings, keyed_texts, merge_
 from quadrille.llm.postings import new_postings, shared_postings
 from quadrille.llm.words import SPACE_SEPARATED, Words
 from quadrille.operators.joins import rebalanced, union_all
-from quadrille.runtime import MAX_BROADCAST_ROWS, ship_with_tasks, stage
+from quadrille.runtime import MAX_BROADCAST_ROWS, broadcast_or_shuffle, ship_with_tasks, stage
 from quadrille.session import short_lived_shuffles
 
 BYTES_PER_WORD = 6
@@ -46,6 +46,7 @@ LAST_RANK = 2**63 - 1
 FIRST_SLOTS = 32
 SLOT_GROWTH = 8
 HOLDERS_PER_KEY = 32
+BITMAP_ROWS = 1 << 18
 SELECTION_CELLS = 1 << 20
 STRETCHES_PER_SLICE = 512
 SPAN = "start bigint, stop bigint"
@@ -151,7 +152,7 @@ def _shared_stretches(docs: DataFrame, rule: PassageRule) -> DataFrame:
         )
     )
     candidates, signature = sharing.where("is_candidate"), F.explode("signatures").alias("signature")
-    wanted = rebalanced(candidates.select(signature).distinct())
+    wanted = _shuffled(rebalanced(candidates.select(signature).distinct()))
     holders = sharing.where("NOT is_candidate").select("place", signature).join(wanted, "signature", "semi")
     places = candidates.select("place").union(holders.select("place")).distinct()
     return places.select("place.*", F.monotonically_increasing_id().alias("stretch"))
@@ -242,8 +243,8 @@ def _shuffled(rows: DataFrame) -> DataFrame:
 
 
 def _counted(rows: DataFrame, row_bound: int) -> DataFrame:
-    """A side of a join that is broadcast only if its count allows it. The other side never is."""
-    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else _shuffled(rows)
+    """A side of a join that is broadcast only if it has few enough numbers. The other side never is."""
+    return broadcast_or_shuffle(rows, row_bound * len(rows.columns))
 
 
 def _with_earlier(rows: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
@@ -257,9 +258,11 @@ def _holders_of(probes: DataFrame, n_probes: int, sources: DataFrame, reach: int
     """
     probes = probes.withColumn("slots", F.expr(f"IF(holders <= {reach}L, holders, {-(-reach // SLOT_GROWTH)}L)"))
     wanted = rebalanced(probes.groupBy("shingle", "holders", "slots").agg(F.max("rank").alias("last_rank")))
+    shingles = sources.withColumn("shingle", F.explode(F.array_distinct("shingle")))
+    if n_probes * len(wanted.columns) > MAX_BROADCAST_ROWS:
+        shingles = _sifted(shingles, probes)
     held = (
-        sources.withColumn("shingle", F.explode("shingle"))
-        .join(_counted(wanted, n_probes), "shingle")
+        shingles.join(_counted(wanted, n_probes), "shingle")
         .withColumn("slot", F.expr("pmod(xxhash64(source), holders)"))
         .where("slot < slots AND source_rank < last_rank")
         .selectExpr("shingle", f"slot DIV {HOLDERS_PER_KEY} AS part", "source", "source_rank")
@@ -268,6 +271,13 @@ def _holders_of(probes: DataFrame, n_probes: int, sources: DataFrame, reach: int
     return _with_earlier(asked, held, "shingle", "part")
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows with a wanted ``shingle``, and few others. A bitmap of bounded size spares the rest a shuffle."""
+    cell, bit = F.expr(f"pmod(shiftright(shingle, 6), {BITMAP_ROWS}) AS cell"), "shiftleft(1L, int(shingle & 63))"
+    bitmap = _counted(wanted.groupBy(cell).agg(F.expr(f"bit_or({bit}) AS bits")), BITMAP_ROWS)
+    return rows.select("*", cell).join(bitmap, "cell").where(f"(bits & {bit}) <> 0").select(rows.columns)
+
+
 def _post_shingles(batch: pa.RecordBatch, rule: PassageRule) -> tuple[pa.RecordBatch, np.ndarray]:
     """Post every shingle of each stretch, with its offset."""
     words = Words(batch["text"], SPACE_SEPARATED)

@@ -116,3 +116,22 @@ def test_the_search_broadcasts_nothing_that_it_has_not_counted(spark, monkeypatc
     assert cuts_of(spark, [family]) == [repeated_words(family)]
     plans = capsys.readouterr().out
     assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_signatures_are_never_broadcast(spark, capsys):
+    docs = documents(spark, list(enumerate(near_repeat(1))))
+    substring_dedup._shared_stretches(docs, substring_dedup.PassageRule()).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_the_sieve_passes_every_wanted_shingle_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS shingle")
+    passed = {row.id for row in substring_dedup._sifted(rows, rows.where("id < 2000")).collect()}
+    assert passed >= set(range(2_000)) and len(passed) < 2_050
+
+
+def test_a_source_that_repeats_a_shingle_meets_its_probe_once(spark):
+    probes = spark.sql("SELECT 1L AS stretch, 9L AS rank, 7L AS shingle, 2L AS holders")
+    sources = spark.sql("SELECT 0L AS source, 3L AS source_rank, array_repeat(7L, 50) AS shingle")
+    assert rows_of(substring_dedup._holders_of(probes, 1, sources, 32).select("stretch", "source")) == [(1, 0)]
