@@ -1,10 +1,13 @@
 """The fitted models reach their optimum over several partitions."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from quadrille.functions.text import terms
-from quadrille.models import logistic, mixture, passes
+from quadrille.models import logistic, mixture, passes, shards
 from quadrille.models.belief_network import fit_belief_network
 from quadrille.models.descent import run_together, search
 from quadrille.models.stacking import fit_stack
@@ -92,6 +95,23 @@ def test_logistic_fits_are_optimal_over_all_partitions(matrix_of_posts, monkeypa
         assert np.allclose((weights + slopes)[kept], 0, atol=0.01)
 
 
+def test_a_fit_of_many_terms_collects_only_a_few_sums_per_step(spark, monkeypatch):
+    def measured(rows, collect=RDD.collect):
+        collected = collect(rows)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(shards, "WEIGHTS_PER_RANGE", 4_000)
+    monkeypatch.setattr(shards, "STEPS_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(logistic, "LEAST_ENTRIES_PER_TASK", 4_000)
+    sizes, rows = [], [(n, "train", "ab"[n % 2], " ".join(f"w{n}_{i}" for i in range(10))) for n in range(600)]
+    posts = small_table(spark, rows, "post_id bigint, subset string, topic string, body string")
+    weights = np.abs(train_logistic(posts, [1.0]).classifiers.term_weights().toPandas().weight.to_numpy())
+    assert len(weights) == 12_000 and np.allclose(weights, 1 / (1 + np.exp(10 * weights)), atol=1e-3)
+    assert sizes and max(sizes) < weights.nbytes / 8
+
+
 def test_mixtures_recover_planted_components_from_all_points(spark):
     random = np.random.default_rng(3)
     parts = [random.normal(size=(n, 2)) @ [[1, 0.5], [0, scale]] + at for n, scale, at in [(300, 0.3, -9), (100, 1, 9)]]
