@@ -13,6 +13,8 @@ from quadrille.runtime import task_count
 
 SEED = 12345
 MOST_ROWS_PER_TASK = 1_000_000
+# Tree learners cache a number for every input of a row, also for the zeros of a sparse vector.
+MOST_CELLS_PER_TASK = 1 << 24
 # Declares both classes, so that a learner needs no pass to find them, nor rows of both.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -24,11 +26,12 @@ def cached_for_training(
     """``rows``, cached for the duration of the block in as many partitions as they can keep busy.
 
     They are placed and ordered by ``key``. A partition that is lost is thus rebuilt the same, and
-    seeded learners draw the same samples from it.
+    seeded learners draw the same samples from it. The wider the rows, the fewer a partition may hold.
     """
     if n_rows == 0:
         raise ValueError("There are no training rows.")
-    tasks = task_count(rows.sparkSession, n_rows, least_per_task, most_per_task)
+    cells = sum(field.metadata.get("ml_attr", {}).get("num_attrs", 1) for field in rows.schema)
+    tasks = task_count(rows.sparkSession, n_rows, least_per_task, min(most_per_task, MOST_CELLS_PER_TASK / cells))
     cached = rows.repartition(tasks, key).sortWithinPartitions(key).cache()
     try:
         cached.count()
