@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.runtime import MAX_BROADCAST_ROWS
+from quadrille.runtime import MAX_BROADCAST_ROWS, broadcast_if_small
 
 ROWS_PER_SLOT = 512
 
@@ -59,6 +59,7 @@ def salted_join(
     divide_by: str,
     tasks: int | None = None,
     rows_per_slot: int = ROWS_PER_SLOT,
+    n_divided: int | None = None,
 ) -> DataFrame:
     """Inner join that splits each key into as many slots as its rows in ``divided`` need.
 
@@ -66,12 +67,17 @@ def salted_join(
     to all slots of its key. Adaptive execution cannot do this: it judges skew by input size, and a
     key with a modest number of rows on both sides can still produce most of the output. For the
     same reason, ``tasks`` can fix the parallelism.
+
+    ``n_divided``, the number of rows in ``divided``, bounds the keys with several slots. If these can
+    be broadcast, each side is shuffled once instead of twice.
     """
     crowded = rebalanced(
         divided.groupBy(key)
         .agg(F.ceil(F.count(divide_by) / rows_per_slot).alias("_slots"))
         .where("_slots > 1")
     )
+    if n_divided is not None:
+        crowded = broadcast_if_small(crowded, n_divided // rows_per_slot)
     copied, divided = (side.join(crowded, key, "left").fillna({"_slots": 1}) for side in (copied, divided))
     copied = copied.withColumn("_slot", F.expr("explode(sequence(0, _slots - 1))"))
     divided = divided.withColumn("_slot", F.pmod(F.xxhash64(divide_by), "_slots"))

@@ -126,8 +126,8 @@ def _likely_pairs(postings: DataFrame) -> DataFrame:
 def _describe(doc_words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(doc, word, holders)`` and ``(doc, family, size, shareable, *BITMAPS)``.
 
-    A word is shareable if another document holds it too. A family is named by a 128-bit
-    fingerprint of its size and its shareable words.
+    A word is shareable if another document holds it too. A family is recognized by a 128-bit
+    fingerprint of its size and its shareable words. It goes by a number, which is far less to shuffle.
     """
     distinct = doc_words.select("doc", "word").distinct()
     holders = distinct.groupBy("word").agg(F.count("doc").alias("holders")).where("holders > 1")
@@ -137,7 +137,7 @@ def _describe(doc_words: DataFrame) -> tuple[DataFrame, DataFrame]:
         for seed in (1, 2)
     ]
     docs = words.groupBy("doc").agg(
-        F.expr(f"concat_ws('-', {', '.join(halves)}) AS family"),
+        F.expr(f"concat_ws('-', {', '.join(halves)}) AS fingerprint"),
         F.expr("count(*) AS size"),
         F.expr("count(holders) AS shareable"),
         *[
@@ -145,7 +145,9 @@ def _describe(doc_words: DataFrame) -> tuple[DataFrame, DataFrame]:
             for seed, name in enumerate(BITMAPS)
         ],
     )
-    return words, checkpoint(docs.where("shareable > 0"))
+    docs = checkpoint(docs.where("shareable > 0").withColumn("number", F.monotonically_increasing_id()))
+    numbers = docs.groupBy("fingerprint").agg(F.min("number").alias("family"))
+    return words, checkpoint(docs.join(rebalanced(numbers), "fingerprint").drop("fingerprint", "number"))
 
 
 def _families(docs: DataFrame) -> DataFrame:
@@ -198,7 +200,8 @@ def _meetings(postings: DataFrame, requirement: Requirement) -> DataFrame:
     """A row for each key that two families have in common, in the band of side ``a``."""
     keys = stage(_join_keys(postings, requirement))
     larger, smaller = (keys.where(side).drop("as_larger") for side in ("as_larger", "NOT as_larger"))
-    return salted_join(suffixed(larger, "_a", ["key"]), suffixed(smaller, "_b", ["key"]), "key", "family_b")
+    sides = suffixed(larger, "_a", ["key"]), suffixed(smaller, "_b", ["key"])
+    return salted_join(*sides, "key", "family_b", n_divided=smaller.count())
 
 
 def _join_keys(postings: DataFrame, requirement: Requirement) -> DataFrame:
