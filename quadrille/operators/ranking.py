@@ -46,14 +46,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def ordered_slices(rows: DataFrame, order: Sequence[Column | str], n_slices: int | None = None) -> DataFrame:
     """Sort into evenly filled ranges, adding ``slice`` and ``row_in_slice``, both from 0.
 
-    The range bounds come from a sample, so the result is checkpointed to pin them.
+    The range bounds come from a sample, so the result is checkpointed to pin them. Without ``n_slices``,
+    Spark chooses their number.
     """
+    ranges = rows.repartitionByRange(n_slices, *order) if n_slices else rows.repartitionByRange(*order)
     return checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        ranges.sortWithinPartitions(*order)
         .withColumn("slice", F.spark_partition_id())
         .withColumn("row_in_slice", F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION))
     )

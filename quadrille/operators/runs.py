@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.operators.ranking import ordered_slices
-from quadrille.runtime import checkpoint
+from quadrille.runtime import checkpoint, checkpoint_with, task_count
+
+MOST_ROWS_PER_SLICE = 250_000
 
 
 def runs_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column, value: str) -> DataFrame:
@@ -25,7 +27,7 @@ def runs_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], condi
     met = F.coalesce(condition, F.lit(False))
     in_slice = Window.partitionBy("slice").orderBy("place")
     single_rows = (
-        ordered_slices(rows, [*keys, *order])
+        _bounded_slices(rows, [*keys, *order])
         .select(
             "slice",
             F.struct("slice", "row_in_slice").alias("place"),
@@ -44,6 +46,18 @@ def runs_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], condi
     return runs.where("length > 0").select("first", "length", "later_sum", "ended")
 
 
+def _bounded_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Ordered slices, placed so that a window per slice gives no task much more than ``MOST_ROWS_PER_SLICE`` rows.
+
+    Spark would size the slices by their compressed bytes, and hash several of them to one task.
+    """
+    rows, (n_rows,) = checkpoint_with(rows, "count(*)")
+    if n_rows <= MOST_ROWS_PER_SLICE:
+        return ordered_slices(rows, order)
+    n_slices = task_count(rows.sparkSession, n_rows, MOST_ROWS_PER_SLICE / 4, MOST_ROWS_PER_SLICE)
+    return ordered_slices(rows, order, n_slices).repartitionById(n_slices, "slice")
+
+
 def _fused(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
     """Fuse successive pieces, up to and including each one that is ended."""
     in_order = Window.partitionBy(*within).orderBy("place")

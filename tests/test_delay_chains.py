@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.runs import runs_where
 from quadrille.plans.flights.chains import aircraft_delay_chains
-from quadrille.runtime import small_table
+from quadrille.runtime import checkpoint, small_table
 from tests.support import assert_same_rows, rows_of
 
 MONDAY, TUESDAY = date(2016, 2, 1), date(2016, 2, 2)
@@ -57,3 +57,18 @@ def test_runs_go_on_across_slices(spark, scattered, share_met):
     ]
     runs = runs_where(small_table(spark, rows, "name string, at long, n long"), ["name"], ["at"], F.col("n") > 0, "n")
     assert_same_rows(rows_of(runs.select("first.at", "length", "later_sum", "ended")), expected)
+
+
+def test_no_task_fuses_more_than_one_bounded_slice(spark, monkeypatch):
+    def counted(pieces):
+        pieces = checkpoint(pieces)
+        per_task.extend(count for _, count in rows_of(pieces.groupBy(F.spark_partition_id()).sum("length")))
+        return pieces
+
+    per_task = []
+    monkeypatch.setattr("quadrille.operators.runs.MOST_ROWS_PER_SLICE", 500)
+    monkeypatch.setattr("quadrille.operators.runs.checkpoint", counted)
+    rows = spark.range(4_000).selectExpr("'hot' AS name", "id AS at", "1 AS n")
+    runs = runs_where(rows, ["name"], ["at"], F.col("n") > 0, "n")
+    assert rows_of(runs.select("first.at", "length", "later_sum", "ended")) == [(0, 4_000, 3_999, False)]
+    assert len(per_task) == 8 and max(per_task) < 750
