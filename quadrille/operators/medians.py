@@ -27,7 +27,7 @@ def trailing_medians(
 
     Equal values of one instant are shuffled once, with their frequency.
     """
-    group, reach = [*keys, "bucket"], max(spans.values())
+    group, reach = ["bucket", *keys], max(spans.values())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = []

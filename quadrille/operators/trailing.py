@@ -40,7 +40,7 @@ def trailing_sums(
     }
     per_instant = [F.expr(f"{sql.format(value)} AS {name}_{value}") for value in values for name, sql in totals.items()]
     instants = timeline_of(probes, events, keys).groupBy(*keys, "at").agg(F.max("asked").alias("asked"), *per_instant)
-    rows, in_time = in_buckets(instants, max(spans.values())), Window.partitionBy(*keys, "bucket").orderBy("at")
+    rows, in_time = in_buckets(instants, max(spans.values())), Window.partitionBy("bucket", *keys).orderBy("at")
 
     def recent(column: str, length: int) -> Column:
         frames = (in_time.rangeBetween(Window.unboundedPreceding, end) for end in (0, -length))

@@ -68,7 +68,8 @@ def _at_cutoff(flights: DataFrame) -> DataFrame:
 
 
 def _attach(flights: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _at_cutoff(flights).join(figures, [*keys, "at"], "left").drop("at")
+    """The instant leads the join keys, since Spark sorts fastest if the first key alone tells most rows apart."""
+    return _at_cutoff(flights).join(figures, ["at", *keys], "left").drop("at")
 
 
 def _known_delays(history: DataFrame, delay: str, *columns: str) -> DataFrame:
@@ -142,7 +143,7 @@ def with_hazards(flights: DataFrame, reports: DataFrame, horizons: Sequence[int]
     flights = flights.withColumn("hour", period_start(instant("utc"), HOUR))
     for side in SIDES:
         at_side = hourly.selectExpr(f"airport AS {side}", "hour", *[f"{flag} AS {side}_{flag}" for flag in flags])
-        flights = flights.join(at_side, [side, "hour"], "left")
+        flights = flights.join(at_side, ["hour", side], "left")
     return flights.drop("hour")
 
 
