@@ -15,6 +15,8 @@ SEED = 12345
 MOST_ROWS_PER_TASK = 1_000_000
 # Tree learners cache a number for every input of a row, also for the zeros of a sparse vector.
 MOST_CELLS_PER_TASK = 1 << 24
+# Beside a row's inputs, a forest caches how often each of its trees has drawn the row.
+LEARNER_CELLS_PER_ROW = 64
 # Declares both classes, so that a learner needs no pass to find them, nor rows of both.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -30,7 +32,7 @@ def cached_for_training(
     """
     if n_rows == 0:
         raise ValueError("There are no training rows.")
-    cells = sum(field.metadata.get("ml_attr", {}).get("num_attrs", 1) for field in rows.schema)
+    cells = LEARNER_CELLS_PER_ROW + sum(field.metadata.get("ml_attr", {}).get("num_attrs", 1) for field in rows.schema)
     tasks = task_count(rows.sparkSession, n_rows, least_per_task, min(most_per_task, MOST_CELLS_PER_TASK / cells))
     cached = rows.repartition(tasks, key).sortWithinPartitions(key).cache()
     try:

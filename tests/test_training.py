@@ -9,3 +9,8 @@ def test_wide_vectors_get_more_partitions(spark, monkeypatch):
     encoded = training.fit_encoding(rows, [], ["category"]).transform(rows).select("id", "features")
     with training.cached_for_training(encoded, "id", 1_000) as cached:
         assert cached.count() == 1_000 and cached.rdd.getNumPartitions() >= 5
+
+
+def test_narrow_rows_leave_room_for_the_draws_of_a_forest(spark):
+    with training.cached_for_training(spark.range(1_000_000), "id", 1_000_000) as cached:
+        assert cached.rdd.getNumPartitions() == 4
